@@ -10,23 +10,42 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 1_000_000
 
 
+_BOUNDED: dict[tuple[int, int], bool] = {}
+
+
 def is_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1 of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1 of them.
+
+    The answer is remembered per plan for the life of the process, so a
+    lookup that several joins use is counted once.
+    """
+    key = (df.semanticHash(), max_rows)
+    if key not in _BOUNDED:
+        _BOUNDED[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _BOUNDED[key]
+
 
+def maybe_broadcast(df: DataFrame, max_rows: int | None = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when its size is proven small, else ``df`` unchanged.
 
-def maybe_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when its size is proven small, else ``df`` unchanged."""
+    With ``max_rows=None`` nothing is counted: Spark decides at run time from
+    the side's measured size (adaptive execution turns the shuffle join into
+    a broadcast join only when that size is under its threshold).
+    """
+    if max_rows is None:
+        return df
     return F.broadcast(df) if is_bounded(df, max_rows) else df
 
 
 def lookup_join(left: DataFrame, right: DataFrame, left_on: str | Column, right_on: str,
                 how: str = "left", keep: list[str] | None = None,
-                max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                max_broadcast_rows: int | None = MAX_BROADCAST_ROWS) -> DataFrame:
     """Join ``right``'s ``keep`` columns to ``left`` on ``left_on == right_on``.
 
     Left columns keep their order and come first. NULL keys never match, and a
-    key listed k times in ``right`` yields k rows (as a SQL join does).
+    key listed k times in ``right`` yields k rows (as a SQL join does). Pass
+    ``max_broadcast_rows=None`` for a lookup derived from the facts (such as
+    the station catalog), whose size only the run itself can tell.
     """
     keep = [c for c in right.columns if c != right_on] if keep is None else keep
     key = "__lookup_key"

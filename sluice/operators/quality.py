@@ -1,4 +1,4 @@
-"""Data-quality grading: thirteen rules produce (column, code, score) hits per record.
+"""Data-quality grading: thirteen rules score each record and name the codes that decided it.
 
 A score of 0 marks a QC record (grade ``MetaData``) and beats everything;
 otherwise the highest score decides the grade, and the hits with that score,
@@ -17,156 +17,203 @@ from ..functions.coords import clean_latitude, clean_longitude
 from ..functions.text import scrub_text
 from .lookup import lookup_join
 
-HIT = T.StructType([T.StructField("col", T.StringType()), T.StructField("code", T.StringType()),
-                    T.StructField("score", T.IntegerType())])
-HITS = T.ArrayType(HIT)
-
-
 def _map_literal(book: dict) -> Column:
     return F.create_map(*[x for k, v in book.items() for x in (F.lit(k), F.lit(v))])
 
 
-def _hit(column: str, code: Column, score: Column | int) -> Column:
-    score = F.lit(score) if isinstance(score, int) else score
-    return F.struct(F.lit(column).alias("col"), code.cast("string").alias("code"),
-                    score.cast("int").alias("score"))
+def book_score(c: Column, book: dict) -> Column:
+    """Score of ``c`` in a code book, NULL for unknown codes.
+
+    The book is compiled to one membership test per score; Spark turns large
+    IN lists into hash-set lookups, so a lookup costs the same for 20 or 256 codes.
+    """
+    by_score: dict[int, list[str]] = {}
+    for code, score in book.items():
+        by_score.setdefault(score, []).append(code)
+    out = None
+    for score, codes in by_score.items():
+        out = (F.when(c.isin(codes), F.lit(score)) if out is None
+               else out.when(c.isin(codes), F.lit(score)))
+    return out.cast("int") if out is not None else F.lit(None).cast("int")
 
 
-def _no_hits() -> Column:
-    return F.array().cast(HITS)
+class Rule:
+    """One quality rule's outcome for a record: its score (NULL: no hit) and reason text.
 
+    ``reason(top)`` gives the rule's part of the reason list when the record's
+    top score is ``top``, or NULL when the rule does not reach it.
+    """
 
-def _hit_if(cond: Column, hit: Column) -> Column:
-    return F.when(F.coalesce(cond, F.lit(False)), F.array(hit)).otherwise(_no_hits())
+    def __init__(self, column: str, code: Column, score: Column):
+        self.column, self.code, self.score = column, code, score
 
+    @property
+    def low(self) -> Column:
+        return self.score
 
-def _hit_from_book(column: str, c: Column, book: dict) -> Column:
-    score = F.try_element_at(_map_literal(book), c)
-    return F.when(c.isNotNull() & score.isNotNull(), F.array(_hit(column, c, score))) \
-        .otherwise(_no_hits())
+    @property
+    def high(self) -> Column:
+        return self.score
 
+    def reason(self, top: Column) -> Column:
+        return F.when(self.score == top, F.concat(F.lit(self.column + ":"), self.code.cast("string")))
 
-def rule_qa_codes(c: Column, book: dict | None = None) -> Column:
-    """Each comma piece of QACode, untrimmed, scored by the QA book; unknown pieces are skipped."""
-    book = config.qa_code_book() if book is None else book
-    m = _map_literal(book)
-    pieces = F.transform(F.split(c, ",", -1),
-                         lambda p: _hit("QACode", p, F.try_element_at(m, p)))
-    return F.coalesce(F.filter(pieces, lambda h: h["score"].isNotNull()), _no_hits())
+
+class QACodeRule(Rule):
+    """QACode scored piece by piece: split on commas without trimming; unknown pieces skipped.
+
+    Most records carry one code, so the split (an interpreted array function)
+    only runs for values that contain a comma.
+    """
+
+    def __init__(self, c: Column, book: dict):
+        self.column, self.c, self.book = "QACode", c, book
+        single = ~c.contains(",")
+        self.single = single
+        whole = book_score(c, book)
+        scores = F.transform(F.split(c, ",", -1), lambda p: book_score(p, book))
+        self._low = F.when(single, whole).otherwise(F.array_min(scores))
+        self._high = F.when(single, whole).otherwise(F.array_max(scores))
+        self.score = self._high
+
+    @property
+    def low(self) -> Column:
+        return self._low
+
+    @property
+    def high(self) -> Column:
+        return self._high
+
+    def reason(self, top: Column) -> Column:
+        one = F.when(book_score(self.c, self.book) == top, F.concat(F.lit("QACode:"), self.c))
+        pieces = F.filter(F.split(self.c, ",", -1), lambda p: book_score(p, self.book) == top)
+        many = F.array_join(F.transform(pieces, lambda p: F.concat(F.lit("QACode:"), p)), "; ")
+        return F.when(self.single, one).otherwise(F.nullif(many, F.lit("")))
+
+
+def rule_qa_codes(c: Column, book: dict | None = None) -> Rule:
+    return QACodeRule(c, config.qa_code_book() if book is None else book)
+
+
+def _rule_if(column: str, cond: Column, code: Column, score: int) -> Rule:
+    return Rule(column, code, F.when(F.coalesce(cond, F.lit(False)), F.lit(score)))
+
+
+def _rule_book(column: str, c: Column, book: dict) -> Rule:
+    return Rule(column, c, book_score(c, book))
 
 
 def rule_station(c: Column, qa_stations: list[str] | None = None,
-                 marker: str = config.NONPJ_MARKER) -> Column:
+                 marker: str = config.NONPJ_MARKER) -> Rule:
     """A station code containing the non-project marker, or a QA station, scores 0."""
     qa_stations = config.QA_STATIONS if qa_stations is None else qa_stations
-    return (F.when(c.contains(marker), F.array(_hit("StationCode", F.lit(marker), 0)))
-            .when(c.isin(qa_stations), F.array(_hit("StationCode", c, 0)))
-            .otherwise(_no_hits()))
+    has_marker = F.coalesce(c.contains(marker), F.lit(False))
+    code = F.when(has_marker, F.lit(marker)).otherwise(c)
+    return _rule_if("StationCode", has_marker | c.isin(qa_stations), code, 0)
 
 
-def rule_surrogate(c: Column) -> Column:
+def rule_surrogate(c: Column) -> Rule:
     """A surrogate analyte (QC spike) scores 0."""
-    return _hit_if(c.rlike("[Ss]urrogate"), _hit("Analyte", c, 0))
+    return _rule_if("Analyte", c.rlike("[Ss]urrogate"), c, 0)
 
 
-def rule_qualifier(qual: Column, result: Column, book: dict | None = None) -> Column:
+def rule_qualifier(qual: Column, result: Column, book: dict | None = None) -> Rule:
     """ND scores 6 with a positive result (1 otherwise); other qualifiers use the book."""
     book = config.RESULT_QUALIFIER_BOOK if book is None else book
     positive = F.coalesce((result > 0) & ~F.isnan(result), F.lit(False))
-    nd = F.array(_hit("ResultQualCode", qual, F.when(positive, 6).otherwise(1)))
-    return F.when(F.coalesce(qual == "ND", F.lit(False)), nd) \
-        .otherwise(_hit_from_book("ResultQualCode", qual, book))
+    score = (F.when(qual == "ND", F.when(positive, F.lit(6)).otherwise(F.lit(1)))
+             .otherwise(book_score(qual, book)))
+    return Rule("ResultQualCode", qual, score)
 
 
-def rule_empty_result(result: Column, data_type: T.DataType) -> Column:
+def rule_empty_result(result: Column, data_type: T.DataType) -> Rule | None:
     """An empty-text result scores 1; a numeric result column can never be empty."""
     if not isinstance(data_type, T.StringType):
-        return _no_hits()
-    return _hit_if(result == "", _hit("Result", F.lit(""), 1))
+        return None
+    return _rule_if("Result", result == "", F.lit(""), 1)
 
 
-def rule_batch_verification(c: Column, book: dict | None = None) -> Column:
+def rule_batch_verification(c: Column, book: dict | None = None) -> Rule:
     """The whole BatchVerification string, commas included, looked up in the batch book."""
-    book = config.BATCH_VERIFICATION_BOOK if book is None else book
-    return _hit_from_book("BatchVerification", c, book)
+    return _rule_book("BatchVerification", c,
+                      config.BATCH_VERIFICATION_BOOK if book is None else book)
 
 
-def rule_latitude(c: Column) -> Column:
+def rule_latitude(c: Column) -> Rule:
     """The -88 latitude sentinel scores 0."""
-    return _hit_if(c == config.LATITUDE_SENTINEL, _hit("TargetLatitude", c, 0))
+    return _rule_if("TargetLatitude", c == config.LATITUDE_SENTINEL, c, 0)
 
 
-def rule_sample_type(c: Column, qc_types: list[str] | None = None) -> Column:
+def rule_sample_type(c: Column, qc_types: list[str] | None = None) -> Rule:
     qc_types = config.QC_SAMPLE_TYPES if qc_types is None else qc_types
-    return _hit_if(c.isin(qc_types), _hit("SampleTypeCode", c, 0))
+    return _rule_if("SampleTypeCode", c.isin(qc_types), c, 0)
 
 
-def rule_placeholder_date(c: Column) -> Column:
+def rule_placeholder_date(c: Column) -> Rule:
     """Any date in the placeholder year 1950 scores 0."""
-    return _hit_if(F.year(c) == config.PLACEHOLDER_YEAR, _hit("SampleDate", c, 0))
+    return _rule_if("SampleDate", F.year(c) == config.PLACEHOLDER_YEAR, c, 0)
 
 
-def rule_matrix(c: Column, qc_matrices: list[str] | None = None) -> Column:
+def rule_matrix(c: Column, qc_matrices: list[str] | None = None) -> Rule:
     qc_matrices = config.QC_MATRICES if qc_matrices is None else qc_matrices
-    return _hit_if(c.isin(qc_matrices), _hit("MatrixName", c, 0))
+    return _rule_if("MatrixName", c.isin(qc_matrices), c, 0)
 
 
-def rule_replicate(column: str, c: Column, book: dict | None = None) -> Column:
+def rule_replicate(column: str, c: Column, book: dict | None = None) -> Rule:
     """Replicate number as text: 0 and 1 score 1, 2 to 8 score 0."""
-    book = config.REPLICATE_BOOK if book is None else book
-    return _hit_from_book(column, c.cast("string"), book)
+    return _rule_book(column, c.cast("string"), config.REPLICATE_BOOK if book is None else book)
 
 
-def rule_datum(c: Column) -> Column:
+def rule_datum(c: Column) -> Rule:
     """An unknown datum ('NR') scores 3."""
-    return _hit_if(c == config.UNKNOWN_DATUM, _hit("Datum", c, config.UNKNOWN_DATUM_SCORE))
+    return _rule_if("Datum", c == config.UNKNOWN_DATUM, c, config.UNKNOWN_DATUM_SCORE)
 
 
-def quality_hits(df: DataFrame, replicate_rules: bool = False) -> Column:
-    """All hits of one record, in rule order. Optional columns that are absent give no hits.
+def quality_rules(df: DataFrame, replicate_rules: bool = False) -> list[Rule]:
+    """All rules that apply to ``df``, in evaluation order; absent optional columns are skipped.
 
     The replicate rules are off by default: the source scores replicate numbers
     as text against numeric columns, so they never fire there.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
 
-    def col(name: str) -> Column | None:
-        return F.col(f"`{name}`") if name in types else None
-
-    rules = [rule_qa_codes(col("QACode")), rule_station(col("StationCode")),
-             rule_surrogate(col("Analyte")),
-             rule_qualifier(col("ResultQualCode"),
-                            col("Result") if "Result" in types else F.lit(None).cast("double"))]
-    if "Result" in types:
-        rules.append(rule_empty_result(col("Result"), types["Result"]))
-    if "BatchVerification" in types:
-        rules.append(rule_batch_verification(col("BatchVerification")))
-    rules += [rule_latitude(col("TargetLatitude")), rule_sample_type(col("SampleTypeCode")),
-              rule_placeholder_date(col("SampleDate")), rule_matrix(col("MatrixName"))]
+    def col(name: str) -> Column:
+        return F.col(f"`{name}`")
+
+    result = col("Result") if "Result" in types else F.lit(None).cast("double")
+    rules: list[Rule | None] = [
+        rule_qa_codes(col("QACode")), rule_station(col("StationCode")),
+        rule_surrogate(col("Analyte")), rule_qualifier(col("ResultQualCode"), result),
+        rule_empty_result(col("Result"), types["Result"]) if "Result" in types else None,
+        rule_batch_verification(col("BatchVerification")) if "BatchVerification" in types else None,
+        rule_latitude(col("TargetLatitude")), rule_sample_type(col("SampleTypeCode")),
+        rule_placeholder_date(col("SampleDate")), rule_matrix(col("MatrixName")),
+    ]
     if replicate_rules:
         rules.append(rule_replicate("CollectionReplicate", col("CollectionReplicate")))
         if "ResultsReplicate" in types:
             rules.append(rule_replicate("ResultsReplicate", col("ResultsReplicate")))
     rules.append(rule_datum(col("Datum")))
-    return F.concat(*rules)
+    return [r for r in rules if r is not None]
+
+
+def score_range(rules: list[Rule]) -> tuple[Column, Column]:
+    """Lowest and highest score over all hits (NULL when nothing hit); both are plain expressions."""
+    return F.least(*[r.low for r in rules]), F.greatest(*[r.high for r in rules])
 
 
-def quality_grade(hits: Column) -> Column:
+def grade_label(low: Column, high: Column) -> Column:
     """Grade label: any 0 gives MetaData, else the top score's label; no hits: unknown quality."""
-    scores = F.transform(hits, lambda h: h["score"])
     labels = _map_literal(config.GRADE_LABELS)
-    return (F.when(F.size(hits) == 0, F.lit(config.NO_HIT_GRADE))
-            .when(F.array_min(scores) == 0, F.lit(config.GRADE_LABELS[0]))
-            .otherwise(F.element_at(labels, F.array_max(scores))))
+    return (F.when(high.isNull(), F.lit(config.NO_HIT_GRADE))
+            .when(low == 0, F.lit(config.GRADE_LABELS[0]))
+            .otherwise(F.element_at(labels, high)))
 
 
-def quality_reasons(hits: Column) -> Column:
+def grade_reasons(rules: list[Rule], low: Column, high: Column) -> Column:
     """Top-scoring hits as 'column:code' joined by '; ' in rule order; NULL for MetaData and Passed."""
-    scores = F.transform(hits, lambda h: h["score"])
-    top = F.array_max(scores)
-    text = F.array_join(F.transform(F.filter(hits, lambda h: h["score"] == top),
-                                    lambda h: F.concat(h["col"], F.lit(":"), h["code"])), "; ")
-    return F.when((F.size(hits) > 0) & (F.array_min(scores) > 0) & (top > 1), text)
+    text = F.concat_ws("; ", *[r.reason(high) for r in rules])
+    return F.when((low > 0) & (high > 1), text)
 
 
 def clean_records(df: DataFrame) -> DataFrame:
@@ -192,14 +239,17 @@ def attach_datum(df: DataFrame, datums: DataFrame) -> DataFrame:
 def grade_records(df: DataFrame, replicate_rules: bool = False) -> DataFrame:
     """Add DataQuality and DataQualityIndicator to cleaned records that carry a Datum.
 
-    The hit array is built in its own projection so the two outputs share it.
+    The score range is computed in its own projection; grade and reasons read
+    it, and the reasons are built only for records that need them.
     """
-    hits = "__hits"
-    with_hits = df.withColumn(hits, quality_hits(df, replicate_rules))
-    return with_hits.withColumns({
-        "DataQuality": quality_grade(F.col(hits)),
-        "DataQualityIndicator": quality_reasons(F.col(hits)),
-    }).drop(hits)
+    rules = quality_rules(df, replicate_rules)
+    low, high = score_range(rules)
+    ranged = df.withColumns({"__low": low, "__high": high})
+    lo, hi = F.col("__low"), F.col("__high")
+    return ranged.withColumns({
+        "DataQuality": grade_label(lo, hi),
+        "DataQualityIndicator": grade_reasons(quality_rules(ranged, replicate_rules), lo, hi),
+    }).drop("__low", "__high")
 
 
 def assess_quality(df: DataFrame, datums: DataFrame, replicate_rules: bool = False) -> DataFrame:
@@ -217,6 +267,5 @@ def unknown_qa_codes(df: DataFrame, book: dict | None = None) -> DataFrame:
     """(code, n): QA code pieces missing from the book, counted per occurrence."""
     book = config.qa_code_book() if book is None else book
     pieces = df.select(F.explode(F.split(F.col("QACode"), ",", -1)).alias("code"))
-    return (pieces.filter(~F.coalesce(F.try_element_at(_map_literal(book), F.col("code")).isNotNull(),
-                                      F.lit(False)))
+    return (pieces.filter(book_score(F.col("code"), book).isNull())
             .groupBy("code").agg(F.count(F.lit(1)).alias("n")))

@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from .. import config
 from ..functions.nondetect import substitute_nondetects
 from ..functions.text import format_timestamp, normalize_matrix, scrub_text
+from ..operators.dedupe import latest_version
 from ..operators.enrich import (attach_analyte_groups, attach_region, attach_site_category,
                                 flag_programs)
 from ..operators.extracts import extract_chemistry
 from ..operators.quality import assess_quality, attach_datum as attach_datum_op
 from ..operators.screening import apply_screens, chemistry_screens, first_screen
+from ..sources.current_table import merge_into
 from .common import Tables
 from .stations import repaired_coordinates, station_catalog_from
 
@@ -54,12 +56,13 @@ def build_chemistry(graded: DataFrame, groups: DataFrame, catalog: DataFrame,
     return attach_site_category(df, sites)
 
 
-def graded_chemistry(t: Tables) -> DataFrame:
-    return assess_quality(t.wq_results, t.station_datums)
+def graded_chemistry(t: Tables, raw: DataFrame | None = None) -> DataFrame:
+    return assess_quality(t.wq_results if raw is None else raw, t.station_datums)
 
 
-def chemistry_export_from(t: Tables) -> DataFrame:
-    return build_chemistry(graded_chemistry(t), t.analyte_groups, station_catalog_from(t),
+def chemistry_export_from(t: Tables, raw: DataFrame | None = None) -> DataFrame:
+    """The export of ``raw`` chemistry rows (all stored rows by default)."""
+    return build_chemistry(graded_chemistry(t, raw), t.analyte_groups, station_catalog_from(t),
                            t.reference_sites)
 
 
@@ -165,3 +168,21 @@ def attach_analyte_groups_query(spark: SparkSession, data_dir: str) -> DataFrame
              .unionByName(t.tox_replicates.select(F.lit("toxicity").alias("dataset"),
                                                   F.col("ToxID").alias("row_id"), "Analyte")))
     return attach_analyte_groups(facts, t.analyte_groups)
+
+
+def merge_revisions(spark: SparkSession, table_root: str, batch: DataFrame) -> int:
+    """Upsert a batch of raw chemistry rows into the current table at ``table_root``.
+
+    Keeps the latest version of each ResultRowID; replaying a batch changes nothing.
+    """
+    def reduce(rows: DataFrame) -> DataFrame:
+        return latest_version(rows, "ResultRowID", "LastUpdateDate", ["Result"])
+    return merge_into(spark, table_root, reduce(batch), reduce)
+
+
+def chemistry_revision_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current chemistry table: the latest version of every result row."""
+    current = latest_version(Tables(spark, data_dir).wq_results, "ResultRowID", "LastUpdateDate",
+                             ["Result"])
+    return current.select("ResultRowID", "LastUpdateDate", "Result", "QACode", "StationCode",
+                          "Analyte")

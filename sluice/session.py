@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -31,8 +33,20 @@ def build_session(master: str | None = None, app: str = "sluice",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in spark.checkpoint.dir."""
+    """The shared checkpoint folder the cluster names in spark.checkpoint.dir.
+
+    Falls back to a folder set with ``SparkContext.setCheckpointDir``. Only a
+    local-mode session (one machine) without either gets a fresh temporary
+    folder; on a cluster a missing setting is an error, never a local path.
+    """
     value = spark.conf.get(CHECKPOINT_CONF, None)
-    if not value:
-        raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at a shared folder")
-    return value
+    if value:
+        return value
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="sluice-checkpoints-"))
+        return sc.getCheckpointDir()
+    raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at a shared folder")

@@ -8,6 +8,8 @@ compiled once into JVM-side column expressions: no Python runs per row.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,20 +23,15 @@ def _map_literal(book: dict) -> Column:
     return F.create_map(*[x for k, v in book.items() for x in (F.lit(k), F.lit(v))])
 
 
-def book_score(c: Column, book: dict) -> Column:
-    """Score of ``c`` in a code book, NULL for unknown codes.
+def book_map(book: dict) -> Column:
+    """A code book as one map literal (built from JSON text, folded to a constant by Catalyst)."""
+    return F.from_json(F.lit(json.dumps(book)), "map<string,int>")
 
-    The book is compiled to one membership test per score; Spark turns large
-    IN lists into hash-set lookups, so a lookup costs the same for 20 or 256 codes.
-    """
-    by_score: dict[int, list[str]] = {}
-    for code, score in book.items():
-        by_score.setdefault(score, []).append(code)
-    out = None
-    for score, codes in by_score.items():
-        out = (F.when(c.isin(codes), F.lit(score)) if out is None
-               else out.when(c.isin(codes), F.lit(score)))
-    return out.cast("int") if out is not None else F.lit(None).cast("int")
+
+def book_score(c: Column, book: dict | Column) -> Column:
+    """Score of ``c`` in a code book, NULL for unknown codes."""
+    m = book if isinstance(book, Column) else book_map(book)
+    return F.try_element_at(m, c)
 
 
 class Rule:
@@ -67,6 +64,7 @@ class QACodeRule(Rule):
     """
 
     def __init__(self, c: Column, book: dict):
+        book = book_map(book)
         self.column, self.c, self.book = "QACode", c, book
         single = ~c.contains(",")
         self.single = single
@@ -248,7 +246,7 @@ def grade_records(df: DataFrame, replicate_rules: bool = False) -> DataFrame:
     lo, hi = F.col("__low"), F.col("__high")
     return ranged.withColumns({
         "DataQuality": grade_label(lo, hi),
-        "DataQualityIndicator": grade_reasons(quality_rules(ranged, replicate_rules), lo, hi),
+        "DataQualityIndicator": grade_reasons(rules, lo, hi),
     }).drop("__low", "__high")
 
 

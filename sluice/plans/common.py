@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..sources.tables import read_table
+from ..sources.tables import read_table, spread
+
+FACT_TABLES = {"wq_results", "phab_scores", "tox_replicates", "tissue_results"}
 
 
 class Tables:
@@ -19,7 +21,8 @@ class Tables:
         self.data_dir = data_dir
 
     def read(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+        df = read_table(self.spark, self.data_dir, name)
+        return spread(df) if name in FACT_TABLES else df
 
     @property
     def wq_results(self) -> DataFrame:

@@ -56,14 +56,16 @@ def containing_regions(points: DataFrame, shapes: DataFrame, keys: list[str]) ->
 
 
 def assign_regions(points: DataFrame, shapes: DataFrame, keys: list[str]) -> DataFrame:
-    """One region per distinct point: the lowest containing rb, else the nearest region's rb."""
+    """Each distinct point (all its columns kept) with one region: the lowest containing rb,
+    else the nearest region's rb."""
     projected = with_projection(points)
+    others = [c for c in projected.columns if c not in keys]
     inside = (points_in_regions(projected, shapes, keys)
-              .groupBy(*keys).agg(F.min("rb").alias("rb"), F.first("x").alias("x"),
-                                  F.first("y").alias("y")))
-    contained = inside.filter(F.col("rb").isNotNull()).select(*keys, "rb")
-    outside = nearest_regions(inside.filter(F.col("rb").isNull()).drop("rb"), shapes, keys)
-    return contained.unionByName(outside.select(*keys, "rb"))
+              .groupBy(*keys).agg(*[F.first(c).alias(c) for c in others], F.min("rb").alias("rb")))
+    contained = inside.filter(F.col("rb").isNotNull())
+    outside = nearest_regions(inside.filter(F.col("rb").isNull()).drop("rb"), shapes, keys,
+                              outside=True).drop("distance_m")
+    return contained.unionByName(outside.select(*contained.columns)).drop("x", "y")
 
 
 def catalog_candidates(chem_graded: DataFrame, habitat_graded: DataFrame,
@@ -105,11 +107,10 @@ def build_station_catalog(chem_graded: DataFrame, habitat_graded: DataFrame, tox
         "StationCode", strip_whitespace(F.col("StationName")).alias("StationName"),
         "TargetLatitude", "TargetLongitude",
         format_timestamp(F.col("SampleDate")).alias("LastSampleDate"))
-    pts = stations.select("StationCode", F.col("TargetLatitude").alias("latitude"),
-                          F.col("TargetLongitude").alias("longitude"))
+    pts = stations.withColumns({"latitude": F.col("TargetLatitude"),
+                                "longitude": F.col("TargetLongitude")})
     regions = assign_regions(pts, region_shapes_of(bounds), POINT_KEYS)
-    regions = apply_region_fixes(regions.withColumn("Region", F.col("rb").cast("string")), fixes)
-    out = stations.join(regions.select("StationCode", "Region"), "StationCode", "left")
+    out = apply_region_fixes(regions.withColumn("Region", F.col("rb").cast("string")), fixes)
     out = lookup_join(out, first_site_category(sites), F.lower(F.col("StationCode")), "__site",
                       keep=["StationCategory"])
     return out.select("StationCode", "StationName", "TargetLatitude", "TargetLongitude",
@@ -171,7 +172,8 @@ def nearest_region(spark: SparkSession, data_dir: str) -> DataFrame:
                                         F.first("y").alias("y")))
     contained = (inside.filter(F.col("rb").isNotNull())
                  .select(*POINT_KEYS, "rb", F.lit(0.0).alias("distance_m")))
-    outside = nearest_regions(inside.filter(F.col("rb").isNull()).drop("rb"), shapes, POINT_KEYS)
+    outside = nearest_regions(inside.filter(F.col("rb").isNull()).drop("rb"), shapes, POINT_KEYS,
+                              outside=True)
     return contained.unionByName(outside.select(*POINT_KEYS, "rb", "distance_m")) \
         .select(*POINT_KEYS, F.col("rb").cast("int"), "distance_m")
 

@@ -29,6 +29,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
     return reader.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A small table stored as one Parquet row group is read by a single task;
+    redistributing it round-robin lets every core grade its share. Large
+    inputs already arrive in many splits and are left untouched, so this
+    never adds a shuffle of a big table.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
+
+
 def stored_schema(spark: SparkSession, data_dir: str, name: str) -> T.StructType:
     """Schema found in the file footers, without reading any rows."""
     path = table_path(data_dir, name)

@@ -186,3 +186,136 @@ def chemistry_revision_merge(spark: SparkSession, data_dir: str) -> DataFrame:
                              ["Result"])
     return current.select("ResultRowID", "LastUpdateDate", "Result", "QACode", "StationCode",
                           "Analyte")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) for the queries above.
+
+DATUM_PER_RESULT_SQL = """
+SELECT w.ResultRowID, w.StationCode, COALESCE(d.Datum, 'NR') AS Datum
+FROM wq_results w LEFT JOIN station_datums d ON w.StationCode = d.StationCode
+"""
+
+SITE_CATEGORY_PER_RESULT_SQL = """
+SELECT w.ResultRowID, w.StationCode, r.StationCategory
+FROM wq_results w LEFT JOIN reference_sites r ON lower(w.StationCode) = lower(r.cedenid)
+"""
+
+PROGRAM_FLAGS_SQL = """
+SELECT ResultRowID,
+  COALESCE(ParentProject IN ('Stream Condition Survey', 'Perennial Stream Census',
+                             'Reference Reach Study'), false) AS Bioassessment,
+  COALESCE(ParentProject IN ('Sportfish Lakes Survey', 'Sportfish Rivers Survey',
+                             'Tissue Trend Network'), false) AS Bioaccumulation,
+  COALESCE(ParentProject IN ('Harmful Algal Bloom Response'), false) AS Fhab,
+  COALESCE(ParentProject IN ('Stream Pollution Trend Sites'), false) AS Spot
+FROM wq_results
+"""
+
+NONDETECT_SUBSTITUTION_SQL = """
+WITH r AS (
+  SELECT ResultRowID, Result, MDL, ResultQualCode AS q,
+         COALESCE(Result IS NULL OR isnan(Result) OR (Result < 0 AND MDL > 0), false) AS none
+  FROM wq_results)
+SELECT ResultRowID,
+  CASE WHEN q = 'ND' AND none THEN 0.5 * MDL
+       WHEN q = 'DNQ' AND none THEN MDL
+       ELSE Result END AS ResultDisplay,
+  CASE WHEN q = 'ND' AND none THEN 'ND result displayed as 1/2 the MDL'
+       WHEN q = 'ND' THEN 'ND result displayed as the reported value'
+       WHEN q = 'DNQ' AND none THEN 'DNQ result displayed as the MDL'
+       WHEN q = 'DNQ' THEN 'DNQ result displayed as the reported value' END AS DisplayText,
+  CASE WHEN q = 'ND' THEN 1 ELSE 0 END AS ND
+FROM r
+"""
+
+COORDINATE_REPAIR_SQL = """
+WITH p AS (
+  SELECT 'chemistry' AS dataset, ResultRowID AS row_id,
+         TRY_CAST(trim(TargetLatitude) AS DOUBLE) AS lat,
+         TRY_CAST(trim(TargetLongitude) AS DOUBLE) AS lon
+  FROM wq_results
+  UNION ALL
+  SELECT 'habitat', PhabResultID, TRY_CAST(trim(TargetLatitude) AS DOUBLE),
+         TRY_CAST(trim(TargetLongitude) AS DOUBLE)
+  FROM phab_scores),
+q AS (
+  SELECT dataset, row_id, CASE WHEN NOT isnan(lat) THEN lat END AS latitude,
+         CASE WHEN NOT isnan(lon) THEN lon END AS lon2
+  FROM p)
+SELECT dataset, row_id, latitude,
+       CASE WHEN lon2 > 0 AND lon2 < 10000 THEN -lon2 ELSE lon2 END AS longitude
+FROM q
+"""
+
+TEXT_SCRUB_SQL = """
+SELECT ResultRowID,
+  translate(StationName, chr(9) || chr(13) || chr(10) || chr(12) || chr(11) || '|"', '       ')
+    AS StationName,
+  translate(SampleComments, chr(9) || chr(13) || chr(10) || chr(12) || chr(11) || '|"', '       ')
+    AS SampleComments,
+  translate(QACode, chr(9) || chr(13) || chr(10) || chr(12) || chr(11) || '|"', '       ')
+    AS QACode
+FROM wq_results
+"""
+
+LATEST_RESULT_VERSION_SQL = """
+SELECT ResultRowID, LastUpdateDate, Result, QACode, StationCode, Analyte
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY ResultRowID
+    ORDER BY LastUpdateDate DESC NULLS LAST, Result DESC NULLS LAST, Program DESC NULLS LAST,
+             ParentProject DESC NULLS LAST, ProjectCode DESC NULLS LAST,
+             StationCode DESC NULLS LAST, StationName DESC NULLS LAST,
+             TargetLatitude DESC NULLS LAST, TargetLongitude DESC NULLS LAST,
+             SampleDate DESC NULLS LAST, CollectionDepth DESC NULLS LAST,
+             SampleTypeCode DESC NULLS LAST, CollectionReplicate DESC NULLS LAST,
+             ResultsReplicate DESC NULLS LAST, MatrixName DESC NULLS LAST,
+             Analyte DESC NULLS LAST, Unit DESC NULLS LAST, ResultQualCode DESC NULLS LAST,
+             MDL DESC NULLS LAST, RL DESC NULLS LAST, QACode DESC NULLS LAST,
+             BatchVerification DESC NULLS LAST, SampleComments DESC NULLS LAST,
+             CalibrationDate DESC NULLS LAST, PrepPreservationDate DESC NULLS LAST,
+             DigestExtractDate DESC NULLS LAST, AnalysisDate DESC NULLS LAST) AS rn
+  FROM wq_results)
+WHERE rn = 1
+"""
+
+SCREENING_AUDIT_SQL = """
+WITH p AS (
+  SELECT *, TRY_CAST(trim(TargetLatitude) AS DOUBLE) AS lat0,
+         TRY_CAST(trim(TargetLongitude) AS DOUBLE) AS lon0,
+         COALESCE(Result IS NULL OR isnan(Result), false) AS no_result
+  FROM wq_results),
+c AS (
+  SELECT CASE
+    WHEN COALESCE(StationCode IN ('FIELDQA', 'FIELDQA_AMBIENT'), false) THEN 'qa_station'
+    WHEN COALESCE(QACode = 'BRK', false) THEN 'brk_code'
+    WHEN COALESCE(Result = -88, false) THEN 'sentinel_result'
+    WHEN NOT COALESCE(regexp_matches(MatrixName, '(?i)samplewater|sediment'), false)
+      THEN 'matrix_not_water_or_sediment'
+    WHEN COALESCE(contains(MatrixName, 'blank'), false) THEN 'blank_matrix'
+    WHEN no_result AND (MDL IS NULL OR COALESCE(MDL < 0, false)) THEN 'unusable_result'
+    WHEN no_result AND COALESCE(ResultQualCode IN ('=', 'NR'), false) THEN 'empty_qualified'
+    WHEN SampleDate IS NULL OR lat0 IS NULL OR isnan(lat0) OR lon0 IS NULL OR isnan(lon0)
+      THEN 'missing_date'
+    WHEN NOT COALESCE(CollectionReplicate = 1 AND ResultsReplicate = 1, false)
+      THEN 'not_first_replicate'
+    ELSE 'kept' END AS rule
+  FROM p),
+rules AS (
+  SELECT * FROM (VALUES ('qa_station'), ('brk_code'), ('sentinel_result'),
+    ('matrix_not_water_or_sediment'), ('blank_matrix'), ('unusable_result'),
+    ('empty_qualified'), ('missing_date'), ('not_first_replicate'), ('kept')) AS t(rule))
+SELECT rules.rule, CAST(COUNT(c.rule) AS BIGINT) AS n
+FROM rules LEFT JOIN c ON rules.rule = c.rule
+GROUP BY rules.rule
+"""
+
+ANALYTE_GROUPS_PER_ROW_SQL = """
+WITH f AS (
+  SELECT 'chemistry' AS dataset, ResultRowID AS row_id, replace(Analyte, '''', '') AS Analyte
+  FROM wq_results
+  UNION ALL SELECT 'habitat', PhabResultID, replace(Analyte, '''', '') FROM phab_scores
+  UNION ALL SELECT 'toxicity', ToxID, replace(Analyte, '''', '') FROM tox_replicates)
+SELECT f.dataset, f.row_id, f.Analyte, g.AnalyteGroup1, g.AnalyteGroup2, g.AnalyteGroup3
+FROM f LEFT JOIN analyte_groups g ON f.Analyte = g.CedenAnalyteName
+"""

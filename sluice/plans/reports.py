@@ -129,3 +129,15 @@ def station_analyte_annual_stats(spark: SparkSession, data_dir: str) -> DataFram
                  F.avg(disp).alias("mean_value"), F.min(disp).alias("min_value"),
                  F.max(disp).alias("max_value"),
                  F.count_if(F.col("DataQuality") == config.GRADE_LABELS[6]).alias("n_reject")))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) for the queries above.
+
+REPEATED_ROWS_SQL = """
+SELECT 'chemistry' AS dataset, CAST(ResultRowID AS VARCHAR) AS row_id,
+       CAST(COUNT(*) AS BIGINT) AS copies, CAST(COUNT(DISTINCT w) AS BIGINT) AS distinct_versions
+FROM wq_results w GROUP BY ResultRowID HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'tissue', TissueResultRowID, CAST(COUNT(*) AS BIGINT), CAST(COUNT(DISTINCT t) AS BIGINT)
+FROM tissue_results t GROUP BY TissueResultRowID HAVING COUNT(*) > 1
+"""

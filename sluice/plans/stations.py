@@ -204,3 +204,39 @@ def stations_without_datum(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = facts.groupBy("StationCode").agg(F.count(F.lit(1)).alias("n_records"))
     known = t.station_datums.filter(F.col("Datum").isNotNull()).select("StationCode").distinct()
     return counts.join(known, "StationCode", "left_anti").select("StationCode", "n_records")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) for the queries above.
+
+STATION_DATUM_LIST_SQL = "SELECT StationCode, Datum FROM station_datums"
+
+STATIONS_WITHOUT_DATUM_SQL = """
+WITH f AS (
+  SELECT StationCode FROM wq_results UNION ALL SELECT StationCode FROM phab_scores
+  UNION ALL SELECT StationCode FROM tox_replicates UNION ALL SELECT StationCode FROM tissue_results)
+SELECT StationCode, CAST(COUNT(*) AS BIGINT) AS n_records
+FROM f
+WHERE StationCode IS NOT NULL
+  AND StationCode NOT IN (SELECT StationCode FROM station_datums
+                          WHERE Datum IS NOT NULL AND StationCode IS NOT NULL)
+GROUP BY StationCode
+"""
+
+LATEST_STATION_RECORD_SQL = """
+WITH p AS (
+  SELECT StationCode, SampleDate, StationName,
+         TRY_CAST(trim(TargetLatitude) AS DOUBLE) AS lat0,
+         TRY_CAST(trim(TargetLongitude) AS DOUBLE) AS lon0
+  FROM wq_results WHERE StationCode IS NOT NULL),
+q AS (
+  SELECT StationCode, SampleDate, StationName,
+         CASE WHEN NOT isnan(lat0) THEN lat0 END AS latitude,
+         CASE WHEN lon0 > 0 AND lon0 < 10000 THEN -lon0 WHEN NOT isnan(lon0) THEN lon0 END
+           AS longitude
+  FROM p)
+SELECT StationCode, SampleDate, StationName, latitude, longitude FROM (
+  SELECT *, row_number() OVER (PARTITION BY StationCode ORDER BY SampleDate DESC NULLS LAST,
+    StationName ASC NULLS LAST, latitude ASC NULLS LAST, longitude ASC NULLS LAST) AS rn
+  FROM q)
+WHERE rn = 1
+"""

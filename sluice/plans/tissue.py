@@ -145,3 +145,11 @@ def tissue_model_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
 def tissue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published annual tissue averages."""
     return tissue_summary_from(Tables(spark, data_dir)).select(*SUMMARY_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) for the queries above.
+
+TISSUE_EXTRACT_SQL = """
+SELECT TissueResultRowID, ProgramName, StationCode, Analyte, Result
+FROM tissue_results WHERE ProgramName = 'Statewide Ambient Monitoring Program'
+"""

@@ -57,29 +57,29 @@ def containing_regions(points: DataFrame, shapes: DataFrame, keys: list[str]) ->
 
 def assign_regions(points: DataFrame, shapes: DataFrame, keys: list[str]) -> DataFrame:
     """Each distinct point (all its columns kept) with one region: the lowest containing rb,
-    else the nearest region's rb."""
-    projected = with_projection(points)
-    others = [c for c in projected.columns if c not in keys]
-    inside = (points_in_regions(projected, shapes, keys)
-              .groupBy(*keys).agg(*[F.first(c).alias(c) for c in others], F.min("rb").alias("rb")))
-    contained = inside.filter(F.col("rb").isNotNull())
-    outside = nearest_regions(inside.filter(F.col("rb").isNull()).drop("rb"), shapes, keys,
-                              outside=True).drop("distance_m")
-    return contained.unionByName(outside.select(*contained.columns)).drop("x", "y")
+    else the nearest region's rb.
+
+    Containment counts as distance 0, so one nearest-region pass gives both
+    rules at once without splitting the points into two branches.
+    """
+    return nearest_regions(with_projection(points), shapes, keys).drop("x", "y", "distance_m")
 
 
 def catalog_candidates(chem_graded: DataFrame, habitat_graded: DataFrame,
                        toxicity: DataFrame) -> DataFrame:
-    """Station records that may describe a station: usable grade, coordinates present."""
-    cols = ["StationCode", "StationName", "TargetLatitude", "TargetLongitude", "SampleDate",
-            "DataQuality"]
+    """Station records that may describe a station: usable grade, coordinates present.
+
+    Each source is filtered on its grade before the union, and the grade
+    itself is not carried further, so the grading rules are evaluated once.
+    """
+    cols = ["StationCode", "StationName", "TargetLatitude", "TargetLongitude", "SampleDate"]
+    usable = F.col("DataQuality").isin(config.CATALOG_GRADES)
     tox = toxicity.withColumn("DataQuality", F.lit(config.NOT_ASSESSED))
-    parts = [chem_graded.select(*cols), habitat_graded.select(*cols),
-             tox.select(*[F.col(c).cast("double") if c.startswith("Target") else F.col(c)
-                          for c in cols])]
+    parts = [chem_graded.filter(usable).select(*cols), habitat_graded.filter(usable).select(*cols),
+             tox.filter(usable).select(*[F.col(c).cast("double") if c.startswith("Target")
+                                         else F.col(c) for c in cols])]
     union = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return union.filter(F.col("DataQuality").isin(config.CATALOG_GRADES)
-                        & F.col("StationCode").isNotNull()
+    return union.filter(F.col("StationCode").isNotNull()
                         & ~F.col("StationCode").isin(config.CATALOG_DROP_STATIONS)
                         & F.col("TargetLatitude").isNotNull()
                         & F.col("TargetLongitude").isNotNull())
@@ -165,17 +165,9 @@ def point_in_region(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each chemistry station point with its nearest region and distance (0 when inside)."""
     t = Tables(spark, data_dir)
-    shapes = region_shapes_of(t.region_bounds)
-    projected = with_projection(station_points(t.wq_results))
-    inside = (points_in_regions(projected, shapes, POINT_KEYS)
-              .groupBy(*POINT_KEYS).agg(F.min("rb").alias("rb"), F.first("x").alias("x"),
-                                        F.first("y").alias("y")))
-    contained = (inside.filter(F.col("rb").isNotNull())
-                 .select(*POINT_KEYS, "rb", F.lit(0.0).alias("distance_m")))
-    outside = nearest_regions(inside.filter(F.col("rb").isNull()).drop("rb"), shapes, POINT_KEYS,
-                              outside=True)
-    return contained.unionByName(outside.select(*POINT_KEYS, "rb", "distance_m")) \
-        .select(*POINT_KEYS, F.col("rb").cast("int"), "distance_m")
+    found = nearest_regions(with_projection(station_points(t.wq_results)),
+                            region_shapes_of(t.region_bounds), POINT_KEYS)
+    return found.select(*POINT_KEYS, F.col("rb").cast("int"), "distance_m")
 
 
 def region_assignment(spark: SparkSession, data_dir: str) -> DataFrame:

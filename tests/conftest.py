@@ -38,6 +38,9 @@ def scratch() -> str:
 
 @pytest.fixture(scope="session")
 def spark(scratch) -> SparkSession:
+    # Python workers (grouped pandas fits) import the package from the repository root.
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    os.environ["PYTHONPATH"] = root + os.pathsep + os.environ.get("PYTHONPATH", "")
     session = (SparkSession.builder.master("local[4]").appName("sluice-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.session.timeZone", "UTC")

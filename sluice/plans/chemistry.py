@@ -51,7 +51,7 @@ def build_chemistry(graded: DataFrame, groups: DataFrame, catalog: DataFrame,
     })
     df = attach_analyte_groups(df, groups)
     df = df.withColumn("MatrixDisplay", normalize_matrix(F.col("MatrixName")))
-    df = attach_region(df, catalog)
+    df = attach_region(df, catalog, digits="0-9")
     df = flag_programs(df, flag_lists)
     return attach_site_category(df, sites)
 

@@ -62,7 +62,7 @@ def build_tissue_summary(screened: DataFrame, catalog: DataFrame, sites: DataFra
         "AnalyteDisplay": F.col("DWC_AnalyteWFraction"),
         "LastSampleDate": F.date_format("LatestDate", "yyyy-MM-dd'T'HH:mm:ss"),
     })
-    df = attach_region(df, catalog)
+    df = attach_region(df, catalog, digits="0-9")
     df = flag_programs(df, flag_lists, parent="ParentProjectName")
     return attach_site_category(df, sites)
 

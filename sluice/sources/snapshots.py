@@ -18,7 +18,7 @@ RUN_DATE = "run_date"
 
 
 def _csv_writer(df: DataFrame):
-    return (df.write.option("header", True).option("escape", '"').option("encoding", "UTF-8")
+    return (df.write.format("csv").option("header", True).option("escape", '"').option("encoding", "UTF-8")
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
 
 

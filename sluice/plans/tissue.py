@@ -17,6 +17,7 @@ from ..operators.tissue import (BASE_KEYS, INDIVIDUAL_KEYS, average_composite_se
                                 average_composites_annual, choose_estimator,
                                 individual_averages, individual_group_stats,
                                 length_adjusted_rows, round_half_even, screen_tissue)
+from ..operators.screening import first_screen, tissue_screens
 from .common import Tables
 from .stations import station_catalog_from
 
@@ -153,3 +154,23 @@ TISSUE_EXTRACT_SQL = """
 SELECT TissueResultRowID, ProgramName, StationCode, Analyte, Result
 FROM tissue_results WHERE ProgramName = 'Statewide Ambient Monitoring Program'
 """
+
+
+TISSUE_SCREEN_RULES = ["denied_grade", "not_first_replicate", "unusable_result",
+                       "empty_qualified", "missing_date", "dry_weight", "not_one_kind", "kept"]
+
+
+def tissue_screening_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many graded tissue results each screen removes before averaging, every rule listed.
+
+    Rows that pass every screen but are neither an individual fish nor a
+    composite (no or zero fish count) are charged to ``not_one_kind``.
+    """
+    graded = graded_tissue(Tables(spark, data_dir))
+    fish = F.col("NumberFishperComp")
+    screens = tissue_screens() + [("not_one_kind", ~F.coalesce(fish >= 1, F.lit(False)))]
+    counts = (graded.withColumn("rule", first_screen(screens))
+              .groupBy("rule").agg(F.count(F.lit(1)).alias("n")))
+    rules = spark.createDataFrame([(r,) for r in TISSUE_SCREEN_RULES], "rule string")
+    return (rules.join(F.broadcast(counts), "rule", "left")
+            .select("rule", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")))

@@ -59,7 +59,3 @@ class Tables:
     @property
     def region_fixes(self) -> DataFrame:
         return self.read("region_fixes")
-
-
-def select_columns(df: DataFrame, columns: list[str]) -> DataFrame:
-    return df.select(*[f"`{c}`" for c in columns])

@@ -103,3 +103,19 @@ def test_stream_station_counts_match_distinct_counts(spark, sf0001):
                 .agg(F.count_distinct("ResultRowID").alias("n_results"),
                      F.max("LastUpdateDate").alias("last_update")))
     assert_same_rows(got.toPandas(), expected.toPandas())
+
+
+def test_refresh_writes_every_step_and_resumes(spark, sf0001):
+    from sluice.plans.refresh import run_refresh
+    out = tempfile.mkdtemp(prefix="refresh-")
+    steps = run_refresh(spark, sf0001, out, "2026-07-01").count()
+    marker = os.path.join(out, "tables", "run_date=2026-07-01", "chemistry_graded", "_SUCCESS")
+    stamp = os.path.getmtime(marker)
+    again = run_refresh(spark, sf0001, out, "2026-07-01").count()
+    assert steps == again == 14
+    assert os.path.getmtime(marker) == stamp  # the completed step was not redone
+    for name in ["chemistry_export", "habitat_export", "toxicity_export", "tissue_summary",
+                 "station_catalog"]:
+        assert os.path.exists(os.path.join(out, "published", "current", name, "_SUCCESS"))
+        assert os.path.exists(os.path.join(out, "published", "dated", name,
+                                           "run_date=2026-07-01"))

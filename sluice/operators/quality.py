@@ -234,20 +234,41 @@ def attach_datum(df: DataFrame, datums: DataFrame) -> DataFrame:
     return joined.withColumn("Datum", F.coalesce(F.col("Datum"), F.lit(config.UNKNOWN_DATUM)))
 
 
+_COMPILED: dict[tuple, tuple[Column, Column, Column, Column]] = {}
+
+# Columns the rules read; their names and types decide which rules apply.
+RULE_INPUTS = ("QACode", "StationCode", "Analyte", "ResultQualCode", "Result", "BatchVerification",
+               "TargetLatitude", "SampleTypeCode", "SampleDate", "MatrixName",
+               "CollectionReplicate", "ResultsReplicate", "Datum")
+
+
+def compiled_grade(df: DataFrame, replicate_rules: bool = False
+                   ) -> tuple[Column, Column, Column, Column]:
+    """(low, high, grade label, reasons) expressions for ``df``'s rule inputs.
+
+    The rule expressions depend only on which rule inputs exist and their
+    types, so they are built once per process and reused by every job.
+    """
+    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    key = (tuple((c, types.get(c)) for c in RULE_INPUTS), replicate_rules)
+    if key not in _COMPILED:
+        rules = quality_rules(df, replicate_rules)
+        low, high = score_range(rules)
+        lo, hi = F.col("__low"), F.col("__high")
+        _COMPILED[key] = (low, high, grade_label(lo, hi), grade_reasons(rules, lo, hi))
+    return _COMPILED[key]
+
+
 def grade_records(df: DataFrame, replicate_rules: bool = False) -> DataFrame:
     """Add DataQuality and DataQualityIndicator to cleaned records that carry a Datum.
 
     The score range is computed in its own projection; grade and reasons read
     it, and the reasons are built only for records that need them.
     """
-    rules = quality_rules(df, replicate_rules)
-    low, high = score_range(rules)
+    low, high, label, reasons = compiled_grade(df, replicate_rules)
     ranged = df.withColumns({"__low": low, "__high": high})
-    lo, hi = F.col("__low"), F.col("__high")
-    return ranged.withColumns({
-        "DataQuality": grade_label(lo, hi),
-        "DataQualityIndicator": grade_reasons(rules, lo, hi),
-    }).drop("__low", "__high")
+    return ranged.withColumns({"DataQuality": label, "DataQualityIndicator": reasons}) \
+        .drop("__low", "__high")
 
 
 def assess_quality(df: DataFrame, datums: DataFrame, replicate_rules: bool = False) -> DataFrame:

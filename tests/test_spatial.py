@@ -60,3 +60,23 @@ def test_projection(spark, lon, lat, x, y):
     got = df.select(px, py).first()
     assert got[0] == pytest.approx(x, abs=0.1) and got[1] == pytest.approx(y, abs=0.1)
     assert albers_xy_py(lon, lat) == pytest.approx((got[0], got[1]), abs=1e-6)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_nearest_agrees_with_containment(spark, data_root, folder):
+    from sluice.plans import stations
+    data_dir = f"{data_root}/{folder}"
+    contained: dict = {}
+    for r in stations.point_in_region(spark, data_dir).collect():
+        contained.setdefault((r.StationCode, r.latitude, r.longitude), set())
+        if r.rb is not None:
+            contained[(r.StationCode, r.latitude, r.longitude)].add(r.rb)
+    nearest = {(r.StationCode, r.latitude, r.longitude): (r.rb, r.distance_m)
+               for r in stations.nearest_region(spark, data_dir).collect()}
+    assert set(nearest) == set(contained)
+    for key, rbs in contained.items():
+        rb, dist = nearest[key]
+        if rbs:
+            assert (rb, dist) == (min(rbs), 0.0)
+        else:
+            assert dist > 0

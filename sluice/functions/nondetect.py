@@ -18,7 +18,9 @@ def substitute_nondetects(result: Column, qualifier: Column, mdl: Column) -> Col
     """struct(value double, note string, nd int) for one result.
 
     ND with no value shows half the MDL, DNQ with no value shows the MDL; with
-    a value both show it. Only ND counts as a non-detect (nd = 1).
+    a value both show it. Only ND counts as a non-detect (nd = 1). A NaN
+    (stored for a missing number) is shown as NULL, so published files leave
+    the cell empty and averages skip it.
     """
     none = has_no_value(result, mdl)
     is_nd = F.coalesce(qualifier == "ND", F.lit(False))
@@ -31,7 +33,8 @@ def substitute_nondetects(result: Column, qualifier: Column, mdl: Column) -> Col
             .when(is_dnq & none, F.lit(config.DNQ_MDL_NOTE))
             .when(is_dnq, F.lit(config.DNQ_REPORTED_NOTE)))
     nd = F.when(is_nd, F.lit(1)).otherwise(F.lit(0))
-    return F.struct(value.cast("double").alias("value"), note.alias("note"), nd.alias("nd"))
+    value = F.nanvl(value.cast("double"), F.lit(None).cast("double"))
+    return F.struct(value.alias("value"), note.alias("note"), nd.alias("nd"))
 
 
 def flag_censored(qualifier: Column, codes: tuple[str, ...] = ("ND", "DNQ")) -> Column:

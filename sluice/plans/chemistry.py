@@ -20,7 +20,7 @@ from ..operators.extracts import extract_chemistry
 from ..operators.quality import assess_quality, attach_datum as attach_datum_op
 from ..operators.screening import apply_screens, chemistry_screens, first_screen
 from ..sources.current_table import merge_into
-from .common import Tables
+from .common import EDGE_SPACE_SQL, Tables
 from .stations import repaired_coordinates, station_catalog_from
 
 EXPORT_COLUMNS = [
@@ -319,3 +319,28 @@ WITH f AS (
 SELECT f.dataset, f.row_id, f.Analyte, g.AnalyteGroup1, g.AnalyteGroup2, g.AnalyteGroup3
 FROM f LEFT JOIN analyte_groups g ON f.Analyte = g.CedenAnalyteName
 """
+
+# The extract's null tokens in DuckDB terms.
+_EXTRACT_NULL_TOKENS_SQL = "('', 'NA', 'NaN', 'nan', 'NULL', 'null', 'N/A', 'n/a', '#N/A')"
+
+CHEMISTRY_EXTRACT_SQL = f"""
+WITH w AS (
+  SELECT ResultRowID,
+         CASE WHEN Program IN {_EXTRACT_NULL_TOKENS_SQL} THEN NULL ELSE Program END AS Program,
+         CASE WHEN ParentProject IN {_EXTRACT_NULL_TOKENS_SQL} THEN NULL ELSE ParentProject END
+           AS ParentProject,
+         CASE WHEN StationCode IN {_EXTRACT_NULL_TOKENS_SQL} THEN NULL ELSE StationCode END
+           AS StationCode,
+         CASE WHEN StationName IN {_EXTRACT_NULL_TOKENS_SQL} THEN NULL ELSE StationName END
+           AS StationName,
+         CASE WHEN Analyte IN {_EXTRACT_NULL_TOKENS_SQL} THEN NULL ELSE Analyte END AS Analyte,
+         Result, LastUpdateDate
+  FROM wq_results)
+SELECT ResultRowID, Program, ParentProject, StationCode,
+       regexp_replace(StationName, {EDGE_SPACE_SQL}, '', 'g') AS StationName,
+       Analyte, Result, LastUpdateDate
+FROM w
+WHERE Program = 'Statewide Ambient Monitoring Program' AND ParentProject IS NOT NULL
+  AND (ParentProject = 'Stream Pollution Trend Sites'
+       OR Analyte IN (SELECT CedenAnalyteName FROM analyte_groups))
+"""

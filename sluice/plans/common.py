@@ -59,3 +59,8 @@ class Tables:
     @property
     def region_fixes(self) -> DataFrame:
         return self.read("region_fixes")
+
+
+# Leading or trailing Unicode White_Space (as the station-name strip removes it), as a DuckDB
+# regular expression for the reference SQL.
+EDGE_SPACE_SQL = r"'^[[:space:]\x{1C}-\x{1F}\x{85}\p{Z}]+|[[:space:]\x{1C}-\x{1F}\x{85}\p{Z}]+$'"

@@ -4,9 +4,11 @@ Each statement is DuckDB SQL over the stored tables registered as views under
 their own names; the test suite compares the Spark query with it.
 """
 
-from . import censored, chemistry, reports, stations, tissue, toxicity
+from . import censored, chemistry, habitat, reports, stations, tissue, toxicity
 
 ORACLES: dict[str, str] = {
+    "chemistry_extract": chemistry.CHEMISTRY_EXTRACT_SQL,
+    "habitat_extract": habitat.HABITAT_EXTRACT_SQL,
     "attach_datum": chemistry.DATUM_PER_RESULT_SQL,
     "attach_site_category": chemistry.SITE_CATEGORY_PER_RESULT_SQL,
     "attach_analyte_groups": chemistry.ANALYTE_GROUPS_PER_ROW_SQL,

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import pytest
 
-from sluice.plans import censored, chemistry, oracles, reports, stations, tissue, toxicity
+from sluice.plans import (censored, chemistry, habitat, oracles, reports, stations, tissue,
+                          toxicity)
 
 from .frames import assert_same_rows, duckdb_frame
 
 QUERIES = {
+    "chemistry_extract": chemistry.chemistry_extract,
+    "habitat_extract": habitat.habitat_extract,
     "attach_datum": chemistry.attach_datum,
     "attach_site_category": chemistry.attach_site_category_query,
     "attach_analyte_groups": chemistry.attach_analyte_groups_query,

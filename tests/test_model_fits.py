@@ -1,13 +1,15 @@
 """Fitted models and region lookups against direct computations on the stored tables.
 
 Length lines are refitted with numpy and their p-values taken from the
-incomplete beta function; the censored lognormal fit is checked to be a
-maximum of its likelihood written out row by row; regions are looked up in
-the station catalog by hand.
+incomplete beta function; the censored lognormal fits are checked to be
+maxima of their likelihood written out row by row; regions are looked up in
+the station catalog by hand and boundary rings compared with Python's own
+GeoJSON parsing.
 """
 
 from __future__ import annotations
 
+import json
 import math
 
 import numpy as np
@@ -183,3 +185,53 @@ def test_attach_region_matches_catalog_lookup(spark, data_root, folder):
     expected = wq.assign(Region=[region(c) for c in wq["StationCode"]])
     actual = chemistry.attach_region_query(spark, data_dir).toPandas()
     assert_same_rows(actual, expected[list(actual.columns)])
+
+
+def test_per_group_lognormal_fit_is_a_maximum(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    sample = C.censored_sample(Tables(spark, data_dir).tissue_results).toPandas()
+    fits = censored.censored_lognormal_mean(spark, data_dir).toPandas()
+    by_key = {k: g for k, g in sample.groupby(C.SAMPLE_KEYS, dropna=False)}
+    checked = 0
+    for fit in fits.itertuples(index=False):
+        rows = by_key[tuple(getattr(fit, k) for k in C.SAMPLE_KEYS)]
+        assert fit.n == len(rows) and fit.n_censored == int(rows["censored"].sum())
+        if rows.loc[~rows["censored"], "value"].nunique() < 2:
+            assert pd.isna(fit.mu) and pd.isna(fit.sigma)
+            continue
+        year = fit.SampleYear
+        mu, sigma = {year: fit.mu}, fit.sigma
+        best = _censored_loglik(rows, mu, sigma)
+        for m, s in [(fit.mu - 1e-3, sigma), (fit.mu + 1e-3, sigma),
+                     (fit.mu, sigma * (1 - 1e-3)), (fit.mu, sigma * (1 + 1e-3))]:
+            assert _censored_loglik(rows, {year: m}, s) <= best + 1e-6
+        assert fit.mean == pytest.approx(math.exp(fit.mu + sigma * sigma / 2), rel=1e-12)
+        assert fit.cv == pytest.approx(math.sqrt(math.exp(sigma * sigma) - 1), rel=1e-12)
+        checked += 1
+    assert checked > 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_boundary_rings_round_trip_the_geojson(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    bounds = pd.read_parquet(f"{data_dir}/region_bounds.parquet", columns=["rb", "geometry"])
+    expected = []
+    for rb, text in bounds.itertuples(index=False):
+        try:
+            geom = json.loads(text)
+        except (TypeError, ValueError):
+            continue
+        if not isinstance(geom, dict):
+            continue
+        if geom.get("type") == "Polygon":
+            polygons = [geom["coordinates"]]
+        elif geom.get("type") == "MultiPolygon":
+            polygons = geom["coordinates"]
+        else:
+            continue
+        for p, rings in enumerate(polygons):
+            for r, ring in enumerate(rings):
+                expected.append((int(rb), p, r, tuple((float(x), float(y)) for x, y, *_ in ring)))
+    actual = [(r.rb, r.polygon_no, r.ring_no, tuple((pt.x, pt.y) for pt in r.points))
+              for r in stations.region_boundary_rings(spark, data_dir).collect()]
+    assert sorted(actual) == sorted(expected)

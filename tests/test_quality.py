@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from sluice import config
 from sluice.operators.quality import attach_datum, clean_records, grade_records
-from sluice.plans import chemistry
+from sluice.plans import chemistry, habitat
 
 from .frames import assert_same_rows, duckdb_frame
 
@@ -100,6 +100,32 @@ def test_grades_match_plain_python(spark, data_root, folder):
     assert_same_rows(actual, expected)
 
 
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_habitat_grades_match_plain_python(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    raw = duckdb_frame(data_dir, f"""
+        WITH h AS ({habitat.HABITAT_EXTRACT_SQL})
+        SELECT p.*, COALESCE(d.Datum, 'NR') AS Datum
+        FROM phab_scores p JOIN (SELECT DISTINCT PhabResultID FROM h) k USING (PhabResultID)
+        LEFT JOIN station_datums d ON p.StationCode = d.StationCode""")
+    rows = []
+    for rec in raw.to_dict("records"):
+        rec = {k: (None if (isinstance(v, float) and math.isnan(v) and k != "Result") else v)
+               for k, v in rec.items()}
+        rec = {k: (v.translate(SCRUB) if isinstance(v, str) else v) for k, v in rec.items()}
+        rec["TargetLatitude"] = _number(rec["TargetLatitude"])
+        rec["TargetLongitude"] = _number(rec["TargetLongitude"], negate_lost_sign=True)
+        if rec["SampleDate"] is not None and not isinstance(rec["SampleDate"], dt.datetime):
+            rec["SampleDate"] = rec["SampleDate"].to_pydatetime()
+        grade, reason = python_grade(rec)
+        rows.append((rec["PhabResultID"], rec["TargetLatitude"], rec["TargetLongitude"],
+                     rec["Datum"], grade, reason))
+    expected = pd.DataFrame(rows, columns=["PhabResultID", "TargetLatitude", "TargetLongitude",
+                                           "Datum", "DataQuality", "DataQualityIndicator"])
+    actual = habitat.habitat_quality_grade(spark, data_dir).toPandas()
+    assert_same_rows(actual, expected)
+
 BASE = dict(QACode="None", StationCode="101ABC001", Analyte="Copper, Total", ResultQualCode="=",
             Result=1.0, BatchVerification="VAC", TargetLatitude="38.5", TargetLongitude="-121.5",
             SampleTypeCode="Grab", SampleDate=dt.datetime(2020, 5, 1), MatrixName="samplewater",

@@ -17,10 +17,10 @@ import pandas as pd
 import pytest
 
 from sluice.operators import censored as C
-from sluice.operators.tissue import INDIVIDUAL_KEYS
+from sluice.operators.tissue import BASE_KEYS, INDIVIDUAL_KEYS, average_composite_sets
 from sluice.plans import censored, chemistry, stations, tissue
 from sluice.plans.common import Tables
-from sluice.plans.tissue import individuals_of, screened_tissue
+from sluice.plans.tissue import composites_of, individuals_of, screened_tissue
 
 from .frames import assert_same_rows
 
@@ -235,3 +235,40 @@ def test_boundary_rings_round_trip_the_geojson(spark, data_root, folder):
     actual = [(r.rb, r.polygon_no, r.ring_no, tuple((pt.x, pt.y) for pt in r.points))
               for r in stations.region_boundary_rings(spark, data_dir).collect()]
     assert sorted(actual) == sorted(expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_length_adjusted_results_use_each_group_line(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    fish = individuals_of(screened_tissue(Tables(spark, data_dir))).select(
+        *INDIVIDUAL_KEYS, "TissueResultRowID", "TLAvgLength_mm", "ResultDisplay").toPandas()
+    rows = []
+    for _, group in fish.groupby(INDIVIDUAL_KEYS, dropna=False, sort=False):
+        line = _line(group)
+        for r in group.itertuples(index=False):
+            residual = adjusted = None
+            if line["slope"] is not None:
+                x, y = r.TLAvgLength_mm, r.ResultDisplay
+                residual = y - (line["intercept"] + line["slope"] * x)
+                adjusted = y + line["slope"] * (350.0 - x)
+            rows.append((r.TissueResultRowID, r.StationCode, r.CommonName, r.SampleYear,
+                         residual, adjusted))
+    expected = pd.DataFrame(rows, columns=["TissueResultRowID", "StationCode", "CommonName",
+                                           "SampleYear", "residual", "adjusted"])
+    actual = tissue.length_adjusted_results(spark, data_dir).toPandas()
+    assert_same_rows(actual, expected, rel=1e-6)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_composite_annual_averages_from_set_means(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    sets = average_composite_sets(composites_of(screened_tissue(Tables(spark, data_dir)))).select(
+        *BASE_KEYS, "Result", "TLAvgLength_mm", "N_in_Set", "ND_in_Set", "LatestDate").toPandas()
+    expected = sets.groupby(BASE_KEYS, dropna=False, sort=False).agg(
+        Result=("Result", "mean"), TLAvgLength_mm=("TLAvgLength_mm", "mean"),
+        N_in_Avg=("N_in_Set", "sum"), ND_in_Avg=("ND_in_Set", "sum"),
+        LatestDate=("LatestDate", "max")).reset_index()
+    expected["ResultType"] = "Average of Composites"
+    expected["LocationCode"] = "NA"
+    actual = tissue.composite_annual_averages(spark, data_dir).toPandas()
+    assert_same_rows(actual, expected[list(actual.columns)], rel=1e-9)

@@ -344,3 +344,54 @@ WHERE Program = 'Statewide Ambient Monitoring Program' AND ParentProject IS NOT
   AND (ParentProject = 'Stream Pollution Trend Sites'
        OR Analyte IN (SELECT CedenAnalyteName FROM analyte_groups))
 """
+
+# The published chemistry table stated over its two built inputs, registered as the views
+# ``graded`` (graded chemistry rows) and ``catalog`` (the station catalog), plus the lookups.
+PUBLISHED_CHEMISTRY_FROM_GRADED_SQL = """
+WITH kept AS (
+  SELECT * FROM graded
+  WHERE NOT COALESCE(StationCode IN ('FIELDQA', 'FIELDQA_AMBIENT'), false)
+    AND NOT COALESCE(QACode = 'BRK', false)
+    AND NOT COALESCE(Result = -88, false)
+    AND COALESCE(regexp_matches(lower(MatrixName), 'samplewater|sediment'), false)
+    AND NOT COALESCE(contains(MatrixName, 'blank'), false)
+    AND NOT ((Result IS NULL OR isnan(Result))
+             AND (MDL IS NULL OR isnan(MDL) OR MDL < 0
+                  OR COALESCE(ResultQualCode IN ('=', 'NR'), false)))
+    AND SampleDate IS NOT NULL AND TargetLatitude IS NOT NULL AND TargetLongitude IS NOT NULL
+    AND COALESCE(CollectionReplicate = 1 AND ResultsReplicate = 1, false)),
+shown AS (
+  SELECT *, COALESCE(ResultQualCode = 'ND', false) AS is_nd,
+         COALESCE(ResultQualCode = 'DNQ', false) AS is_dnq,
+         COALESCE(Result IS NULL OR isnan(Result) OR (Result < 0 AND MDL > 0), false) AS none,
+         replace(Analyte, '''', '') AS analyte_name
+  FROM kept)
+SELECT s.ResultRowID, s.StationCode, s.analyte_name AS Analyte,
+       strftime(s.SampleDate, '%Y-%m-%dT%H:%M:%S') AS SampleDate,
+       CASE WHEN s.is_nd AND s.none THEN 0.5 * s.MDL
+            WHEN s.is_dnq AND s.none THEN s.MDL
+            ELSE s.Result END AS ResultDisplay,
+       CASE WHEN s.is_nd AND s.none THEN 'ND result displayed as 1/2 the MDL'
+            WHEN s.is_nd THEN 'ND result displayed as the reported value'
+            WHEN s.is_dnq AND s.none THEN 'DNQ result displayed as the MDL'
+            WHEN s.is_dnq THEN 'DNQ result displayed as the reported value' END AS DisplayText,
+       s.is_nd AS Censored,
+       CASE WHEN contains(s.MatrixName, 'samplewater') THEN 'samplewater'
+            WHEN contains(s.MatrixName, 'sediment') THEN 'sediment'
+            ELSE s.MatrixName END AS MatrixDisplay,
+       g.AnalyteGroup1, g.AnalyteGroup2, g.AnalyteGroup3,
+       COALESCE(CAST(c.Region AS VARCHAR),
+                CASE WHEN regexp_matches(substr(s.StationCode, 1, 1), '^[0-9]$')
+                     THEN substr(s.StationCode, 1, 1) END) AS Region,
+       COALESCE(s.ParentProject IN ('Stream Condition Survey', 'Perennial Stream Census',
+                                    'Reference Reach Study'), false) AS Bioassessment,
+       COALESCE(s.ParentProject IN ('Sportfish Lakes Survey', 'Sportfish Rivers Survey',
+                                    'Tissue Trend Network'), false) AS Bioaccumulation,
+       COALESCE(s.ParentProject IN ('Harmful Algal Bloom Response'), false) AS Fhab,
+       COALESCE(s.ParentProject IN ('Stream Pollution Trend Sites'), false) AS Spot,
+       r.StationCategory, s.DataQuality
+FROM shown s
+LEFT JOIN analyte_groups g ON s.analyte_name = g.CedenAnalyteName
+LEFT JOIN catalog c ON s.StationCode = c.StationCode
+LEFT JOIN reference_sites r ON lower(s.StationCode) = lower(r.cedenid)
+"""

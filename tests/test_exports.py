@@ -1,7 +1,7 @@
-"""The published chemistry table against its definition over the graded rows and station catalog.
+"""Published tables against their definitions over the graded rows and the station catalog.
 
-The grading and the station catalog have their own tests; this checks that
-the export composes them as defined: screens, display values, analyte
+The grading and the station catalog have their own tests; these check that
+each export composes them as defined: screens, display values, analyte
 groups, matrix labels, region fallback, program flags and site category.
 """
 
@@ -10,24 +10,37 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from sluice.plans import chemistry
+from sluice.plans import chemistry, habitat
 from sluice.plans.common import Tables
 from sluice.plans.stations import station_catalog_from
 
 from .frames import TABLE_NAMES, assert_same_rows
 
 
+def _defined(data_dir: str, graded, catalog, sql: str):
+    con = duckdb.connect()
+    for name in TABLE_NAMES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
+    con.register("graded", graded.toPandas())
+    con.register("catalog", catalog.select("StationCode", "Region").toPandas())
+    return con.execute(sql).df()
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_chemistry_export_matches_its_definition(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
     t = Tables(spark, data_dir)
-    graded = chemistry.graded_chemistry(t).toPandas()
-    catalog = station_catalog_from(t).select("StationCode", "Region").toPandas()
-    con = duckdb.connect()
-    for name in TABLE_NAMES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
-    con.register("graded", graded)
-    con.register("catalog", catalog)
-    expected = con.execute(chemistry.PUBLISHED_CHEMISTRY_FROM_GRADED_SQL).df()
+    expected = _defined(data_dir, chemistry.graded_chemistry(t), station_catalog_from(t),
+                        chemistry.PUBLISHED_CHEMISTRY_FROM_GRADED_SQL)
     actual = chemistry.chemistry_export(spark, data_dir).toPandas()
     assert_same_rows(actual, expected[list(actual.columns)])
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_habitat_export_matches_its_definition(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    t = Tables(spark, data_dir)
+    expected = _defined(data_dir, habitat.graded_habitat(t), station_catalog_from(t),
+                        habitat.PUBLISHED_HABITAT_FROM_GRADED_SQL)
+    actual = habitat.habitat_export(spark, data_dir).toPandas()
+    assert_same_rows(actual, expected[list(actual.columns)])

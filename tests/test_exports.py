@@ -10,7 +10,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from sluice.plans import chemistry, habitat
+from sluice.plans import chemistry, habitat, toxicity
 from sluice.plans.common import Tables
 from sluice.plans.stations import station_catalog_from
 
@@ -44,3 +44,16 @@ def test_habitat_export_matches_its_definition(spark, data_root, folder):
                         habitat.PUBLISHED_HABITAT_FROM_GRADED_SQL)
     actual = habitat.habitat_export(spark, data_dir).toPandas()
     assert_same_rows(actual, expected[list(actual.columns)])
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_toxicity_export_matches_its_definition(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    t = Tables(spark, data_dir)
+    con = duckdb.connect()
+    for name in TABLE_NAMES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
+    con.register("catalog", station_catalog_from(t).select("StationCode", "Region").toPandas())
+    expected = con.execute(toxicity.PUBLISHED_TOXICITY_SQL).df()
+    actual = toxicity.toxicity_export(spark, data_dir).toPandas()
+    assert_same_rows(actual, expected[list(actual.columns)])

@@ -20,7 +20,7 @@ from ..operators.lookup import lookup_join
 from ..operators.quality import assess_quality, attach_datum
 from ..operators.spatial import (boundary_rings, nearest_regions, points_in_regions,
                                  region_shapes)
-from .common import Tables
+from .common import EDGE_SPACE_SQL, Tables
 
 POINT_KEYS = ["StationCode", "latitude", "longitude"]
 
@@ -232,3 +232,45 @@ SELECT StationCode, SampleDate, StationName, latitude, longitude FROM (
   FROM q)
 WHERE rn = 1
 """
+
+# The station catalog stated over its built inputs, registered as the views ``chem`` and ``hab``
+# (graded chemistry and habitat rows) and ``point_regions`` (StationCode, latitude, longitude
+# and the rb that the containment-else-nearest rule gives the point), plus the stored tables.
+STATION_CATALOG_FROM_GRADED_SQL = f"""
+WITH usable AS (
+  SELECT StationCode, StationName, TargetLatitude, TargetLongitude, SampleDate FROM chem
+  WHERE DataQuality IN ('Passed', 'Some review needed', 'Spatial accuracy unknown',
+                        'Unknown data quality', 'Extensive review needed', 'Not assessed')
+  UNION ALL
+  SELECT StationCode, StationName, TargetLatitude, TargetLongitude, SampleDate FROM hab
+  WHERE DataQuality IN ('Passed', 'Some review needed', 'Spatial accuracy unknown',
+                        'Unknown data quality', 'Extensive review needed', 'Not assessed')
+  UNION ALL
+  SELECT t.StationCode, t.StationName, t.TargetLatitude, t.TargetLongitude, t.SampleDate
+  FROM tox_replicates t LEFT JOIN station_datums d ON t.StationCode = d.StationCode
+  WHERE t.Program = 'Statewide Ambient Monitoring Program' AND t.Mean IS NOT NULL
+    AND t.CollectionReplicate = 1 AND t.LabReplicate = 1),
+latest AS (
+  SELECT * FROM usable
+  WHERE StationCode IS NOT NULL AND StationCode <> 'FIELDQA_AMBIENT'
+    AND TargetLatitude IS NOT NULL AND TargetLongitude IS NOT NULL
+  QUALIFY row_number() OVER (
+    PARTITION BY StationCode
+    ORDER BY SampleDate DESC NULLS LAST, StationName ASC NULLS LAST,
+             TargetLatitude ASC NULLS LAST, TargetLongitude ASC NULLS LAST) = 1),
+fix AS (
+  SELECT StationCode, Region FROM region_fixes
+  QUALIFY row_number() OVER (PARTITION BY StationCode ORDER BY seq DESC) = 1),
+category AS (
+  SELECT lower(cedenid) AS site, StationCategory FROM reference_sites
+  QUALIFY row_number() OVER (PARTITION BY lower(cedenid) ORDER BY cedenid, StationCategory) = 1)
+SELECT l.StationCode, regexp_replace(l.StationName, {EDGE_SPACE_SQL}, '', 'g') AS StationName,
+       l.TargetLatitude, l.TargetLongitude,
+       strftime(l.SampleDate, '%Y-%m-%dT%H:%M:%S') AS LastSampleDate,
+       COALESCE(CAST(f.Region AS VARCHAR), CAST(p.rb AS VARCHAR)) AS Region, c.StationCategory
+FROM latest l
+LEFT JOIN point_regions p ON l.StationCode = p.StationCode AND l.TargetLatitude = p.latitude
+                         AND l.TargetLongitude = p.longitude
+LEFT JOIN fix f ON l.StationCode = f.StationCode
+LEFT JOIN category c ON lower(l.StationCode) = c.site
+"""

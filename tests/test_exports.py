@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
-from sluice.plans import chemistry, habitat, toxicity
+from sluice.plans import chemistry, habitat, stations, toxicity
 from sluice.plans.common import Tables
-from sluice.plans.stations import station_catalog_from
+from sluice.plans.stations import (POINT_KEYS, assign_regions, region_shapes_of,
+                                  station_catalog_from)
 
 from .frames import TABLE_NAMES, assert_same_rows
 
@@ -57,3 +59,23 @@ def test_toxicity_export_matches_its_definition(spark, data_root, folder):
     expected = con.execute(toxicity.PUBLISHED_TOXICITY_SQL).df()
     actual = toxicity.toxicity_export(spark, data_dir).toPandas()
     assert_same_rows(actual, expected[list(actual.columns)])
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_station_catalog_matches_its_definition(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    t = Tables(spark, data_dir)
+    actual_frame = stations.station_catalog(spark, data_dir)
+    points = actual_frame.select("StationCode", F.col("TargetLatitude").alias("latitude"),
+                                 F.col("TargetLongitude").alias("longitude"))
+    regions = assign_regions(points, region_shapes_of(t.region_bounds), POINT_KEYS)
+    con = duckdb.connect()
+    for name in TABLE_NAMES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
+    con.register("chem", chemistry.graded_chemistry(t).toPandas())
+    con.register("hab", habitat.graded_habitat(t).toPandas())
+    con.register("point_regions", regions.select(*POINT_KEYS, "rb").toPandas())
+    expected = con.execute(stations.STATION_CATALOG_FROM_GRADED_SQL).df()
+    actual = actual_frame.toPandas()
+    assert actual["StationCode"].is_unique
+    assert_same_rows(actual, expected[list(actual.columns)])

@@ -124,9 +124,11 @@ def individual_group_stats(individuals: DataFrame, keys: list[str] | None = None
     pred = intercept + F.lit(standard_length) * slope
     p_ok = fitted & (F.col("n_rows") >= 3) & (F.col("__min_y") < F.col("__max_y"))
     n = F.col("n_rows")
-    # 1 - r^2 is clamped at 0: an exact line can round r^2 to just above 1.
+    # 1 - r^2 is clamped at 0: an exact line can round r^2 to just above 1. Two fish always
+    # lie on their line, so their error is exactly 0 rather than rounding noise.
     unexplained = F.greatest(F.lit(1.0) - F.col("__r2"), F.lit(0.0))
-    se = F.sqrt(F.col("__syy") * unexplained / (n * (n - 1)))
+    se = F.when(n == 2, F.lit(0.0)).otherwise(
+        F.sqrt(F.col("__syy") * unexplained / (n * (n - 1))))
     out = agg.withColumns({
         "slope": slope, "intercept": intercept, "pred_350": pred,
         "p_value": F.when(p_ok, slope_p_value(F.col("__r2"), n)),

@@ -43,7 +43,8 @@ def rows_of(frame: pd.DataFrame, columns: list[str]) -> list[tuple]:
                                             for x in r))
 
 
-def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rel: float = 1e-9) -> None:
+def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rel: float = 1e-9,
+                     abs_tol: float = 1e-9) -> None:
     columns = list(actual.columns)
     assert set(columns) == set(expected.columns), (columns, list(expected.columns))
     a, e = rows_of(actual, columns), rows_of(expected, columns)
@@ -51,6 +52,6 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rel: float =
     for ra, re_ in zip(a, e):
         for x, y in zip(ra, re_):
             if isinstance(x, float) and isinstance(y, float):
-                assert math.isclose(x, y, rel_tol=rel, abs_tol=1e-9), (ra, re_)
+                assert math.isclose(x, y, rel_tol=rel, abs_tol=abs_tol), (ra, re_)
             else:
                 assert x == y, (ra, re_)

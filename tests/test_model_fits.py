@@ -114,7 +114,8 @@ def test_length_lines_match_numpy(spark, data_root, folder):
         rows.append({**dict(zip(INDIVIDUAL_KEYS, key)), **_line(group)})
     expected = pd.DataFrame(rows)
     actual = tissue.length_regression_fit(spark, data_dir).toPandas()
-    assert_same_rows(actual, expected[list(actual.columns)], rel=1e-6)
+    # Syy (1 - r^2) of a near-exact line is rounding noise of about 1e-9 after the square root.
+    assert_same_rows(actual, expected[list(actual.columns)], rel=1e-6, abs_tol=1e-7)
 
 
 def _log_phi(z: float) -> float:

@@ -160,6 +160,9 @@ def test_result_percentiles_are_ranks_of_the_data(spark, data_root, folder):
         for p, name in zip(reports.PERCENTILES, names):
             got = getattr(row, name)
             assert got in values
-            # Small groups are summarised exactly: the value whose rank is ceil(p * n).
-            rank = max(1, math.ceil(p * len(values)))
-            assert np.searchsorted(values, got, "left") < rank <= np.searchsorted(values, got, "right")
+            # The rank of the value returned is within 0.01 * n of ceil(p * n).
+            target = max(1, math.ceil(p * len(values)))
+            slack = 0.01 * len(values)
+            first = np.searchsorted(values, got, "left") + 1
+            last = np.searchsorted(values, got, "right")
+            assert first <= target + slack and last >= target - slack

@@ -137,8 +137,9 @@ def _censored_loglik(rows: pd.DataFrame, mu: dict, sigma: float) -> float:
     return total
 
 
-def test_censored_lognormal_fit_is_a_maximum(spark, data_root):
-    data_dir = f"{data_root}/sf0.01"
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_censored_lognormal_fit_is_a_maximum(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
     sample = C.censored_sample(Tables(spark, data_dir).tissue_results).toPandas()
     fits = censored.censored_lognormal_mle(spark, data_dir).toPandas()
     checked = 0
@@ -188,8 +189,9 @@ def test_attach_region_matches_catalog_lookup(spark, data_root, folder):
     assert_same_rows(actual, expected[list(actual.columns)])
 
 
-def test_per_group_lognormal_fit_is_a_maximum(spark, data_root):
-    data_dir = f"{data_root}/sf0.01"
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_per_group_lognormal_fit_is_a_maximum(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
     sample = C.censored_sample(Tables(spark, data_dir).tissue_results).toPandas()
     fits = censored.censored_lognormal_mean(spark, data_dir).toPandas()
     by_key = {k: g for k, g in sample.groupby(C.SAMPLE_KEYS, dropna=False)}

@@ -4,6 +4,8 @@ Steps run in dependency order and each writes its table before the next one
 reads it, so the expensive graded tables and the catalog are computed once
 and reused by every export. A step whose output for the run date is already
 complete is skipped, so a refresh stopped part-way resumes where it stopped.
+The run returns its log: per step, the rows it wrote (counted while writing,
+never by reading the output back) or that it was resumed from an earlier run.
 """
 
 from __future__ import annotations
@@ -11,8 +13,10 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.extracts import extract_chemistry, extract_habitat, extract_tissue
@@ -30,43 +34,64 @@ from .reports import require_valid_inputs
 
 STEPS = ["station_datums", "chemistry_raw", "habitat_raw", "toxicity_raw", "tissue_raw",
          "chemistry_graded", "habitat_graded", "tissue_graded", "station_catalog",
-         "chemistry_export", "habitat_export", "toxicity_export", "tissue_summary",
-         "tissue_diagnostics"]
+         "station_catalog_published", "chemistry_export", "habitat_export", "toxicity_export",
+         "tissue_summary", "tissue_diagnostics"]
 
+LOG_SCHEMA = "step string, run_date string, rows long, resumed boolean"
 
-def _done(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))
+
+def _fs_path(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _done(spark: SparkSession, marker: str) -> bool:
+    fs, p = _fs_path(spark, marker)
+    return fs.exists(p)
+
+
+def _mark(spark: SparkSession, marker: str) -> None:
+    """Record a step as complete; written only after the step's output has committed."""
+    fs, p = _fs_path(spark, marker)
+    fs.create(p, True).close()
 
 
 def run_refresh(spark: SparkSession, data_dir: str, out_root: str, run_date: str) -> DataFrame:
-    """Run (or resume) the refresh for ``run_date``; returns one row per completed step."""
+    """Run (or resume) the refresh for ``run_date``; returns the log, one row per step.
+
+    ``rows`` is what the step wrote in this run (NULL when ``resumed``: its
+    output was already complete and the step was skipped).
+    """
     require_valid_inputs(spark, data_dir)
     t = Tables(spark, data_dir)
     snap = os.path.join(out_root, "snapshots")
     tables = os.path.join(out_root, "tables", f"run_date={run_date}")
     published = os.path.join(out_root, "published")
+    markers = os.path.join(out_root, "completed", f"run_date={run_date}")
+    log: list[tuple[str, str, int | None, bool]] = []
+
+    def step(name: str, build, write) -> None:
+        marker = os.path.join(markers, name)
+        if _done(spark, marker):
+            log.append((name, run_date, None, True))
+            return
+        seen = Observation(f"{name}_{uuid.uuid4().hex}")
+        write(build().observe(seen, F.count(F.lit(1)).alias("rows")))
+        _mark(spark, marker)
+        log.append((name, run_date, int(seen.get["rows"]), False))
 
     def snapshot(name: str, build) -> DataFrame:
-        part = os.path.join(snap, name, f"run_date={run_date}")
-        if not _done(spark, part):
-            write_snapshot(build(), snap, name, run_date)
+        step(name, build, lambda df: write_snapshot(df, snap, name, run_date))
         return read_snapshot(spark, snap, name, run_date).drop("run_date")
 
     def table(name: str, build) -> DataFrame:
         path = os.path.join(tables, name)
-        if not _done(spark, path):
-            build().write.mode("overwrite").parquet(path)
+        step(name, build, lambda df: df.write.mode("overwrite").parquet(path))
         return spark.read.parquet(path)
 
-    def export(name: str, build) -> DataFrame:
-        current = os.path.join(published, "current", name)
-        dated = os.path.join(published, "dated", name, f"run_date={run_date}")
-        if not (_done(spark, current) and _done(spark, dated)):
-            publish(build(), published, name, run_date)
-        return spark.read.option("header", True).csv(current)
+    def export(name: str, build, step_name: str | None = None) -> DataFrame:
+        step(step_name or name, build, lambda df: publish(df, published, name, run_date))
+        return spark.read.option("header", True).csv(os.path.join(published, "current", name))
 
     datums = snapshot("station_datums", lambda: t.station_datums)
     chem_raw = snapshot("chemistry_raw", lambda: extract_chemistry(t.wq_results, t.analyte_groups))
@@ -78,7 +103,7 @@ def run_refresh(spark: SparkSession, data_dir: str, out_root: str, run_date: str
     tis = table("tissue_graded", lambda: assess_quality(harmonize_tissue_columns(tis_raw), datums))
     catalog = table("station_catalog", lambda: build_station_catalog(
         chem, hab, tox_raw, t.region_bounds, t.region_fixes, t.reference_sites))
-    export("station_catalog", lambda: catalog)
+    export("station_catalog", lambda: catalog, "station_catalog_published")
     export("chemistry_export", lambda: build_chemistry(chem, t.analyte_groups, catalog,
                                                        t.reference_sites).select(*CHEM_COLUMNS))
     export("habitat_export", lambda: build_habitat(hab, t.analyte_groups, catalog, t.reference_sites))
@@ -89,8 +114,7 @@ def run_refresh(spark: SparkSession, data_dir: str, out_root: str, run_date: str
            .select(*SUMMARY_COLUMNS))
     table("tissue_diagnostics", lambda: choose_estimator(individual_group_stats(
         individuals_of(screened))))
-    return spark.createDataFrame([(name, run_date) for name in STEPS],
-                                 "step string, run_date string")
+    return spark.createDataFrame(log, LOG_SCHEMA)
 
 
 def default_run_date() -> str:
@@ -98,7 +122,7 @@ def default_run_date() -> str:
 
 
 def monitoring_refresh(spark: SparkSession, data_dir: str, run_date: str | None = None) -> DataFrame:
-    """Run the refresh into the shared checkpoint folder and list the steps it completed."""
+    """Run the refresh into the shared checkpoint folder; the log of its steps."""
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
     out_root = f"{checkpoint_dir(spark).rstrip('/')}/sluice/refresh/{tag}"
     return run_refresh(spark, data_dir, out_root, run_date or default_run_date())

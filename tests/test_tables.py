@@ -106,14 +106,25 @@ def test_stream_station_counts_match_distinct_counts(spark, sf0001):
 
 
 def test_refresh_writes_every_step_and_resumes(spark, sf0001):
-    from sluice.plans.refresh import run_refresh
+    from sluice.plans.refresh import STEPS, run_refresh
     out = tempfile.mkdtemp(prefix="refresh-")
-    steps = run_refresh(spark, sf0001, out, "2026-07-01").count()
+    first = run_refresh(spark, sf0001, out, "2026-07-01").collect()
     marker = os.path.join(out, "tables", "run_date=2026-07-01", "chemistry_graded", "_SUCCESS")
     stamp = os.path.getmtime(marker)
-    again = run_refresh(spark, sf0001, out, "2026-07-01").count()
-    assert steps == again == 14
+    again = run_refresh(spark, sf0001, out, "2026-07-01").collect()
+    assert [r.step for r in first] == [r.step for r in again] == STEPS
+    assert not any(r.resumed for r in first) and all(r.rows >= 0 for r in first)
+    assert all(r.resumed and r.rows is None for r in again)
     assert os.path.getmtime(marker) == stamp  # the completed step was not redone
+    rows = {r.step: r.rows for r in first}
+    graded = spark.read.parquet(os.path.join(out, "tables", "run_date=2026-07-01",
+                                             "chemistry_graded")).count()
+    assert rows["chemistry_graded"] == graded
+    # A run stopped before the chemistry export recorded its completion redoes only that step.
+    os.remove(os.path.join(out, "completed", "run_date=2026-07-01", "chemistry_export"))
+    resumed = run_refresh(spark, sf0001, out, "2026-07-01").collect()
+    assert [r.step for r in resumed if not r.resumed] == ["chemistry_export"]
+    assert {r.step: r.rows for r in resumed}["chemistry_export"] == rows["chemistry_export"]
     for name in ["chemistry_export", "habitat_export", "toxicity_export", "tissue_summary",
                  "station_catalog"]:
         assert os.path.exists(os.path.join(out, "published", "current", name, "_SUCCESS"))

@@ -170,20 +170,23 @@ def attach_analyte_groups_query(spark: SparkSession, data_dir: str) -> DataFrame
     return attach_analyte_groups(facts, t.analyte_groups)
 
 
-def merge_revisions(spark: SparkSession, table_root: str, batch: DataFrame) -> int:
+def latest_result_rows(rows: DataFrame) -> DataFrame:
+    """One row per ResultRowID: its latest version (see ``latest_version``)."""
+    return latest_version(rows, "ResultRowID", "LastUpdateDate", ["Result"])
+
+
+def merge_revisions(spark: SparkSession, table_root: str, batch: DataFrame,
+                    compact_every: int = 16) -> int:
     """Upsert a batch of raw chemistry rows into the current table at ``table_root``.
 
     Keeps the latest version of each ResultRowID; replaying a batch changes nothing.
     """
-    def reduce(rows: DataFrame) -> DataFrame:
-        return latest_version(rows, "ResultRowID", "LastUpdateDate", ["Result"])
-    return merge_into(spark, table_root, reduce(batch), reduce)
+    return merge_into(spark, table_root, batch, latest_result_rows, compact_every)
 
 
 def chemistry_revision_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current chemistry table: the latest version of every result row."""
-    current = latest_version(Tables(spark, data_dir).wq_results, "ResultRowID", "LastUpdateDate",
-                             ["Result"])
+    current = latest_result_rows(Tables(spark, data_dir).wq_results)
     return current.select("ResultRowID", "LastUpdateDate", "Result", "QACode", "StationCode",
                           "Analyte")
 

@@ -2,7 +2,8 @@
 
 The stream reads new Parquet files of the raw table with its declared
 schema. Grading is row-local (the datum lookup is a stream-static broadcast
-join), and each micro-batch is upserted into a persistent current table.
+join), and each micro-batch is upserted into a persistent current table (only the batch is
+written; see :mod:`sluice.sources.current_table`).
 Structured Streaming's checkpoint records which files each batch covered and
 the upsert is idempotent, so a restart after a stop neither loses nor
 repeats rows.
@@ -66,7 +67,7 @@ def run_stream_grade(spark: SparkSession, data_dir: str, table_root: str, checkp
                      datums: DataFrame) -> None:
     """Grade every new file of the raw table and upsert it into the current graded table."""
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_into(spark, table_root, latest_graded(batch), latest_graded)
+        merge_into(spark, table_root, batch, latest_graded)
 
     graded = assess_quality(stream_source(spark, data_dir), datums)
     query = (graded.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
@@ -79,7 +80,7 @@ def chemistry_stream_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _state_root(spark, "chemistry_stream_grade", data_dir)
     datums = read_table(spark, data_dir, "station_datums")
     run_stream_grade(spark, data_dir, f"{root}/table", f"{root}/checkpoint", datums)
-    current = read_current(spark, f"{root}/table")
+    current = read_current(spark, f"{root}/table", latest_graded)
     return current.select("ResultRowID", "LastUpdateDate", "StationCode", "Datum", "DataQuality",
                           "DataQualityIndicator")
 
@@ -94,7 +95,7 @@ def run_station_counts(spark: SparkSession, data_dir: str, table_root: str,
                        checkpoint: str) -> None:
     """Fold every new file into the (station, year, result row) state table."""
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_into(spark, table_root, latest_station_year(batch), latest_station_year)
+        merge_into(spark, table_root, batch, latest_station_year)
 
     rows = stream_source(spark, data_dir).select(
         "StationCode", F.year("SampleDate").alias("year"), "ResultRowID", "LastUpdateDate")
@@ -107,7 +108,7 @@ def chemistry_stream_station_counts(spark: SparkSession, data_dir: str) -> DataF
     """Running distinct result rows and last update per station and sample year."""
     root = _state_root(spark, "chemistry_stream_station_counts", data_dir)
     run_station_counts(spark, data_dir, f"{root}/table", f"{root}/checkpoint")
-    state = read_current(spark, f"{root}/table")
+    state = read_current(spark, f"{root}/table", latest_station_year)
     return (state.groupBy("StationCode", "year")
             .agg(F.count(F.lit(1)).alias("n_results"),
                  F.max("LastUpdateDate").alias("last_update")))

@@ -24,16 +24,20 @@ def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def test_revision_merge_is_order_and_batch_independent(spark, sf001):
+@pytest.mark.parametrize("compact_every", [16, 2])
+def test_revision_merge_is_order_and_batch_independent(spark, sf001, compact_every):
     raw = spark.read.parquet(f"{sf001}/wq_results.parquet")
     whole = chemistry.chemistry_revision_merge(spark, sf001)
     root = tempfile.mkdtemp(prefix="merge-")
     parts = raw.randomSplit([0.3, 0.3, 0.4], seed=3)
     for part in reversed(parts):
-        chemistry.merge_revisions(spark, root, part)
-    chemistry.merge_revisions(spark, root, parts[0])  # replaying a batch changes nothing
-    merged = read_current(spark, root).select(*whole.columns)
+        chemistry.merge_revisions(spark, root, part, compact_every)
+    # Replaying a batch changes nothing.
+    chemistry.merge_revisions(spark, root, parts[0], compact_every)
+    merged = read_current(spark, root, chemistry.latest_result_rows).select(*whole.columns)
     assert_same_rows(merged.toPandas(), whole.toPandas())
+    bases = [n for n in os.listdir(root) if n.startswith("base=")]
+    assert len(bases) == (2 if compact_every == 2 else 0)
 
 
 def test_dedupe_keeps_lowest_id_and_treats_nulls_as_equal(spark):

@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from sluice import config
 from sluice.operators.quality import attach_datum, clean_records, grade_records
-from sluice.plans import chemistry, habitat
+from sluice.plans import chemistry, habitat, tissue
 
 from .frames import assert_same_rows, duckdb_frame
 
@@ -126,6 +126,35 @@ def test_habitat_grades_match_plain_python(spark, data_root, folder):
     actual = habitat.habitat_quality_grade(spark, data_dir).toPandas()
     assert_same_rows(actual, expected)
 
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_tissue_grades_match_plain_python(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    raw = duckdb_frame(data_dir, """
+        SELECT t.* EXCLUDE (ResQualCode, Matrix, ResultReplicate),
+               t.ResQualCode AS ResultQualCode, t.Matrix AS MatrixName,
+               t.ResultReplicate AS ResultsReplicate, COALESCE(d.Datum, 'NR') AS Datum
+        FROM tissue_results t LEFT JOIN station_datums d ON t.StationCode = d.StationCode
+        WHERE t.ProgramName = 'Statewide Ambient Monitoring Program'""")
+    rows = []
+    for rec in raw.to_dict("records"):
+        rec = {k: (None if (isinstance(v, float) and math.isnan(v) and k != "Result") else v)
+               for k, v in rec.items()}
+        rec = {k: (v.translate(SCRUB) if isinstance(v, str) else v) for k, v in rec.items()}
+        rec["TargetLatitude"] = _number(rec["TargetLatitude"])
+        rec["TargetLongitude"] = _number(rec["TargetLongitude"], negate_lost_sign=True)
+        if rec["SampleDate"] is not None and not isinstance(rec["SampleDate"], dt.datetime):
+            rec["SampleDate"] = rec["SampleDate"].to_pydatetime()
+        grade, reason = python_grade(rec)
+        replicate = rec["ResultsReplicate"]
+        rows.append((rec["TissueResultRowID"], rec["ResultQualCode"], rec["MatrixName"],
+                     None if pd.isna(replicate) else int(replicate), rec["Datum"], grade, reason))
+    expected = pd.DataFrame(rows, columns=["TissueResultRowID", "ResultQualCode", "MatrixName",
+                                           "ResultsReplicate", "Datum", "DataQuality",
+                                           "DataQualityIndicator"])
+    actual = tissue.tissue_quality_grade(spark, data_dir).toPandas()
+    assert_same_rows(actual, expected)
+
 BASE = dict(QACode="None", StationCode="101ABC001", Analyte="Copper, Total", ResultQualCode="=",
             Result=1.0, BatchVerification="VAC", TargetLatitude="38.5", TargetLongitude="-121.5",
             SampleTypeCode="Grab", SampleDate=dt.datetime(2020, 5, 1), MatrixName="samplewater",

@@ -174,3 +174,52 @@ def tissue_screening_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = spark.createDataFrame([(r,) for r in TISSUE_SCREEN_RULES], "rule string")
     return (rules.join(F.broadcast(counts), "rule", "left")
             .select("rule", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")))
+
+
+_BASE_KEY_LIST = """StationCode, StationName, CommonName, FinalID, TissueName, TissuePrep,
+       DWC_AnalyteWFraction, Unit, SampleYear, ProgramName, ParentProjectName, ProjectCode,
+       ProjectName, TargetLatitude, TargetLongitude, Datum"""
+
+# The published tissue summary stated over its built parts, registered as the views ``stats``
+# (one row per individual-fish group with its summary and length-line statistics),
+# ``composites`` (composite annual averages) and ``catalog`` (the station catalog), plus the
+# stored lookups. The site category is joined for its row multiplicity only.
+PUBLISHED_TISSUE_SUMMARY_FROM_PARTS_SQL = f"""
+WITH pick AS (
+  SELECT *,
+         CASE WHEN NOT COALESCE(CommonName IN ('Largemouth Bass', 'Smallmouth Bass',
+                                               'Spotted Bass')
+                                AND DWC_AnalyteWFraction = 'Mercury, Total', false) THEN 3
+              WHEN COALESCE(p_value <= 0.05 AND n >= 7, false) THEN 1
+              WHEN COALESCE(max_x >= 305, false) THEN 2
+              ELSE 3 END AS k
+  FROM stats),
+rows_ AS (
+  SELECT {_BASE_KEY_LIST}, LocationCodeBOG AS LocationCode,
+         CASE k WHEN 1 THEN 'Average of 350 mm Length-Adjusted'
+                WHEN 2 THEN 'Average of Individuals >=305 mm'
+                ELSE 'Average of Individuals' END AS rt,
+         CASE k WHEN 1 THEN adj_mean WHEN 2 THEN mean_305 ELSE mean_y END AS Result,
+         CAST(CASE k WHEN 2 THEN n_305 ELSE n END AS BIGINT) AS N_in_Avg,
+         CAST(nd AS BIGINT) AS ND_in_Avg,
+         CASE k WHEN 1 THEN 350.0 ELSE mean_length END AS TLAvgLength_mm
+  FROM pick
+  UNION ALL
+  SELECT {_BASE_KEY_LIST}, LocationCode, ResultType AS rt, Result, N_in_Avg, ND_in_Avg,
+         TLAvgLength_mm
+  FROM composites)
+SELECT {', '.join('a.' + k.strip() for k in _BASE_KEY_LIST.split(','))}, a.LocationCode,
+       CASE WHEN a.LocationCode IS NULL OR a.LocationCode = 'NA' THEN a.rt
+            ELSE a.rt || ' ' || a.LocationCode END AS ResultType,
+       round_even(a.Result * 100.0, 0) / 100.0 AS Result, a.N_in_Avg, a.ND_in_Avg,
+       round_even(a.TLAvgLength_mm * 100.0, 0) / 100.0 AS TLAvgLength_mm,
+       COALESCE(a.ND_in_Avg > 0, false) AS Censored,
+       CASE WHEN a.ND_in_Avg > 0 THEN 'Calculation includes ND results' END AS DisplayText,
+       COALESCE(CAST(c.Region AS VARCHAR),
+                CASE WHEN regexp_matches(substr(a.StationCode, 1, 1), '^[0-9]$')
+                     THEN substr(a.StationCode, 1, 1) END) AS Region,
+       'Not assessed' AS DataQuality
+FROM rows_ a
+LEFT JOIN catalog c ON a.StationCode = c.StationCode
+LEFT JOIN reference_sites r ON lower(a.StationCode) = lower(r.cedenid)
+"""

@@ -11,8 +11,10 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from sluice.plans import chemistry, habitat, stations, toxicity
+from sluice.operators.tissue import individual_group_stats
+from sluice.plans import chemistry, habitat, stations, tissue, toxicity
 from sluice.plans.common import Tables
+from sluice.plans.tissue import individuals_of, screened_tissue
 from sluice.plans.stations import (POINT_KEYS, assign_regions, region_shapes_of,
                                   station_catalog_from)
 
@@ -79,3 +81,18 @@ def test_station_catalog_matches_its_definition(spark, data_root, folder):
     actual = actual_frame.toPandas()
     assert actual["StationCode"].is_unique
     assert_same_rows(actual, expected[list(actual.columns)])
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_tissue_summary_matches_its_definition(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    t = Tables(spark, data_dir)
+    con = duckdb.connect()
+    for name in TABLE_NAMES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
+    con.register("stats", individual_group_stats(individuals_of(screened_tissue(t))).toPandas())
+    con.register("composites", tissue.composite_annual_averages(spark, data_dir).toPandas())
+    con.register("catalog", station_catalog_from(t).select("StationCode", "Region").toPandas())
+    expected = con.execute(tissue.PUBLISHED_TISSUE_SUMMARY_FROM_PARTS_SQL).df()
+    actual = tissue.tissue_summary(spark, data_dir).toPandas()
+    assert_same_rows(actual, expected[list(actual.columns)])

@@ -1,8 +1,11 @@
-"""Published tables against their definitions over the graded rows and the station catalog.
-
-The grading and the station catalog have their own tests; these check that
-each export composes them as defined: screens, display values, analyte
-groups, matrix labels, region fallback, program flags and site category.
+"""Published tables against DuckDB statements of their definitions.
+
+Each statement starts from parts that have their own tests (graded rows, the
+station catalog, per-point regions, individual-fish statistics, composite
+averages) or from the stored tables, and checks that the published table
+composes them as defined: screens, de-duplication, display values, analyte
+groups, matrix labels, estimator choice, rounding, region fallback, program
+flags and site category.
 """
 
 from __future__ import annotations

@@ -19,6 +19,9 @@ def recommended_conf(shuffle_partitions: int = 200) -> dict[str, str]:
         "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        # Running aggregates pin their blocks with checkpoints; let Spark delete a checkpoint's
+        # files once nothing refers to it.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
 
 

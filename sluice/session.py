@@ -43,9 +43,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     folder; on a cluster a missing setting is an error, never a local path.
     """
     value = spark.conf.get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
     if value:
+        # DataFrame.checkpoint() writes under the SparkContext's folder; point it at the
+        # configured shared one when the context has none.
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(value)
         return value
-    sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current

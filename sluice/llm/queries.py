@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from .language_id import fit_language_model, identify_languages
 from .packing import pack_documents
 from .similarity_join import link_documents
 from .staging import new_folder, stored
@@ -30,3 +32,11 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     files = write_token_files(_table(spark, data_dir, "documents"), new_folder(spark, "tokens"),
                               tokenizer_file("byte_bpe_50k.json"))
     return read_token_files(spark, stored(files, "token-files"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted language of every document; a fifth of them is held out from learning."""
+    docs = _table(spark, data_dir, "documents").withColumn(
+        "held_out", F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True)))
+    model = fit_language_model(docs.where("not held_out"))
+    return identify_languages(docs.select("doc_id", "held_out", "text"), model).drop("text")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .decontamination import benchmark_passages
 from .language_id import fit_language_model, identify_languages
 from .packing import pack_documents
 from .similarity_join import link_documents
@@ -40,3 +41,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         "held_out", F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True)))
     model = fit_language_model(docs.where("not held_out"))
     return identify_languages(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, up to a fifth of its words edited."""
+    return benchmark_passages(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))

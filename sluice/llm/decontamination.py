@@ -16,12 +16,14 @@ document. A window goes through three steps:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .word_hashes import NOT_ALPHANUMERIC, mix, text_words
@@ -164,29 +166,31 @@ def find_passages(index: PassageIndex, words: np.ndarray, row: np.ndarray) -> It
                 yield int(row[some[w]]), int(item_ids[p]), int(e), length, int(some[w])
 
 
+def _matches(index: PassageIndex, texts: pa.Array) -> dict[tuple[int, int], tuple[int, int, int]]:
+    """By row of ``texts`` and item: edits, length and first word of the closest match."""
+    best: dict[tuple[int, int], tuple[int, int, int]] = {}
+    held, size, first = [], 0, 0
+    for number, (words, _) in enumerate(text_words(texts, NOT_ALPHANUMERIC), 1):
+        held.append(words)
+        size += len(words)
+        if size >= _WORDS_AT_ONCE or number == len(texts):
+            sizes = [len(words) for words in held]
+            begins = np.cumsum([0, *sizes])
+            for row, item, edits, length, at in find_passages(index, np.concatenate(held),
+                                                              np.repeat(np.arange(len(held)), sizes)):
+                found = (edits, length, at - int(begins[row]))
+                best[first + row, item] = min(best.get((first + row, item), found), found)
+            held, size, first = [], 0, number
+    return best
+
+
 def _search(docs: DataFrame, index: PassageIndex) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, best = batch.column(0).to_pylist(), {}
-
-            def match(held: list[np.ndarray], first: int) -> None:
-                sizes = [len(words) for words in held]
-                begins = np.cumsum([0, *sizes])
-                for row, item, edits, length, at in find_passages(
-                        shared.value, np.concatenate(held), np.repeat(np.arange(len(held)), sizes)):
-                    found = (edits, length, at - int(begins[row]))
-                    best[first + row, item] = min(best.get((first + row, item), found), found)
-
-            held, size, first = [], 0, 0
-            for number, (words, _) in enumerate(text_words(batch.column(1), NOT_ALPHANUMERIC), 1):
-                held.append(words)
-                size += len(words)
-                if size >= _WORDS_AT_ONCE or number == len(batch):
-                    match(held, first)
-                    held, size, first = [], 0, number
-            rows = [(ids[row], item, *found) for (row, item), found in best.items()]
+            ids = batch.column(0).to_pylist()
+            rows = [(ids[row], item, *found) for (row, item), found in _matches(shared.value, batch.column(1)).items()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(
                     [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32()])],
@@ -195,6 +199,15 @@ def _search(docs: DataFrame, index: PassageIndex) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(search, _MATCH)
 
 
+def _indexes(items: DataFrame, percent: int, least_words: int, block_chars: int) -> Iterator[PassageIndex]:
+    """Indexes of all items, each of about ``block_chars`` characters at most."""
+    texts = items.select(F.col("item_id").cast("long").alias("item_id"), "text").where("text is not null")
+    blocks = -(-(texts.agg(F.sum(F.length("text"))).first()[0] or 1) // block_chars)
+    for block in range(blocks):
+        own = texts.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
+        yield build_index([tuple(row) for row in own.distinct().collect()], percent, least_words)
+
+
 def benchmark_passages(docs: DataFrame, items: DataFrame, percent: int = 80, least_words: int = 8,
                        block_chars: int = 1 << 24) -> DataFrame:
     """Documents (doc_id, text) that hold an item (item_id, text) of a benchmark.
@@ -210,12 +223,22 @@ def benchmark_passages(docs: DataFrame, items: DataFrame, percent: int = 80, lea
     Every executor holds the index of at most about ``block_chars`` characters of
     items; for more items the documents are read once for each such block.
     """
-    texts = items.select(F.col("item_id").cast("long").alias("item_id"), "text").where("text is not null")
-    blocks = -(-(texts.agg(F.sum(F.length("text"))).first()[0] or 1) // block_chars)
-    found = None
-    for block in range(blocks):
-        own = texts.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        index = build_index([tuple(row) for row in own.distinct().collect()], percent, least_words)
-        matches = _search(docs, index)
-        found = matches if found is None else found.union(matches)
-    return found
+    return reduce(DataFrame.union, [_search(docs, index) for index in
+                                    _indexes(items, percent, least_words, block_chars)])
+
+
+def _is_clean(shared: Broadcast) -> Callable[..., Column]:
+    @F.pandas_udf("boolean")
+    def is_clean(texts):
+        found = {row for row, _ in _matches(shared.value, pa.array(texts, pa.string()))}
+        return texts.index.to_series().map(lambda row: row not in found)
+
+    return is_clean
+
+
+def without_benchmark(docs: DataFrame, items: DataFrame, percent: int = 80, least_words: int = 8,
+                      block_chars: int = 1 << 24) -> DataFrame:
+    """The rows of ``docs`` in which ``benchmark_passages`` finds no item, with all columns."""
+    for index in _indexes(items, percent, least_words, block_chars):
+        docs = docs.where(_is_clean(docs.sparkSession.sparkContext.broadcast(index))("text"))
+    return docs

@@ -6,14 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .decontamination import benchmark_passages
+from .exact_topk import nearest_vectors
 from .language_id import fit_language_model, identify_languages
+from .main_text import extract_main_text
 from .packing import pack_documents
+from .pseudonyms import pseudonymise
 from .similarity_join import link_documents
 from .staging import new_folder, stored
 from .token_files import read_token_files, write_token_files
 from .token_ids import tokenizer_file
 
 
+PSEUDONYM_KEY = "spark.sluice.pseudonymKey"
+
+
+def pseudonym_key(spark: SparkSession) -> bytes:
+    """The secret that pseudonyms depend on, from the session's settings.
+
+    Without one, pseudonyms can be undone by anyone who has this code.
+    """
+    return spark.conf.get(PSEUDONYM_KEY, "unset").encode()
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
@@ -46,3 +60,18 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, up to a fifth of its words edited."""
     return benchmark_passages(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(_table(spark, data_dir, "pages"))
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with personal values replaced under the session's key."""
+    return pseudonymise(_table(spark, data_dir, "documents").select("doc_id", "text"), pseudonym_key(spark))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of each fiftieth vector."""
+    return nearest_vectors(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)

@@ -99,7 +99,7 @@ def local_search(bins: list[list[int]], lengths: list[int], limit: int, most_pie
             break
         failed += 1
         for taker in reversed(order):
-            while filled[giver] <= filled[taker] < limit and bins[giver]:
+            while giver != taker and filled[giver] <= filled[taker] < limit and bins[giver]:
                 gained = _exchange(bins[giver], bins[taker], limit - filled[taker], lengths)
                 if not gained:
                     break

@@ -17,7 +17,7 @@ from importlib import resources
 NULL_TOKENS = [
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN",
     "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA",
-    "NULL", "NaN", "nan", "null", "n/a",
+    "NULL", "NaN", "nan", "null",
 ]
 
 # Score of each batch verification code; the whole string is looked up,

@@ -11,10 +11,16 @@ from pyspark.sql import types as T
 from .text import strip_whitespace
 
 
+#: Decimal digits with an optional sign, point and exponent. The cast to double reads more
+#: than that: type suffixes ("38.5d") and hexadecimal numbers.
+PLAIN_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def parse_number(c: Column, data_type: T.DataType | None = None) -> Column:
     """Text or number as a double; unparseable text, empty text and NaN give NULL."""
     if isinstance(data_type, T.StringType) or data_type is None:
-        v = strip_whitespace(c).try_cast("double")
+        text = strip_whitespace(c)
+        v = F.when(text.rlike(PLAIN_NUMBER), text.try_cast("double"))
     else:
         v = c.cast("double")
     return F.when(~F.isnan(v), v)

@@ -17,12 +17,11 @@ def extract_chemistry(raw: DataFrame, analytes: DataFrame | list[str],
                       analyte_col: str = "CedenAnalyteName") -> DataFrame:
     """One program's results: every analyte for ``project``, listed analytes for other projects.
 
-    Null tokens become NULL first; a NULL Program or ParentProject drops the
-    row. The analyte list may be a DataFrame (joined as a checked-size
-    broadcast of distinct names) or a Python list. StationName is stripped.
+    A NULL Program or ParentProject drops the row. The analyte list may be a
+    DataFrame (joined as a checked-size broadcast of distinct names) or a Python
+    list. In the rows kept StationName is stripped, then null tokens become NULL.
     """
-    df = null_tokens_to_null(raw)
-    df = df.filter((F.col("Program") == program) & F.col("ParentProject").isNotNull())
+    df = raw.filter((F.col("Program") == program) & F.col("ParentProject").isNotNull())
     trend = F.col("ParentProject") == project
     if isinstance(analytes, list):
         listed = F.col("Analyte").isin(analytes)
@@ -33,7 +32,7 @@ def extract_chemistry(raw: DataFrame, analytes: DataFrame | list[str],
         out = (df.join(names, F.col("Analyte") == F.col("__name"), "left")
                .filter(trend | F.col("__listed").isNotNull())
                .drop("__name", "__listed"))
-    return out.withColumn("StationName", strip_whitespace(F.col("StationName")))
+    return null_tokens_to_null(out.withColumn("StationName", strip_whitespace(F.col("StationName"))))
 
 
 def extract_habitat(raw: DataFrame, programs: list[str] | None = None,

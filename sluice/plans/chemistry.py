@@ -324,28 +324,25 @@ FROM f LEFT JOIN analyte_groups g ON f.Analyte = g.CedenAnalyteName
 """
 
 # The extract's null tokens in DuckDB terms.
-_EXTRACT_NULL_TOKENS_SQL = "('', 'NA', 'NaN', 'nan', 'NULL', 'null', 'N/A', 'n/a', '#N/A')"
+_EXTRACT_NULL_TOKENS_SQL = """('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND',
+  '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'nan', 'null')"""
 
 CHEMISTRY_EXTRACT_SQL = f"""
-WITH w AS (
-  SELECT ResultRowID,
-         CASE WHEN Program IN {_EXTRACT_NULL_TOKENS_SQL} THEN NULL ELSE Program END AS Program,
-         CASE WHEN ParentProject IN {_EXTRACT_NULL_TOKENS_SQL} THEN NULL ELSE ParentProject END
-           AS ParentProject,
-         CASE WHEN StationCode IN {_EXTRACT_NULL_TOKENS_SQL} THEN NULL ELSE StationCode END
-           AS StationCode,
-         CASE WHEN StationName IN {_EXTRACT_NULL_TOKENS_SQL} THEN NULL ELSE StationName END
-           AS StationName,
-         CASE WHEN Analyte IN {_EXTRACT_NULL_TOKENS_SQL} THEN NULL ELSE Analyte END AS Analyte,
-         Result, LastUpdateDate
-  FROM wq_results)
-SELECT ResultRowID, Program, ParentProject, StationCode,
-       regexp_replace(StationName, {EDGE_SPACE_SQL}, '', 'g') AS StationName,
-       Analyte, Result, LastUpdateDate
-FROM w
-WHERE Program = 'Statewide Ambient Monitoring Program' AND ParentProject IS NOT NULL
-  AND (ParentProject = 'Stream Pollution Trend Sites'
-       OR Analyte IN (SELECT CedenAnalyteName FROM analyte_groups))
+WITH kept AS (
+  SELECT ResultRowID, Program, ParentProject, StationCode,
+         regexp_replace(StationName, {EDGE_SPACE_SQL}, '', 'g') AS StationName,
+         Analyte, Result, LastUpdateDate
+  FROM wq_results
+  WHERE Program = 'Statewide Ambient Monitoring Program' AND ParentProject IS NOT NULL
+    AND (ParentProject = 'Stream Pollution Trend Sites'
+         OR Analyte IN (SELECT CedenAnalyteName FROM analyte_groups)))
+SELECT ResultRowID, Program,
+       CASE WHEN ParentProject NOT IN {_EXTRACT_NULL_TOKENS_SQL} THEN ParentProject END AS ParentProject,
+       CASE WHEN StationCode NOT IN {_EXTRACT_NULL_TOKENS_SQL} THEN StationCode END AS StationCode,
+       CASE WHEN StationName NOT IN {_EXTRACT_NULL_TOKENS_SQL} THEN StationName END AS StationName,
+       CASE WHEN Analyte NOT IN {_EXTRACT_NULL_TOKENS_SQL} THEN Analyte END AS Analyte,
+       Result, LastUpdateDate
+FROM kept
 """
 
 # The published chemistry table stated over its two built inputs, registered as the views

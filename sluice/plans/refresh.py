@@ -2,8 +2,9 @@
 
 Steps run in dependency order and each writes its table before the next one
 reads it, so the expensive graded tables and the catalog are computed once
-and reused by every export. A step whose output for the run date is already
-complete is skipped, so a refresh stopped part-way resumes where it stopped.
+and reused by every export. A refresh stopped part-way resumes where it
+stopped: steps that it completed are skipped. After a finished refresh, another
+one for the same run date does every step again and replaces its tables.
 The run returns its log: per step, the rows it wrote (counted while writing,
 never by reading the output back) or that it was resumed from an earlier run.
 """
@@ -14,6 +15,8 @@ import datetime as dt
 import hashlib
 import os
 import uuid
+from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -24,12 +27,12 @@ from ..operators.quality import assess_quality, harmonize_tissue_columns
 from ..operators.tissue import choose_estimator, individual_group_stats
 from ..session import checkpoint_dir
 from ..sources.snapshots import publish, read_snapshot, write_snapshot
-from .chemistry import EXPORT_COLUMNS as CHEM_COLUMNS, build_chemistry, chemistry_export_from
+from .chemistry import EXPORT_COLUMNS as CHEM_COLUMNS, build_chemistry, chemistry_export
 from .common import Tables
-from .habitat import build_habitat
-from .stations import build_station_catalog
-from .tissue import SUMMARY_COLUMNS, build_tissue_summary, individuals_of, screen_tissue
-from .toxicity import build_toxicity, graded_toxicity
+from .habitat import build_habitat, habitat_export
+from .stations import build_station_catalog, station_catalog
+from .tissue import SUMMARY_COLUMNS, build_tissue_summary, individuals_of, screen_tissue, tissue_summary
+from .toxicity import build_toxicity, graded_toxicity, toxicity_export
 from .reports import require_valid_inputs
 
 STEPS = ["station_datums", "chemistry_raw", "habitat_raw", "toxicity_raw", "tissue_raw",
@@ -37,6 +40,8 @@ STEPS = ["station_datums", "chemistry_raw", "habitat_raw", "toxicity_raw", "tiss
          "station_catalog_published", "chemistry_export", "habitat_export", "toxicity_export",
          "tissue_summary", "tissue_diagnostics"]
 
+FINISHED = "finished"
+
 LOG_SCHEMA = "step string, run_date string, rows long, resumed boolean"
 
 
@@ -56,6 +61,12 @@ def _mark(spark: SparkSession, marker: str) -> None:
     fs.create(p, True).close()
 
 
+def _open_run(spark: SparkSession, root: str) -> str:
+    """The marker folder of the first run under ``root`` that has not finished."""
+    runs = (os.path.join(root, f"run={number}") for number in count())
+    return next(run for run in runs if not _done(spark, os.path.join(run, FINISHED)))
+
+
 def run_refresh(spark: SparkSession, data_dir: str, out_root: str, run_date: str) -> DataFrame:
     """Run (or resume) the refresh for ``run_date``; returns the log, one row per step.
 
@@ -67,7 +78,7 @@ def run_refresh(spark: SparkSession, data_dir: str, out_root: str, run_date: str
     snap = os.path.join(out_root, "snapshots")
     tables = os.path.join(out_root, "tables", f"run_date={run_date}")
     published = os.path.join(out_root, "published")
-    markers = os.path.join(out_root, "completed", f"run_date={run_date}")
+    markers = _open_run(spark, os.path.join(out_root, "completed", f"run_date={run_date}"))
     log: list[tuple[str, str, int | None, bool]] = []
 
     def step(name: str, build, write) -> None:
@@ -94,11 +105,11 @@ def run_refresh(spark: SparkSession, data_dir: str, out_root: str, run_date: str
         return spark.read.option("header", True).csv(os.path.join(published, "current", name))
 
     datums = snapshot("station_datums", lambda: t.station_datums)
-    chem_raw = snapshot("chemistry_raw", lambda: extract_chemistry(t.wq_results, t.analyte_groups))
+    snapshot("chemistry_raw", lambda: extract_chemistry(t.wq_results, t.analyte_groups))
     hab_raw = snapshot("habitat_raw", lambda: extract_habitat(t.phab_scores))
     tox_raw = snapshot("toxicity_raw", lambda: graded_toxicity(t.tox_replicates, datums))
     tis_raw = snapshot("tissue_raw", lambda: extract_tissue(t.tissue_results))
-    chem = table("chemistry_graded", lambda: assess_quality(chem_raw, datums))
+    chem = table("chemistry_graded", lambda: assess_quality(t.wq_results, datums))
     hab = table("habitat_graded", lambda: assess_quality(hab_raw, datums))
     tis = table("tissue_graded", lambda: assess_quality(harmonize_tissue_columns(tis_raw), datums))
     catalog = table("station_catalog", lambda: build_station_catalog(
@@ -114,6 +125,7 @@ def run_refresh(spark: SparkSession, data_dir: str, out_root: str, run_date: str
            .select(*SUMMARY_COLUMNS))
     table("tissue_diagnostics", lambda: choose_estimator(individual_group_stats(
         individuals_of(screened))))
+    _mark(spark, os.path.join(markers, FINISHED))
     return spark.createDataFrame(log, LOG_SCHEMA)
 
 
@@ -128,18 +140,38 @@ def monitoring_refresh(spark: SparkSession, data_dir: str, run_date: str | None
     return run_refresh(spark, data_dir, out_root, run_date or default_run_date())
 
 
+#: The exports that can be read back, each with the function that builds it.
+EXPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+    "chemistry_export": chemistry_export,
+    "habitat_export": habitat_export,
+    "toxicity_export": toxicity_export,
+    "tissue_summary": tissue_summary,
+    "station_catalog": station_catalog,
+}
+
+
+def publish_export(spark: SparkSession, data_dir: str, dataset: str, run_date: str) -> None:
+    """Build one export and publish it for ``run_date``, replacing what that date had."""
+    publish(EXPORTS[dataset](spark, data_dir), _published_root(spark, data_dir), dataset, run_date)
+
+
+def _published_root(spark: SparkSession, data_dir: str) -> str:
+    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    return f"{checkpoint_dir(spark).rstrip('/')}/sluice/published/{tag}"
+
+
 def snapshot_read(spark: SparkSession, data_dir: str, dataset: str = "chemistry_export",
-                  run_date: str = "2026-07-01") -> DataFrame:
-    """The rows of one run date's published export, read back from its dated copy.
+                  run_date: str | None = None) -> DataFrame:
+    """The rows that ``dataset`` published for ``run_date``, read back from its dated copy.
 
-    The export is published for ``run_date`` first (a same-day rerun replaces
-    it); reading a run date that was never written raises an error.
+    A date that was never published raises an error. Without a date the export
+    is published for today first.
     """
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    root = f"{checkpoint_dir(spark).rstrip('/')}/sluice/published/{tag}"
-    export = chemistry_export_from(Tables(spark, data_dir)).select(*CHEM_COLUMNS)
-    publish(export, root, dataset, run_date)
-    return read_published(spark, root, dataset, run_date, export.schema)
+    if run_date is None:
+        run_date = default_run_date()
+        publish_export(spark, data_dir, dataset, run_date)
+    return read_published(spark, _published_root(spark, data_dir), dataset, run_date,
+                          EXPORTS[dataset](spark, data_dir).schema)
 
 
 def read_published(spark: SparkSession, root: str, dataset: str, run_date: str,

@@ -1,8 +1,8 @@
 """Dated snapshots and CSV publication of raw extracts and exports.
 
-Each snapshot is a folder partitioned by ``run_date``. Writing uses dynamic
-partition overwrite, so a rerun on the same day replaces only that day's
-partition and a rerun after a stop rewrites the same rows. Reading names the
+Each snapshot is a folder partitioned by ``run_date``. Writing overwrites the
+date's own folder, so a rerun on the same day replaces that day's rows, also by
+none, and a rerun after a stop rewrites the same rows. Reading names the
 partition path directly, so an absent run date is an error, not an empty table.
 """
 
@@ -25,10 +25,8 @@ def _csv_writer(df: DataFrame):
 def write_snapshot(df: DataFrame, root: str, name: str, run_date: str, fmt: str = "parquet") -> str:
     """Write ``df`` as the ``run_date`` partition of ``root/name``; other dates are untouched."""
     path = os.path.join(root, name)
-    out = df.withColumn(RUN_DATE, F.lit(run_date))
-    writer = _csv_writer(out) if fmt == "csv" else out.write.format(fmt)
-    (writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(RUN_DATE).save(path))
+    writer = _csv_writer(df) if fmt == "csv" else df.write.format(fmt)
+    writer.mode("overwrite").save(os.path.join(path, f"{RUN_DATE}={run_date}"))
     return path
 
 
@@ -52,12 +50,6 @@ def write_csv(df: DataFrame, path: str) -> str:
     return path
 
 
-def write_table(df: DataFrame, path: str) -> str:
-    """Replace ``path`` with a Parquet table (used for intermediate and graded tables)."""
-    df.write.mode("overwrite").parquet(path)
-    return path
-
-
 def publish(df: DataFrame, root: str, name: str, run_date: str) -> str:
     """Keep a dated CSV copy of an export and make it the current one.
 

@@ -43,12 +43,23 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df
 
 
+def _stored(spark: SparkSession, path: str):
+    """The file system that holds a path or URI, and the path in its terms."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path or URI is a folder rather than a single file."""
+    files, place = _stored(spark, path)
+    return files.exists(place) and files.getFileStatus(place).isDirectory()
+
+
 def stored_schema(spark: SparkSession, data_dir: str, name: str) -> T.StructType:
     """Schema found in the file footers, without reading any rows."""
     path = table_path(data_dir, name)
-    if not os.path.exists(path):
-        return T.StructType([])
-    return spark.read.parquet(path).schema
+    files, place = _stored(spark, path)
+    return spark.read.parquet(path).schema if files.exists(place) else T.StructType([])
 
 
 def null_tokens_to_null(df: DataFrame, tokens: list[str] | None = None,

@@ -22,7 +22,7 @@ from ..operators.quality import assess_quality
 from ..schemas import WQ_RESULTS
 from ..session import checkpoint_dir
 from ..sources.current_table import merge_into, read_current
-from ..sources.tables import read_table
+from ..sources.tables import is_folder, read_table, table_path
 
 # Text order of the grade labels, lowest first, for choosing between grades of one row.
 _GRADE_TEXT_ORDER = sorted(set(config.GRADE_LABELS.values()) | {config.NOT_ASSESSED})
@@ -51,11 +51,14 @@ def latest_graded(rows: DataFrame) -> DataFrame:
 
 def stream_source(spark: SparkSession, data_dir: str, table: str = "wq_results",
                   files_per_batch: int | None = None) -> DataFrame:
-    """The raw table's Parquet files under ``data_dir`` read as a stream."""
-    reader = spark.readStream.schema(WQ_RESULTS).option("pathGlobFilter", f"{table}.parquet")
+    """The raw table, one Parquet file or a folder of them, read as a stream."""
+    path = table_path(data_dir, table)
+    reader = spark.readStream.schema(WQ_RESULTS)
+    if not is_folder(spark, path):  # a stream reads folders; take this file of its folder
+        reader, path = reader.option("pathGlobFilter", f"{table}.parquet"), data_dir
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(data_dir)
+    return reader.parquet(path)
 
 
 def _state_root(spark: SparkSession, job: str, data_dir: str) -> str:

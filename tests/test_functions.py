@@ -62,3 +62,17 @@ def test_p_value_matches_incomplete_beta(spark):
             assert row.p is None
         else:
             assert row.p == pytest.approx(row.b, rel=1e-10, abs=1e-14)
+
+
+def test_only_plain_decimal_text_is_a_coordinate(spark):
+    from sluice.functions.coords import clean_latitude
+    texts = [" 38.5 ", "-1.2e1", "38.5d", "0x1p3", "NaN", "", None, "Infinity"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r[0] for r in df.orderBy("i").select(clean_latitude(F.col("t"))).collect()]
+    assert got == [38.5, -12.0] + [None] * 6
+
+
+def test_null_tokens_of_the_extract(spark):
+    from sluice.sources.tables import null_tokens_to_null
+    df = spark.createDataFrame([("<NA>",), ("#NA",), ("n/a",), ("None",)], "t string")
+    assert [r[0] for r in null_tokens_to_null(df).collect()] == [None, None, "n/a", "None"]

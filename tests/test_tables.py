@@ -115,6 +115,8 @@ def test_refresh_writes_every_step_and_resumes(spark, sf0001):
     first = run_refresh(spark, sf0001, out, "2026-07-01").collect()
     marker = os.path.join(out, "tables", "run_date=2026-07-01", "chemistry_graded", "_SUCCESS")
     stamp = os.path.getmtime(marker)
+    completed = os.path.join(out, "completed", "run_date=2026-07-01", "run=0")
+    os.remove(os.path.join(completed, "finished"))  # as if the run had stopped at its end
     again = run_refresh(spark, sf0001, out, "2026-07-01").collect()
     assert [r.step for r in first] == [r.step for r in again] == STEPS
     assert not any(r.resumed for r in first) and all(r.rows >= 0 for r in first)
@@ -125,7 +127,8 @@ def test_refresh_writes_every_step_and_resumes(spark, sf0001):
                                              "chemistry_graded")).count()
     assert rows["chemistry_graded"] == graded
     # A run stopped before the chemistry export recorded its completion redoes only that step.
-    os.remove(os.path.join(out, "completed", "run_date=2026-07-01", "chemistry_export"))
+    os.remove(os.path.join(completed, "finished"))
+    os.remove(os.path.join(completed, "chemistry_export"))
     resumed = run_refresh(spark, sf0001, out, "2026-07-01").collect()
     assert [r.step for r in resumed if not r.resumed] == ["chemistry_export"]
     assert {r.step: r.rows for r in resumed}["chemistry_export"] == rows["chemistry_export"]
@@ -134,3 +137,37 @@ def test_refresh_writes_every_step_and_resumes(spark, sf0001):
         assert os.path.exists(os.path.join(out, "published", "current", name, "_SUCCESS"))
         assert os.path.exists(os.path.join(out, "published", "dated", name,
                                            "run_date=2026-07-01"))
+    export = chemistry.chemistry_export(spark, sf0001)
+    from sluice.plans.refresh import read_published
+    back = read_published(spark, os.path.join(out, "published"), "chemistry_export", "2026-07-01", export.schema)
+    assert_same_rows(back.toPandas(), export.toPandas())
+    # After a finished run the same date is done again.
+    assert not any(r.resumed for r in run_refresh(spark, sf0001, out, "2026-07-01").collect())
+
+
+def test_snapshot_read_returns_the_named_export_and_fails_for_absent_dates(spark, sf0001):
+    from sluice.plans.habitat import habitat_export
+    from sluice.plans.refresh import publish_export, snapshot_read
+    publish_export(spark, sf0001, "habitat_export", "2026-07-02")
+    got = snapshot_read(spark, sf0001, "habitat_export", "2026-07-02")
+    assert_same_rows(got.toPandas(), habitat_export(spark, sf0001).toPandas())
+    with pytest.raises(AnalysisException):
+        snapshot_read(spark, sf0001, "habitat_export", "1999-01-01").collect()
+
+
+def test_snapshot_without_rows_replaces_the_same_day(spark):
+    root = tempfile.mkdtemp(prefix="snap-")
+    rows = spark.createDataFrame([(1, "x")], "id int, v string")
+    write_snapshot(rows, root, "t", "2026-01-01")
+    write_snapshot(rows.where("id > 1"), root, "t", "2026-01-01")
+    assert read_snapshot(spark, root, "t", "2026-01-01").count() == 0
+
+
+def test_stored_tables_may_be_folders_and_uris(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="parts-")
+    for name in schemas.TABLES:
+        table = spark.read.parquet(f"{sf0001}/{name}.parquet")
+        table.repartition(3).write.parquet(f"{root}/{name}.parquet")
+    assert reports.input_schema_check(spark, f"file://{root}").count() == 0
+    parts, whole = (stream.chemistry_stream_station_counts(spark, d) for d in (f"file://{root}", sf0001))
+    assert_same_rows(parts.toPandas(), whole.toPandas())

@@ -137,13 +137,23 @@ def stored_segments(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _can_link(percent: int) -> Column:
-    """Whether sets a and b may reach the threshold, given the n-grams no other set has."""
-    common = F.least(F.col("a.n") - F.col("a.own"), F.col("b.n") - F.col("b.own"))
-    return 100 * common >= percent * (F.col("a.n") + F.col("b.n") - common)
+    """Whether sets a and b may reach the threshold, from what they have in common with one centre.
+
+    No n-gram of ``own`` is in any other set, and one set has at least as many more
+    n-grams of the centre as the difference of their overlaps with it.
+    """
+    nearer = F.col("a.with_centre") - F.col("b.with_centre")
+    common = F.least(F.col("a.n") - F.col("a.own") - F.greatest(nearer, F.lit(0)),
+                     F.col("b.n") - F.col("b.own") - F.greatest(-nearer, F.lit(0)))
+    return _is_similar(F.col("a.n"), F.col("b.n"), common, percent)
+
+
+def _is_similar(size: Column, other: Column, common: Column, percent: int) -> Column:
+    return 100 * common >= percent * (size + other - common)
 
 
-def _linked(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b with sizes and depths) whose similarity reaches the threshold."""
+def _overlaps(pairs: DataFrame, segments: DataFrame) -> DataFrame:
+    """The pairs (a, b with sizes and depths) with the number of n-grams they have in common."""
     parts = (pairs.withColumn("finer", F.greatest("a_depth", "b_depth"))
              .withColumn("part", F.explode(F.expr("sequence(0, shiftleft(1, finer) - 1)")))
              .withColumn("a_part", F.expr("shiftright(part, finer - a_depth)"))
@@ -152,12 +162,14 @@ def _linked(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
         own = segments.select(F.col("set_key").alias(side), F.col("part").alias(f"{side}_part"),
                               F.col("shingles").alias(f"{side}_shingles"))
         parts = parts.join(own, [side, f"{side}_part"])
-    overlaps = (parts.select("a", "b", "a_n", "b_n", "part",
-                             F.size(F.array_intersect("a_shingles", "b_shingles")).alias("common"))
-                .groupBy("a", "b", "a_n", "b_n", "part").agg(F.max("common").alias("common"))
-                .groupBy("a", "b", "a_n", "b_n").agg(F.sum("common").alias("common")))
-    return overlaps.where(100 * F.col("common") >= percent * (F.col("a_n") + F.col("b_n") - F.col("common"))
-                          ).select("a", "b")
+    return (parts.select("a", "b", "a_n", "b_n", "part",
+                         F.size(F.array_intersect("a_shingles", "b_shingles")).alias("common"))
+            .groupBy("a", "b", "a_n", "b_n", "part").agg(F.max("common").alias("common"))
+            .groupBy("a", "b", "a_n", "b_n").agg(F.sum("common").alias("common")))
+
+
+def _links(overlaps: DataFrame, percent: int) -> DataFrame:
+    return overlaps.where(_is_similar(F.col("a_n"), F.col("b_n"), F.col("common"), percent)).select("a", "b")
 
 
 def _pair_columns() -> list[Column]:
@@ -197,27 +209,28 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
             .agg(F.max("n_shingles").alias("n"), F.max("depth").alias("depth"))
             .join(own, "set_key", "left").fillna(0, "own")
             .where(100 * (F.col("n") - F.col("own")) >= percent * F.col("n")))
-    members = stored(shared.join(sets, "set_key").distinct(), "members")
+    centre = F.min(F.struct("own", "set_key", "n", "depth")).over(by_key)
+    members = stored(shared.join(sets, "set_key").distinct().withColumn("centre", centre), "members")
 
     # Each set against the set with the fewest n-grams of its own among those it shares a segment with.
-    centre = F.min(F.struct("own", "set_key", "n", "depth")).over(by_key)
-    stars = (members.select("signature", F.struct("set_key", "n", "depth", "own").alias("a"), centre.alias("b"))
-             .where((F.col("a.set_key") != F.col("b.set_key")) & _can_link(percent))
-             .select(*_pair_columns()).distinct())
-    links = stored(_linked(stars, segments, percent), "links")
-    groups = stored(connected_components(links), "groups")
+    stars = (members.select(F.struct("set_key", "n", "depth").alias("a"), F.col("centre").alias("b"))
+             .where("a.set_key != b.set_key").select(*_pair_columns()).distinct())
+    overlaps = stored(_overlaps(stars, segments), "overlaps")
+    groups = stored(connected_components(_links(overlaps, percent)), "groups")
 
     # Sets that share a segment and are still in different groups.
     apart = (members.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
              .withColumn("component", F.coalesce("component", "set_key"))
              .withColumns({"first": F.min("component").over(by_key), "last": F.max("component").over(by_key)})
-             .where("first < last").drop("first", "last"))
-    apart = stored(apart, "apart")
+             .where("first < last and set_key != centre.set_key")
+             .withColumn("b", F.col("centre.set_key")))
+    apart = stored(apart.join(overlaps.select(F.col("a").alias("set_key"), "b", F.col("common").alias("with_centre")),
+                              ["set_key", "b"]).drop("b", "centre", "first", "last"), "apart")
     rest = (apart.alias("a").join(apart.alias("b"), (F.col("a.signature") == F.col("b.signature"))
                                   & (F.col("a.set_key") < F.col("b.set_key"))
                                   & (F.col("a.component") != F.col("b.component")) & _can_link(percent))
             .select(*_pair_columns()).distinct())
-    links = links.union(_linked(rest, segments, percent))
+    links = _links(overlaps, percent).union(_links(_overlaps(rest, segments), percent))
     groups = connected_components(links)
 
     classes = (summary.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))

@@ -33,7 +33,10 @@ from .word_hashes import mix, shingle_set, text_words
 #: A longer set is stored in several fragments of about this many n-grams.
 STORED_FRAGMENT = 4096
 
-_SUMMARY = "doc_id long, set_key long, n_shingles long, signatures array<long>"
+#: Keys that a set carries along to tell whether a pair was met before.
+FIRST_KEYS = 32
+
+_SUMMARY = "doc_id long, set_key long, n_shingles long, least_shared int, signatures array<long>"
 _SEGMENTS = "set_key long, n_shingles long, depth int, part int, shingles array<long>"
 
 
@@ -51,22 +54,23 @@ _CLASSES = _size_classes()
 def fragment_count(largest: int, percent: int) -> tuple[int, int]:
     """Fragments for sets of up to ``largest`` n-grams, and how many of them are spare.
 
-    Without the spare ones there is one more than two linked sets can differ in.
+    Without the spare ones there is one more than two linked sets can differ in,
+    so more segments of linked sets are equal than there are spare fragments.
     """
     needed = (100 - percent) * 2 * largest // (100 + percent) + 1
-    return needed + needed // 8, needed // 8
+    return needed + needed // 4, needed // 4
 
 
-def segment_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of a set's segments; two sets that reach ``percent`` share at least one.
+def segment_signatures(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """Keys of a set's segments, and how many of them any set that it is linked with has too.
 
-    An empty segment is no useful key. It is left out unless a set has more of
-    them than there are spare fragments: if only empty segments of two linked
-    sets were equal, both sets would have that many.
+    An empty segment is no useful key. Empty ones are left out unless a set has more
+    of them than there are spare fragments: if only they were equal in two linked
+    sets, both sets would have that many.
     """
     sums = np.zeros(len(shingles) + 1, dtype=np.uint64)
     np.cumsum(mix(shingles + np.uint64(1)), out=sums[1:])
-    keys = []
+    keys, least = [], len(shingles) + 1
     own = bisect_right(_CLASSES, len(shingles)) - 1
     for size_class in range(own, bisect_right(_CLASSES, len(shingles) * 100 // percent)):
         count, spare = fragment_count(_CLASSES[size_class + 1] - 1, percent)
@@ -75,8 +79,10 @@ def segment_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
         ends = np.cumsum(held)
         place = mix(np.arange(count, dtype=np.uint64) + np.uint64(size_class << 40))
         key = mix((sums[ends] - sums[ends - held]) ^ place)
-        keys.append(key[held > 0] if np.count_nonzero(held == 0) <= spare else key)
-    return np.concatenate(keys)
+        empty = np.count_nonzero(held == 0)
+        keys.append(key[held > 0] if empty <= spare else key)
+        least = min(least, spare + 1 - (empty if empty <= spare else 0))
+    return np.concatenate(keys), least
 
 
 def set_key(shingles: np.ndarray) -> int:
@@ -96,15 +102,18 @@ def summarise_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, sizes, signatures = [], [], []
+            keys, sizes, least, signatures = [], [], [], []
             for hashes, _ in text_words(batch.column(1)):
                 shingles = shingle_set(hashes, words)
                 sizes.append(len(shingles))
                 keys.append(set_key(shingles) if len(shingles) else None)
-                signatures.append(segment_signatures(shingles, percent) if len(shingles) else shingles)
+                own, shared = segment_signatures(shingles, percent) if len(shingles) else (shingles, 0)
+                signatures.append(own)
+                least.append(shared)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()),
-                 _long_lists(signatures)], ["doc_id", "set_key", "n_shingles", "signatures"])
+                 pa.array(least, pa.int32()), _long_lists(signatures)],
+                ["doc_id", "set_key", "n_shingles", "least_shared", "signatures"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(summarise, _SUMMARY)
 
@@ -191,15 +200,17 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     summary = stored(summarise_sets(texts, words, percent), "sets")
 
-    # Segments that at least two different sets have.
+    # Segments that at least two different sets have, and sets with enough of them to be linked.
     by_key = Window.partitionBy("signature")
     shared = stored(
         summary.select("set_key", F.explode("signatures").alias("signature"))
         .withColumns({"first": F.min("set_key").over(by_key), "last": F.max("set_key").over(by_key)})
-        .where("first < last").select("signature", "set_key"), "segments")
-    candidates = (summary.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
-                  .join(shared.select("set_key").distinct(), "set_key"))
-    segments = stored(stored_segments(texts.join(candidates, "doc_id"), words), "shingles")
+        .where("first < last").select("signature", "set_key").distinct(), "segments")
+    counts = shared.groupBy("set_key").agg(F.count("*").alias("shared"))
+    sizes = summary.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.min("least_shared").alias("least"))
+    candidates = stored(sizes.join(counts, "set_key").where("shared >= least").select(
+        "set_key", "doc_id", (F.col("shared") - F.col("least") + 1).alias("first_keys")), "candidates")
+    segments = stored(stored_segments(texts.join(candidates.drop("first_keys"), "doc_id"), words), "shingles")
 
     # N-grams that no other candidate has lower the best similarity a set can reach.
     own = (segments.select("set_key", F.explode("shingles").alias("shingle"))
@@ -210,7 +221,11 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
             .join(own, "set_key", "left").fillna(0, "own")
             .where(100 * (F.col("n") - F.col("own")) >= percent * F.col("n")))
     centre = F.min(F.struct("own", "set_key", "n", "depth")).over(by_key)
-    members = stored(shared.join(sets, "set_key").distinct().withColumn("centre", centre), "members")
+    # Linked sets have at least ``least`` keys in common, so the first of those is early in both.
+    place = F.row_number().over(Window.partitionBy("set_key").orderBy("signature"))
+    early = (shared.withColumn("place", place).join(candidates.select("set_key", "first_keys"), "set_key")
+             .where("place <= first_keys").select("signature", "set_key"))
+    members = stored(early.join(sets, "set_key").withColumn("centre", centre), "members")
 
     # Each set against the set with the fewest n-grams of its own among those it shares a segment with.
     stars = (members.select(F.struct("set_key", "n", "depth").alias("a"), F.col("centre").alias("b"))
@@ -226,9 +241,14 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
              .withColumn("b", F.col("centre.set_key")))
     apart = stored(apart.join(overlaps.select(F.col("a").alias("set_key"), "b", F.col("common").alias("with_centre")),
                               ["set_key", "b"]).drop("b", "centre", "first", "last"), "apart")
+    # A pair is taken at its first common key, as far as the first keys of both tell.
+    heads = apart.groupBy("set_key").agg(F.slice(F.sort_array(F.collect_list("signature")), 1, FIRST_KEYS).alias("heads"))
+    apart = apart.join(heads, "set_key")
+    earlier = F.array_min(F.array_intersect("a.heads", "b.heads")) < F.col("a.signature")
     rest = (apart.alias("a").join(apart.alias("b"), (F.col("a.signature") == F.col("b.signature"))
                                   & (F.col("a.set_key") < F.col("b.set_key"))
-                                  & (F.col("a.component") != F.col("b.component")) & _can_link(percent))
+                                  & (F.col("a.component") != F.col("b.component")) & _can_link(percent)
+                                  & ~F.coalesce(earlier, F.lit(False)))
             .select(*_pair_columns()).distinct())
     links = _links(overlaps, percent).union(_links(_overlaps(rest, segments), percent))
     groups = connected_components(links)

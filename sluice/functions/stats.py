@@ -1,10 +1,7 @@
 """Distribution functions as JVM-side column expressions.
 
-The slope p-value uses the finite series for the t distribution's tail
-(Abramowitz and Stegun 1964, 26.7.3-4), evaluated with ``aggregate``; very
-large groups use the regularized incomplete beta function of the
-commons-math library that ships with Spark. Normal CDF and quantile use the
-same library's error functions.
+The slope p-value is a regularized incomplete beta function and normal quantiles an
+inverse error function, both of the commons-math library that ships with Spark.
 """
 
 from __future__ import annotations
@@ -14,24 +11,6 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Degrees of freedom above which the series gives way to the incomplete beta function.
-SERIES_MAX_DF = 2000
-
-
-def _series_sum(c: Column, terms: Column, odd: bool) -> Column:
-    """1 + sum of the recursive terms t_k for k = 1..terms (t_0 = 1)."""
-    idx = F.when(terms >= 1, F.sequence(F.lit(1), terms.cast("int"))).otherwise(
-        F.array().cast("array<int>"))
-
-    def step(acc: Column, k: Column) -> Column:
-        kd = k.cast("double")
-        ratio = (kd * 2.0 / (kd * 2.0 + 1.0)) if odd else ((kd * 2.0 - 1.0) / (kd * 2.0))
-        t = acc["t"] * c * ratio
-        return F.struct(t.alias("t"), (acc["s"] + t).alias("s"))
-
-    zero = F.struct(F.lit(1.0).alias("t"), F.lit(1.0).alias("s"))
-    return F.aggregate(idx, zero, step, lambda acc: acc["s"])
-
 
 def slope_p_value(r2: Column, n: Column) -> Column:
     """Two-sided p-value of a least-squares slope from r^2 and n points (n - 2 degrees of freedom).
@@ -39,24 +18,9 @@ def slope_p_value(r2: Column, n: Column) -> Column:
     NULL when n < 3. r^2 and the result are clamped to [0, 1].
     """
     r2c = F.least(F.greatest(r2, F.lit(0.0)), F.lit(1.0))
-    v = n - 2
-    c = F.lit(1.0) - r2c
-    s = F.sqrt(r2c)
-    even = F.lit(1.0) - s * _series_sum(c, (v - 2) / 2, odd=False)
-    odd_sum = F.when(v == 1, F.lit(0.0)).otherwise(_series_sum(c, (v - 3) / 2, odd=True))
-    odd = F.lit(1.0) - F.lit(2.0 / math.pi) * (F.asin(s) + F.sqrt(r2c * c) * odd_sum)
-    series = F.when(v % 2 == 0, even).otherwise(odd)
-    beta = F.reflect(F.lit("org.apache.commons.math3.special.Beta"), F.lit("regularizedBeta"),
-                     c, (v / 2.0).cast("double"), F.lit(0.5)).cast("double")
-    p = F.when(v > SERIES_MAX_DF, beta).otherwise(series)
-    return F.when(n >= 3, F.least(F.greatest(p, F.lit(0.0)), F.lit(1.0)))
-
-
-def normal_cdf(z: Column) -> Column:
-    """Standard normal CDF, Phi(z) = erfc(-z / sqrt 2) / 2."""
-    erfc = F.reflect(F.lit("org.apache.commons.math3.special.Erf"), F.lit("erfc"),
-                     (-z / math.sqrt(2.0)).cast("double")).cast("double")
-    return erfc * 0.5
+    p = F.reflect(F.lit("org.apache.commons.math3.special.Beta"), F.lit("regularizedBeta"),
+                  F.lit(1.0) - r2c, ((n - 2) / 2.0).cast("double"), F.lit(0.5)).cast("double")
+    return F.when((n >= 3) & r2.isNotNull(), F.least(F.greatest(p, F.lit(0.0)), F.lit(1.0)))
 
 
 def normal_quantile(p: Column) -> Column:

@@ -66,8 +66,3 @@ def label_result_type(result_type: Column, location: Column) -> Column:
 def format_timestamp(c: Column) -> Column:
     """ISO text to the second, e.g. 2021-05-04T10:30:00."""
     return F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss")
-
-
-def region_text(c: Column) -> Column:
-    """A region number such as 5 or 5.0 as the text '5'."""
-    return c.try_cast("double").try_cast("int").cast("string")

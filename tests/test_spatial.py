@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,6 +54,45 @@ def test_nearest_or_containing(spark, planar):
     assert got["d"] == (2, 5.0)
 
 
+def _distance(px: float, py: float, ring: list[list[float]]) -> float:
+    """Distance from a point to a ring, measured edge by edge."""
+    least = math.inf
+    for (ax, ay), (bx, by) in zip(ring, ring[1:]):
+        dx, dy = bx - ax, by - ay
+        t = min(1.0, max(0.0, ((px - ax) * dx + (py - ay) * dy) / (dx * dx + dy * dy)))
+        least = min(least, math.hypot(px - ax - t * dx, py - ay - t * dy))
+    return least
+
+
+def test_nearest_agrees_with_measuring_every_region(spark):
+    """Triangles of 1 to 600 km, points among them and far outside, and one as near to two regions."""
+    rng = random.Random(7)
+    rings = {}
+    for rb in range(3, 40):
+        cx, cy, size = rng.uniform(-9e5, 9e5), rng.uniform(-9e5, 9e5), 10 ** rng.uniform(3, 5.8)
+        corners = [[cx, cy], [cx + size, cy + size * rng.uniform(-1, 1)], [cx, cy + size]]
+        rings[rb] = [*corners, corners[0]]
+    for rb, left in ((2, 5e6), (1, 5.4e6)):
+        rings[rb] = [[left, 0], [left + 1e5, 0], [left + 1e5, 1e5], [left, 1e5], [left, 0]]
+    points = [(i, rng.uniform(-s, s), rng.uniform(-s, s)) for i, s in enumerate([1e6] * 150 + [1.5e7] * 50)]
+    points.append((1000, 5.25e6, 5e4))
+    bounds = spark.createDataFrame([(rb, json.dumps({"type": "Polygon", "coordinates": [ring]}))
+                                    for rb, ring in rings.items()], "rb int, geometry string")
+    shapes = region_shapes(bounds, project=False)
+    frame = spark.createDataFrame([*points, (1001, None, 1.0)], "id int, x double, y double")
+    inside: dict[int, set] = {}
+    for r in points_in_regions(frame, shapes, ["id"]).collect():
+        inside.setdefault(r.id, set()).update([r.rb] if r.rb else [])
+    got = {r.id: (r.rb, r.distance_m) for r in nearest_regions(frame, shapes, ["id"]).collect()}
+    assert got.pop(1001) == (None, None)
+    assert got[1000] == (1, 1.5e5)
+    assert len(got) == len(points)
+    for i, x, y in points:
+        rb, distance = (min(inside[i]), 0.0) if inside[i] else min(
+            ((rb, _distance(x, y, ring)) for rb, ring in rings.items()), key=lambda found: (found[1], found[0]))
+        assert got[i] == (rb, pytest.approx(distance, rel=1e-9)), i
+
+
 @pytest.mark.parametrize("lon,lat,x,y", [(-120, 0, 0.0, -4000000.0), (-120, 38, 0.0, -1819.3),
                                          (-121.5, 38.5, -130662.2, 54796.4)])
 def test_projection(spark, lon, lat, x, y):

@@ -36,7 +36,11 @@ STORED_FRAGMENT = 4096
 #: Keys that a set carries along to tell whether a pair was met before.
 FIRST_KEYS = 32
 
-_SUMMARY = "doc_id long, set_key long, n_shingles long, least_shared int, signatures array<long>"
+#: Sets that a task remembers, to give the keys of equal ones once.
+REMEMBERED_SETS = 1 << 20
+
+_SUMMARY = "doc_id long, set_key long, n_shingles long, least_shared int"
+_SIGNATURES = "set_key long, signatures array<long>"
 _SEGMENTS = "set_key long, n_shingles long, depth int, part int, shingles array<long>"
 
 
@@ -98,26 +102,49 @@ def _long_lists(arrays: list[np.ndarray]) -> pa.Array:
 
 
 def summarise_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per document its set's key and size, and the keys of the set's segments."""
+    """Per document its set's key and size, and how many segment keys any linked set has too."""
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, sizes, least, signatures = [], [], [], []
+            keys, sizes, least = [], [], []
             for hashes, _ in text_words(batch.column(1)):
                 shingles = shingle_set(hashes, words)
                 sizes.append(len(shingles))
                 keys.append(set_key(shingles) if len(shingles) else None)
-                own, shared = segment_signatures(shingles, percent) if len(shingles) else (shingles, 0)
-                signatures.append(own)
-                least.append(shared)
+                least.append(segment_signatures(shingles, percent)[1] if len(shingles) else 0)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()),
-                 pa.array(least, pa.int32()), _long_lists(signatures)],
-                ["doc_id", "set_key", "n_shingles", "least_shared", "signatures"])
+                [batch.column(0), pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()), pa.array(least, pa.int32())],
+                ["doc_id", "set_key", "n_shingles", "least_shared"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(summarise, _SUMMARY)
 
 
+def set_signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The keys of each set's segments; a task gives those of equal sets once.
+
+    They take more room than the texts, so they are computed where they are shuffled and not stored.
+    """
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met: set[int] = set()
+        for batch in batches:
+            keys, signatures = [], []
+            for hashes, _ in text_words(batch.column(0)):
+                shingles = shingle_set(hashes, words)
+                key = set_key(shingles) if len(shingles) else None
+                if key is None or key in met:
+                    continue
+                if len(met) >= REMEMBERED_SETS:
+                    met.clear()
+                met.add(key)
+                keys.append(key)
+                signatures.append(segment_signatures(shingles, percent)[0])
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), _long_lists(signatures)],
+                                             ["set_key", "signatures"])
+
+    return docs.select("text").mapInArrow(sign, _SIGNATURES)
+
+
 def stored_segments(docs: DataFrame, words: int) -> DataFrame:
     """The n-grams of each document (doc_id, text, set_key), cut into 2**depth fragments."""
 
@@ -203,7 +230,7 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     # Segments that at least two different sets have, and sets with enough of them to be linked.
     by_key = Window.partitionBy("signature")
     shared = stored(
-        summary.select("set_key", F.explode("signatures").alias("signature"))
+        set_signatures(texts, words, percent).select("set_key", F.explode("signatures").alias("signature"))
         .withColumns({"first": F.min("set_key").over(by_key), "last": F.max("set_key").over(by_key)})
         .where("first < last").select("signature", "set_key").distinct(), "segments")
     counts = shared.groupBy("set_key").agg(F.count("*").alias("shared"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import ipaddress
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import date
 from functools import lru_cache
 from hashlib import shake_256
@@ -78,7 +78,7 @@ def _luhn(digits: str) -> int:
 
 def _card(text: str, key: bytes) -> str | None:
     digits = re.sub(r"\D", "", text)
-    if len(set(digits)) == 1 or _luhn(digits[:-1]) != int(digits[-1]):
+    if not 13 <= len(digits) <= 19 or len(set(digits)) == 1 or _luhn(digits[:-1]) != int(digits[-1]):
         return None
     # The first digit names the kind of card.
     body = digits[0] + _characters(digits[1:-1], key, "card")
@@ -155,13 +155,14 @@ def _secret(text: str, key: bytes) -> str:
     return text[:-len(value)] + _characters(value, key, "secret")
 
 
-#: How each kind is found; a value is then validated by its function.
+#: How each kind is found, in order of precedence; a value is then validated by its function.
+#: Cards and account numbers are found with all groups that stand next to them.
 KINDS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
-    "email": (r"[A-Za-z0-9][\w.+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", _email),
     "secret": (r"\bAKIA[0-9A-Z]{16}\b"
                r"|(?i:\b(?:password|passwd|secret|token|api[_-]?key)\b)[\"']?\s*[=:]\s*[\"']?[^\s=:\"']{8,}", _secret),
-    "iban": (r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", _iban),
-    "card": (r"(?<![\d.-])\d(?:[ -]?\d){12,18}(?![\d-])", _card),
+    "email": (r"[A-Za-z0-9][\w.+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", _email),
+    "iban": (r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]){11,}\b", _iban),
+    "card": (r"(?<![\d.+-])\d(?:[ -]?\d){12,}(?![\d-])", _card),
     "social": (r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])", _social),
     "address": (r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)", _address),
     "date": (r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})(?![\d/-])", _date),
@@ -169,17 +170,16 @@ KINDS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
               r"|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\d)|(?<![\w.-])\d{3}[ .-]\d{3}[ .-]\d{4}(?![\w-])", _phone),
 }
 
-def _finder(kinds: list[str]) -> re.Pattern[str]:
-    return re.compile("|".join(f"(?P<{kind}>{KINDS[kind][0]})" for kind in kinds) or r"\Z\A.")
-
-
-_FIND = _finder(list(KINDS))
+_FIND = {kind: re.compile(pattern) for kind, (pattern, _) in KINDS.items()}
 
-#: For what looks like a kind but fails its checks: the kinds that it may still hold.
-_WITHIN = {kind: _finder(list(KINDS)[at + 1:]) for at, kind in enumerate(KINDS)}
+#: Values among other groups: all groups but the last have at least four characters.
+_AMONG_GROUPS = {"iban": re.compile(r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4,})+(?: ?[A-Z0-9]{1,3})?"),
+                 "card": re.compile(r"(?:\d{4,}[ -])*\d+")}
+_LONGEST = 48
 
-#: Every kind has at least one of these characters.
-_HINT = re.compile(r"[0-9@=:]")
+#: Every kind but the first two has a digit.
+_HINT = {"secret": re.compile(r"[=:]|AKIA"), "email": re.compile("@")}
+_DIGIT = re.compile(r"\d")
 
 
 @lru_cache(maxsize=1 << 16)
@@ -187,21 +187,59 @@ def _pseudonym(kind: str, text: str, key: bytes) -> str | None:
     return KINDS[kind][1](text, key)
 
 
+def _among_groups(kind: str, text: str, key: bytes) -> Iterator[tuple[int, int, str]]:
+    """Start, end and pseudonym of the values that some of the groups of ``text`` make up, longest first."""
+    groups = [group.span() for group in re.finditer(r"[A-Z0-9]+", text)]
+    at = 0
+    while at < len(groups):
+        start, last = groups[at][0], at
+        while last + 1 < len(groups) and groups[last + 1][1] - start <= _LONGEST:
+            last += 1
+        for stop in range(last, at - 1, -1):
+            value = text[start:groups[stop][1]]
+            new = _pseudonym(kind, value, key) if _AMONG_GROUPS[kind].fullmatch(value) else None
+            if new is not None:
+                yield start, groups[stop][1], new
+                at = stop
+                break
+        at += 1
+
+
+def _values(kind: str, text: str, key: bytes) -> Iterator[tuple[int, int, str]]:
+    """Start, end and pseudonym of each value of one kind."""
+    for found in _FIND[kind].finditer(text):
+        new = _pseudonym(kind, found[0], key)
+        if new is not None:
+            yield *found.span(), new
+        elif kind in _AMONG_GROUPS:
+            for start, end, new in _among_groups(kind, found[0], key):
+                yield found.start() + start, found.start() + end, new
+
+
 def replace_values(text: str | None, key: bytes) -> tuple[str | None, int]:
     """The text with its personal values replaced, and how many there were."""
-    if not text or not _HINT.search(text):
+    if not text:
         return text, 0
-    count = 0
-
-    def replace(found: re.Match[str]) -> str:
-        nonlocal count
-        new = _pseudonym(found.lastgroup, found[0], key)
-        if new is None:
-            return _WITHIN[found.lastgroup].sub(replace, found[0])
-        count += 1
-        return new
-
-    return _FIND.sub(replace, text), count
+    taken: list[tuple[int, int, str]] = []
+    rest = text
+    for kind in KINDS:
+        if not _HINT.get(kind, _DIGIT).search(rest):
+            continue
+        own = list(_values(kind, rest, key))
+        if own:
+            taken += own
+            # Later kinds see blanks of the same length in place of what is taken.
+            rest = _with(rest, [(start, end, "\0" * (end - start)) for start, end, _ in own])
+    return _with(text, sorted(taken)), len(taken)
+
+
+def _with(text: str, parts: list[tuple[int, int, str]]) -> str:
+    """``text`` with other text in some places, given in order."""
+    out, at = [], 0
+    for start, end, new in parts:
+        out += text[at:start], new
+        at = end
+    return "".join([*out, text[at:]])
 
 
 def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:

@@ -113,12 +113,12 @@ def _social(text: str, key: bytes) -> str | None:
 
 
 def _phone(text: str, key: bytes) -> str | None:
-    """Permute all digits after a country code."""
-    code = re.match(r"\+\d{1,3}(?=\D)|", text)[0]
-    digits = re.sub(r"\D", "", text[len(code):])
-    if not 7 <= len(digits) <= 14:
+    """Permute all digits after a country code, or after what marks a national number as one."""
+    code = re.match(r"(?:\+|00)\d{1,3}(?:[ .-]?\(0\)|(?=\D))|", text)[0]
+    if not 7 <= len(re.sub(r"\D", "", text[len(code):])) <= 14:
         return None
-    return code + _refill(text[len(code):], _characters(digits, key, "phone"))
+    code = code or re.match(r"0[1-9]|[6-9](?=(?:\D?\d){8}\Z)|", text)[0]
+    return code + _refill(text[len(code):], _characters(re.sub(r"\D", "", text[len(code):]), key, "phone"))
 
 
 def _address(text: str, key: bytes) -> str | None:
@@ -130,18 +130,26 @@ def _address(text: str, key: bytes) -> str | None:
 
 
 def _date(text: str, key: bytes) -> str | None:
-    """Dates as year-month-day, day.month.year or month/day/year, of 1900 to 2099."""
+    """Dates as year-month-day, day.month.year, month/day/year or else day/month/year, of 1900 to 2099."""
     parts = [int(part) for part in re.split(r"\D", text)]
-    order = {"-": (0, 1, 2), ".": (2, 1, 0), "/": (2, 0, 1)}[re.search(r"\D", text)[0]]
+    sign = re.search(r"\D", text)[0]
+    order = {"-": (0, 1, 2), ".": (2, 1, 0), "/": (2, 0, 1)}[sign]
+    day_first = sign == "/" and parts[0] > 12
+    if day_first:
+        order = (2, 1, 0)
     try:
         day = date(*(parts[i] for i in order)).toordinal() - _FIRST_DAY
     except ValueError:
         return None
     if not 0 <= day < _DAYS:
         return None
-    new = date.fromordinal(_FIRST_DAY + permute(day, _DAYS, key, "date"))
+    while True:
+        day = permute(day, _DAYS, key, "date")
+        new = date.fromordinal(_FIRST_DAY + day)
+        if not day_first or new.day > 12:  # else it would read as month/day/year
+            break
     values = dict(zip(order, (f"{new.year:04d}", f"{new.month:02d}", f"{new.day:02d}"), strict=True))
-    return re.search(r"\D", text)[0].join(values[i] for i in range(3))
+    return sign.join(values[i] for i in range(3))
 
 
 def _email(text: str, key: bytes) -> str:
@@ -155,6 +163,22 @@ def _secret(text: str, key: bytes) -> str:
     return text[:-len(value)] + _characters(value, key, "secret")
 
 
+#: Telephone numbers, international and as written in English, French, German and Spanish.
+#: Without any separator a number counts only if it starts with 0 or a country code.
+_PHONES = (
+    r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(\d{2,5}\) ?\d{3,4}(?:[ .-]?\d{2,4}){1,2}(?!\d)",
+    r"(?<![\w+])(?:\+\d{1,3}|00[1-9]\d{0,2}(?=[ .-]))(?:[ .-]?\(0\))?[ .-]?\d{1,4}(?:[ .-]?\d{2,4}){1,5}(?!\d)",
+    r"(?<![\w.-])\d{3}[ .-]\d{3}[ .-]\d{4}(?![\w-])",
+    # 01 23 45 67 89
+    r"(?<![\w.,/+-])0[1-9](?:[ .-]\d{2}){4}(?![\w-])",
+    # 0151 23456789, 030/123 45 67, 020 7946 0958
+    r"(?<![\w.,/+-])0[1-9]\d{1,3}[ /-](?:\d{5,8}(?:-\d{1,4})?|\d{3,4}(?:[ -]\d{2,4}){1,3})(?![\w/-])",
+    r"(?<![\w.,/+-])(?<!ISBN[ :])(?<!ISBN: )0[1-9]\d{8,9}(?![\w-])",
+    # 612 345 678, 91 234 56 78, 612 34 56 78; not a number in groups of thousands
+    r"(?<![\w.,/+-])(?<!\d )[6-9]\d{2}([ -])(?!000)\d{3}\1\d{3}(?![\w-]| \d{3}(?!\d))",
+    r"(?<![\w.,/+-])(?<!\d )(?:[6-9]\d{2}[ .-]\d{2}|[89]\d[ .-]\d{3})(?:[ .-]\d{2}){2}(?![\w-])",
+)
+
 #: How each kind is found, in order of precedence; a value is then validated by its function.
 #: Cards and account numbers are found with all groups that stand next to them.
 KINDS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
@@ -166,8 +190,7 @@ KINDS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
     "social": (r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])", _social),
     "address": (r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)", _address),
     "date": (r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})(?![\d/-])", _date),
-    "phone": (r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\) ?\d{3,4}(?:[ .-]?\d{2,4}){1,2}(?!\d)"
-              r"|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\d)|(?<![\w.-])\d{3}[ .-]\d{3}[ .-]\d{4}(?![\w-])", _phone),
+    "phone": ("|".join(_PHONES), _phone),
 }
 
 _FIND = {kind: re.compile(pattern) for kind, (pattern, _) in KINDS.items()}

@@ -11,7 +11,8 @@ document. A window goes through three steps:
    few edits apart fall into step again after each edit, so their walks agree in
    most places. Words at sampled places form a key; several walks with several
    samples each find a window that shares any key with an item.
-3. The edit distance of each such pair is computed exactly.
+3. The item's edit distance to the closest passage that begins and ends anywhere
+   in the window or up to ``k`` words beside it is computed exactly.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from .word_hashes import NOT_ALPHANUMERIC, mix, text_words
 
 #: Longer items are searched for in parts of at most so many words.
 PART_WORDS = 64
-WALKS, SAMPLES, PLACES = 10, 8, 3
+WALKS, SAMPLES, PLACES = 12, 8, 3
 
 _PAIR_BITS = 22
 _WINDOWS_AT_ONCE = 2048
@@ -39,18 +40,23 @@ _MATCH = "doc_id long, item_id long, edits int, n_words int, at_word int"
 
 
 def walk(words: np.ndarray, salt: int) -> np.ndarray:
-    """The random-walk embedding of each row of ``words`` into rows twice as long."""
+    """Where the random walk over each row of ``words`` is at each of its steps, as places in the flat array.
+
+    The last word of each row must be zero; a walk stays there.
+    """
     rows, length = words.shape
-    padded = np.concatenate([words, np.zeros((rows, 1), dtype=np.uint64)], axis=1)
-    bits = mix(padded + np.uint64(salt * 0x9E3779B97F4A7C15 % (1 << 64)))
-    at, every = np.zeros(rows, dtype=np.int64), np.arange(rows)
-    out = np.empty((rows, 2 * length), dtype=np.uint64)
-    for step in range(2 * length):
+    bits = mix(words + np.uint64(salt * 0x9E3779B97F4A7C15 % (1 << 64)))
+    bits[:, -1] = 0
+    at = np.arange(rows, dtype=np.int64) * length
+    out = np.empty((2 * (length - 1), rows), dtype=np.int64)
+    for step in range(len(out)):
         if step and step % 64 == 0:
             bits = mix(bits)
-        out[:, step] = padded[every, at]
-        at += ((bits[every, at] >> np.uint64(step % 64)) & np.uint64(1)).astype(np.int64)
-        np.minimum(at, length, out=at)
+        out[step] = at
+        move = bits.ravel().take(at)
+        move >>= np.uint64(step % 64)
+        move &= np.uint64(1)
+        at += move.view(np.int64)
     return out
 
 
@@ -58,28 +64,27 @@ def sample_keys(words: np.ndarray) -> np.ndarray:
     """For each row of ``words`` a key of each sample of each walk."""
     length = words.shape[1]
     places = np.random.default_rng(length).integers(0, 2 * length, (WALKS, SAMPLES, PLACES))
+    padded = np.concatenate([words, np.zeros((len(words), 1), dtype=np.uint64)], axis=1)
     keys = np.empty((len(words), WALKS, SAMPLES), dtype=np.uint64)
     for number in range(WALKS):
-        embedded = walk(words, number + 1)
-        for sample in range(SAMPLES):
-            key = np.full(len(words), number * SAMPLES + sample, dtype=np.uint64)
-            for place in places[number, sample]:
-                key = mix(key + embedded[:, place])
-            keys[:, number, sample] = key
+        embedded = padded.ravel().take(walk(padded, number + 1)[places[number]])
+        key = np.arange(number * SAMPLES, (number + 1) * SAMPLES, dtype=np.uint64)[:, None]
+        for place in range(PLACES):
+            key = mix(key + embedded[:, place])
+        keys[:, number] = key.T
     return keys.reshape(len(words), -1)
 
 
-def edit_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Levenshtein distance of each row of ``a`` to the same row of ``b``."""
-    length = b.shape[1]
-    ramp = np.arange(length + 1)
-    row = np.tile(ramp, (len(a), 1))
-    for i in range(a.shape[1]):
+def passage_distances(items: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Levenshtein distance of each row of ``items`` to the closest run of words in the same row of ``texts``."""
+    ramp = np.arange(texts.shape[1] + 1, dtype=np.int16)
+    row = np.zeros((len(items), len(ramp)), dtype=np.int16)
+    for i in range(items.shape[1]):
         new = np.empty_like(row)
         new[:, 0] = i + 1
-        new[:, 1:] = np.minimum(row[:, 1:] + 1, row[:, :-1] + (a[:, i, None] != b))
+        new[:, 1:] = np.minimum(row[:, 1:] + 1, row[:, :-1] + (items[:, i, None] != texts))
         row = np.minimum.accumulate(new - ramp, axis=1) + ramp
-    return row[:, -1]
+    return row.min(axis=1)
 
 
 @dataclass(frozen=True)
@@ -94,6 +99,10 @@ class PassageIndex:
         """The most edits at which a window of this length matches."""
         return length * (100 - self.percent) // 100
 
+    def margin(self) -> int:
+        """Empty places on either side of each text, so that no passage reaches into the next one."""
+        return max(map(self.edits, self.parts), default=0)
+
 
 def _pair_places(words: np.ndarray) -> np.ndarray:
     return mix(words[:-1] * np.uint64(3) + words[1:]) >> np.uint64(64 - _PAIR_BITS)
@@ -146,7 +155,10 @@ def _window_starts(places: np.ndarray, length: int, least: int, words: int) -> n
 
 
 def find_passages(index: PassageIndex, words: np.ndarray, row: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
-    """``row, item_id, edits, length, start`` of matching windows; ``row`` numbers each word's text."""
+    """``row, item_id, edits, length, start`` of matching windows; ``row`` numbers each word's text.
+
+    Each text has as many zeros on either side as the index's margin.
+    """
     if len(words) < 2:
         return
     lengths = index.pairs[_pair_places(words)]
@@ -161,7 +173,9 @@ def find_passages(index: PassageIndex, words: np.ndarray, row: np.ndarray) -> It
             some = starts[at:at + _WINDOWS_AT_ONCE]
             windows = words[some[:, None] + np.arange(length)]
             window, part = _candidates(index, length, windows)
-            edits = edit_distances(windows[window], parts[part])
+            near = some[window, None] + np.arange(-most, length + most)
+            inside = (near >= 0) & (near < len(words))
+            edits = passage_distances(parts[part], np.where(inside, words[near * inside], np.uint64(0)))
             for w, p, e in zip(window[edits <= most], part[edits <= most], edits[edits <= most], strict=True):
                 yield int(row[some[w]]), int(item_ids[p]), int(e), length, int(some[w])
 
@@ -170,15 +184,16 @@ def _matches(index: PassageIndex, texts: pa.Array) -> dict[tuple[int, int], tupl
     """By row of ``texts`` and item: edits, length and first word of the closest match."""
     best: dict[tuple[int, int], tuple[int, int, int]] = {}
     held, size, first = [], 0, 0
+    margin = np.zeros(index.margin(), dtype=np.uint64)
     for number, (words, _) in enumerate(text_words(texts, NOT_ALPHANUMERIC), 1):
-        held.append(words)
-        size += len(words)
+        held.append(np.concatenate([margin, words, margin]))
+        size += len(held[-1])
         if size >= _WORDS_AT_ONCE or number == len(texts):
             sizes = [len(words) for words in held]
             begins = np.cumsum([0, *sizes])
             for row, item, edits, length, at in find_passages(index, np.concatenate(held),
                                                               np.repeat(np.arange(len(held)), sizes)):
-                found = (edits, length, at - int(begins[row]))
+                found = (edits, length, max(0, at - int(begins[row]) - len(margin)))
                 best[first + row, item] = min(best.get((first + row, item), found), found)
             held, size, first = [], 0, number
     return best
@@ -213,12 +228,12 @@ def benchmark_passages(docs: DataFrame, items: DataFrame, percent: int = 80, lea
     """Documents (doc_id, text) that hold an item (item_id, text) of a benchmark.
 
     Words are runs of letters, digits and non-ASCII characters in any case. An item
-    matches where its edit distance to as many words of the document is at most
-    ``100 - percent`` percent of them; for items over 64 words each part of up to
+    matches where its edit distance to some words of the document is at most
+    ``100 - percent`` percent of its own number of words; for items over 64 words each part of up to
     64 words counts on its own. Items under ``least_words`` words, null and empty
     ones are not searched for, since ordinary text holds them too. Returns per
     document and item the match with the fewest edits: ``doc_id, item_id, edits,
-    n_words, at_word``. Repeated rows are reported as often as they come.
+    n_words, at_word``, where ``at_word`` is up to that many edits off. Repeated rows are reported as often as they come.
 
     Every executor holds the index of at most about ``block_chars`` characters of
     items; for more items the documents are read once for each such block.

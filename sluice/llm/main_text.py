@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from html import unescape
 
 from pyspark.sql import DataFrame
@@ -26,6 +27,15 @@ _FURNITURE = frozenset(
     "comment comments disqus respond reply replies discussion "
     "share sharing social newsletter subscribe subscription signup login search form".split())
 
+#: A class such as "with-sidebar" or "has-comments" tells what an element has, not what it is.
+_HAS = frozenset("with without has have no not".split())
+
+#: Text below an element with a furniture name counts so much.
+_NAMED_SHARE = 0.2
+
+#: Sections beside the best one are kept if a smaller share of their text is links.
+_LINKED_SHARE = 1 / 3
+
 #: Elements that end when the next one of the same group opens.
 _SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
              "th": {"td", "th"}, "option": {"option"}}
@@ -39,12 +49,14 @@ _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 class Node:
     """An element with its children (nodes and pieces of text) in page order."""
 
-    __slots__ = ("children", "furniture", "parent", "score", "tag")
+    __slots__ = ("children", "furniture", "named", "parent", "tag")
 
     def __init__(self, tag: str, parent: Node | None, marks: str = ""):
-        self.tag, self.parent, self.children, self.score = tag, parent, [], 0.0
-        names = {name.lower() for found in _MARKS.findall(marks) for name in _NAME.findall(" ".join(found))}
-        named = tag not in ("html", "body") and not names.isdisjoint(_FURNITURE)
+        self.tag, self.parent, self.children = tag, parent, []
+        words = [[name.lower() for name in _NAME.findall(mark)]
+                 for found in _MARKS.findall(marks) for mark in " ".join(found).split()]
+        names = {name for own in words if own and own[0] not in _HAS for name in own}
+        self.named = named = tag not in ("html", "body") and not names.isdisjoint(_FURNITURE)
         self.furniture = named or tag in _NEVER or tag == "header" and not _within(parent, "article")
         if tag in ("article", "main") and not named:
             # A name such as "with-sidebar" on a wrapper of the article says nothing against it.
@@ -102,8 +114,11 @@ def parse(html: str) -> Node:
     return root
 
 
-def _blocks(root: Node) -> list[tuple[Node, str, int]]:
-    """``element, text, characters within links`` of each block of text under ``root``, in page order."""
+def _blocks(root: Node, named: bool = False) -> list[tuple[Node, str, int]]:
+    """``element, text, characters within links`` of each block of text under ``root``, in page order.
+
+    With ``named`` also those of elements that only their names mark as furniture.
+    """
     blocks: list[tuple[Node, str, int]] = []
     held: list[str] = []
     linked = 0
@@ -129,7 +144,7 @@ def _blocks(root: Node) -> list[tuple[Node, str, int]]:
             owner = node.parent or root
         elif node.tag == "br":
             held.append(" ")
-        elif not node.furniture:
+        elif not node.furniture or named and node.named and node.tag not in _NEVER:
             if node.tag not in _INLINE:
                 flush()
                 owner = node
@@ -139,38 +154,79 @@ def _blocks(root: Node) -> list[tuple[Node, str, int]]:
     return blocks
 
 
-def main_text(html: str | None) -> str:
-    """The article of a page as plain text, its blocks joined by single spaces.
+def _above(node: Node | None) -> Iterator[Node]:
+    """The element and those around it, innermost first."""
+    while node is not None:
+        yield node
+        node = node.parent
 
-    Each paragraph gives its parent points for its length and commas, and its
-    grandparent half of them, less the share of its text that is links. The best
-    container is kept whole with its siblings that score a fifth as much or are
-    plain paragraphs, or the article element around it where the page has one.
-    """
-    if not html:
-        return ""
-    blocks = _blocks(parse(html))
+
+def _best_container(blocks: list[tuple[Node, str, int]]) -> Node | None:
+    """The element with the most points from paragraphs directly or one level below it."""
+    scores: dict[Node, float] = {}
     best = None
     for node, text, linked in blocks:
         container = node.parent if node.tag in ("p", "pre", "blockquote", "li") and node.parent else node
         points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - linked / len(text))
+        points *= _NAMED_SHARE ** sum(around.named for around in _above(node))
         for share in (1, 0.5):
             if container is not None:
-                container.score += points * share
-                if best is None or container.score > best.score:
+                scores[container] = scores.get(container, 0.0) + points * share
+                if best is None or scores[container] > scores[best]:
                     best = container
                 container = container.parent
+    return best
+
+
+def _spare_wrappers(root: Node) -> bool:
+    """Whether elements with furniture names hold most of the page's paragraphs; they then stay in the page."""
+    sizes: dict[Node, int] = {}
+    counts: dict[Node, int] = {}
+    for node, text, linked in _blocks(root, named=True):
+        for around in _above(node):
+            sizes[around] = sizes.get(around, 0) + len(text) - linked
+            counts[around] = counts.get(around, 0) + 1
+    # One or two lines alone are a notice on a page without an article.
+    spared = [node for node, size in sizes.items() if node.named and 2 * size > sizes[root] and counts[node] > 2]
+    for node in spared:
+        node.furniture = False
+    return bool(spared)
+
+
+def main_text(html: str | None) -> str:
+    """The article of a page as plain text, its blocks joined by single spaces.
+
+    Each paragraph gives its parent points for its length and commas, and its
+    grandparent half of them, less the share of its text that is links. The article
+    element around the best container is kept whole. On a page without one, the
+    best container is kept with its siblings that are not mostly links. There an
+    element with a furniture name only loses points if it holds most of the page's
+    paragraphs.
+    """
+    if not html:
+        return ""
+    root = parse(html)
+    blocks = _blocks(root)
+    best = _best_container(blocks)
+    article = next((node for node in _above(best) if node.tag in ("article", "main")), None)
+    if article is not None:
+        return " ".join(text for node, text, _ in blocks if _is_below(node, {article}))
+    if _spare_wrappers(root):
+        blocks = _blocks(root)
+        best = _best_container(blocks)
     if best is None:
         return ""
-    around, kept = best, None
-    while around is not None:
-        if around.tag in ("article", "main"):
-            kept = {around}
-            break
-        around = around.parent
-    if kept is None:
-        beside = [c for c in best.parent.children if isinstance(c, Node)] if best.parent else []
-        kept = {best, *(c for c in beside if c.score >= best.score / 5 or c.tag in ("p", "h1", "h2", "h3"))}
+    around = set(_above(best))
+    blocks = [block for block in blocks if all(node in around or not node.named for node in _above(block[0]))]
+    sizes: dict[Node, list[int]] = {}
+    for node, text, linked in blocks:
+        for section in _above(node):
+            if section.parent is best.parent:
+                size = sizes.setdefault(section, [0, 0])
+                size[0] += len(text)
+                size[1] += linked
+    kept = {best, *(node for node, (size, linked) in sizes.items()
+                    if linked < _LINKED_SHARE * size or node.tag in ("p", "h1", "h2", "h3"))}
     return " ".join(text for node, text, _ in blocks if _is_below(node, kept))
 
 

@@ -19,12 +19,26 @@ def test_main_text_leaves_page_furniture_out(spark):
       <div class="sidebar"><p>x, y, z, z, z</p></div><div id="comments"><p>me, too, too</p></div>
       <form><p>a, b, c</p></form><script>var p = "</p>";</script><footer>&copy;</footer></body></html>"""
     inside = page.replace("with-sidebar", "page")
+    assert main_text(page) == main_text(inside)
     assert main_text(inside) == "Title One, two & three four five"
     assert main_text(page.replace('class="content"', "").replace("<h1>", "<article><h1>")) == main_text(inside)
     rows = spark.createDataFrame([(1, "u", inside), (2, None, None), (3, "v", "")], "page_id int, url string, html string")
     assert [(r.text, r.n_chars) for r in extract_main_text(rows).collect()] == [(main_text(inside), 32), ("", 0), ("", 0)]
 
 
+def test_pages_without_an_article_element_keep_their_whole_text():
+    long = [f"Paragraph {i}, which is long enough, as they are in articles, to count for more than a line." for i in range(8)]
+    first, last = "".join(f"<p>{text}</p>" for text in long[:7]), f"<p>{long[7]}</p>"
+    links = "<div><p><a href=/a>One other page</a> <a href=/b>And one more</a></p></div>"
+    comments = '<div class="comments">' + "<div class=comment><p>I think, as I said, that it is so.</p></div>" * 30 + "</div>"
+    for name in ("page", "with-sidebar", "has-comments", "social-page", "layout sidebar"):
+        page = f'<body><div class="{name}"><div>{first}</div><div>{last}</div>{links}</div>{{}}</body>'
+        assert main_text(page.format("")) == " ".join(long), name
+    page = f"<body><div><div>{first}</div><div>{last}</div>{links}{comments}</div></body>"
+    assert main_text(page) == " ".join(long)
+    assert main_text('<body><div class="cookie-notice"><p>We use cookies, as all do.</p></div></body>') == ""
+
+
 def test_audit_finds_exactly_the_damaged_records(spark):
     rows = [(a, i * 100, f"record {a} {i}") for a in range(3) for i in range(200)]
     # Made-up damage: one record altered, one lost, one added.

@@ -12,10 +12,10 @@ FAN_OUT = 16
 
 
 def _ranges(children: DataFrame, place: str, width: int) -> DataFrame:
-    """One node per range of ``width`` places, hashing its children's digests in order."""
-    ordered = F.sort_array(F.collect_list(F.struct(place, "digest")))
+    """One node per range of ``width`` places, hashing its children's places and digests."""
+    ordered = F.sort_array(F.collect_list(F.concat_ws(":", F.col(place).cast("string"), "digest")))
     return (children.groupBy("archive", F.floor(F.col(place) / width).alias("range")).agg(ordered.alias("own"))
-            .select("archive", "range", F.sha2(F.concat_ws("", F.col("own.digest")), 256).alias("digest")))
+            .select("archive", "range", F.sha2(F.concat_ws(" ", "own"), 256).alias("digest")))
 
 
 def hash_tree(records: DataFrame, range_bytes: int = RANGE_BYTES, fan_out: int = FAN_OUT) -> list[DataFrame]:

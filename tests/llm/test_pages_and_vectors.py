@@ -51,6 +51,16 @@ def test_audit_finds_exactly_the_damaged_records(spark):
     assert audit_replicas(first, first, range_bytes=1000, fan_out=4).count() == 0
 
 
+def test_audit_finds_records_that_only_moved(spark):
+    # Made-up damage: all records of one archive lie three bytes further on.
+    rows = [(a, i * 100, f"record {a} {i}") for a in range(2) for i in range(50)]
+    moved = [(a, o + 3 * a, r) for a, o, r in rows]
+    schema = "archive int, offset long, record string"
+    got = audit_replicas(spark.createDataFrame(rows, schema), spark.createDataFrame(moved, schema), range_bytes=1000, fan_out=4)
+    assert sorted((r.archive, r.offset, r.status) for r in got.collect()) == sorted(
+        (1, i * 100 + 3 * extra, "extra" if extra else "missing") for i in range(50) for extra in (0, 1))
+
+
 def test_windows_hold_every_turn_and_train_on_each_answer_once(spark):
     rng = random.Random(4)
     turns = [(1, 0, "system", "Be brief.")] + [

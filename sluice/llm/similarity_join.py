@@ -70,7 +70,7 @@ def segment_signatures(shingles: np.ndarray, percent: int) -> tuple[np.ndarray,
 
     An empty segment is no useful key. Empty ones are left out unless a set has more
     of them than there are spare fragments: if only they were equal in two linked
-    sets, both sets would have that many.
+    sets, both sets would have that many. A linked set with fewer leaves its own out.
     """
     sums = np.zeros(len(shingles) + 1, dtype=np.uint64)
     np.cumsum(mix(shingles + np.uint64(1)), out=sums[1:])
@@ -85,7 +85,7 @@ def segment_signatures(shingles: np.ndarray, percent: int) -> tuple[np.ndarray,
         key = mix((sums[ends] - sums[ends - held]) ^ place)
         empty = np.count_nonzero(held == 0)
         keys.append(key[held > 0] if empty <= spare else key)
-        least = min(least, spare + 1 - (empty if empty <= spare else 0))
+        least = min(least, spare + 1 - min(empty, spare))
     return np.concatenate(keys), least
 
 

@@ -35,10 +35,15 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     """Keep the document with the smallest id of each group of near copies.
 
     Near copies have sets of five-word shingles that are at least 80 % equal. Rows
-    without doc_id go, and one row of each doc_id stays.
+    are told apart by a key of their own, so different texts stay whether their ids
+    are equal or missing. Of near copies, one without an id stays only if none has one.
     """
-    first = link_documents(docs, words=5, percent=80).where("component_id = doc_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    keyed = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "keyed")
+    groups = link_documents(keyed.select(F.col("__row").alias("doc_id"), "text"), words=5, percent=80)
+    first = (groups.select(F.col("doc_id").alias("__row"), "component_id").join(keyed.select("__row", "doc_id"), "__row")
+             .groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row")).alias("first"))
+             .select("first.__row"))
+    return keyed.join(first, "__row", "left_semi").select(docs.columns)
 
 
 def no_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

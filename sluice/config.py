@@ -12,8 +12,7 @@ from functools import lru_cache
 from importlib import resources
 
 # Strings that stand for a missing value in raw extracts. 'None' is NOT among
-# them: it is a real QA code. The last entry, 'n/a', is a spelling the source
-# database also uses.
+# them: it is a real QA code.
 NULL_TOKENS = [
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN",
     "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA",

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from .. import config
 from ..functions.coords import clean_latitude, clean_longitude
 from ..functions.text import scrub_text
+from ..sources.tables import null_tokens_to_null
 from .lookup import lookup_join
 
 def _map_literal(book: dict) -> Column:
@@ -241,6 +242,10 @@ RULE_INPUTS = ("QACode", "StationCode", "Analyte", "ResultQualCode", "Result", "
                "TargetLatitude", "SampleTypeCode", "SampleDate", "MatrixName",
                "CollectionReplicate", "ResultsReplicate", "Datum")
 
+# Columns without which a record cannot be graded.
+REQUIRED_INPUTS = ("QACode", "StationCode", "Analyte", "ResultQualCode", "TargetLatitude",
+                   "TargetLongitude", "SampleTypeCode", "SampleDate", "MatrixName")
+
 
 def compiled_grade(df: DataFrame, replicate_rules: bool = False
                    ) -> tuple[Column, Column, Column, Column]:
@@ -272,8 +277,16 @@ def grade_records(df: DataFrame, replicate_rules: bool = False) -> DataFrame:
 
 
 def assess_quality(df: DataFrame, datums: DataFrame, replicate_rules: bool = False) -> DataFrame:
-    """Datum lookup, text scrubbing, coordinate cleaning and grading, in one shuffle-free plan."""
-    return grade_records(clean_records(attach_datum(df, datums)), replicate_rules)
+    """Null tokens, datum lookup, text scrubbing, coordinate cleaning and grading, without a shuffle.
+
+    Text that stands for a missing value becomes NULL first, so it never hits a rule.
+    A missing column that the rules need raises an error before anything runs.
+    """
+    missing = [c for c in REQUIRED_INPUTS if c not in df.columns]
+    if missing:
+        raise ValueError(f"records to grade lack the columns: {', '.join(missing)}")
+    known = null_tokens_to_null(df)
+    return grade_records(clean_records(attach_datum(known, datums)), replicate_rules)
 
 
 def harmonize_tissue_columns(df: DataFrame) -> DataFrame:

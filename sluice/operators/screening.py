@@ -41,11 +41,11 @@ def blank_matrix(c: Column) -> Column:
 
 
 def unusable_result(result: Column, mdl: Column, negative_is_missing: bool = False) -> Column:
-    """No result and no usable MDL (NULL or negative)."""
+    """No result and no usable MDL (missing or negative)."""
     missing = missing_number(result)
     if negative_is_missing:
         missing = missing | _true(result < 0)
-    return missing & (mdl.isNull() | _true(mdl < 0))
+    return missing & (missing_number(mdl) | _true(mdl < 0))
 
 
 def empty_qualified(result: Column, qualifier: Column, qualifiers: list[str],

@@ -93,15 +93,16 @@ def individual_group_stats(individuals: DataFrame, keys: list[str] | None = None
                            min_length: float = config.MIN_LEGAL_LENGTH_MM) -> DataFrame:
     """One aggregation per individual-fish group: summary statistics and the length line.
 
-    The line is NULL when lengths are constant, any length or result is
-    missing, or there are fewer than two fish. The p-value is NULL also for
-    fewer than three fish or constant results (r^2 would be meaningless).
+    The line is fitted over the fish with a length. It is NULL when those are
+    fewer than two, all of one length, or one of them has no result. The p-value
+    is NULL also for fewer than three of them or constant results (r^2 would be
+    meaningless).
     """
     keys = INDIVIDUAL_KEYS if keys is None else keys
     xc, yc = F.col(x), F.col(y)
     big = xc >= min_length
+    measured = F.when(xc.isNotNull(), yc)
     agg = individuals.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_rows"),
         F.count(yc).alias("n"),
         F.sum("ND").cast("long").alias("nd"),
         F.avg(yc).alias("mean_y"),
@@ -112,30 +113,29 @@ def individual_group_stats(individuals: DataFrame, keys: list[str] | None = None
         F.count(F.when(big, yc)).alias("n_305"),
         F.avg(F.when(big, yc)).alias("mean_305"),
         _two_se(F.when(big, yc)).alias("two_se_305"),
-        F.min(xc).alias("__min_x"), F.min(yc).alias("__min_y"), F.max(yc).alias("__max_y"),
-        F.count(xc).alias("__n_x"),
+        F.min(xc).alias("__min_x"), F.min(measured).alias("__min_y"),
+        F.max(measured).alias("__max_y"), F.count(xc).alias("__m"), F.count(measured).alias("__n_y"),
         F.regr_slope(yc, xc).alias("__slope"), F.regr_intercept(yc, xc).alias("__intercept"),
         F.regr_r2(yc, xc).alias("__r2"), F.regr_syy(yc, xc).alias("__syy"),
     )
-    complete = (F.col("n") == F.col("n_rows")) & (F.col("__n_x") == F.col("n_rows"))
-    fitted = complete & (F.col("n_rows") >= 2) & (F.col("__min_x") < F.col("max_x"))
+    m = F.col("__m")
+    fitted = (F.col("__n_y") == m) & (m >= 2) & (F.col("__min_x") < F.col("max_x"))
     slope = F.when(fitted, F.col("__slope"))
     intercept = F.when(fitted, F.col("__intercept"))
     pred = intercept + F.lit(standard_length) * slope
-    p_ok = fitted & (F.col("n_rows") >= 3) & (F.col("__min_y") < F.col("__max_y"))
-    n = F.col("n_rows")
+    p_ok = fitted & (m >= 3) & (F.col("__min_y") < F.col("__max_y"))
     # 1 - r^2 is clamped at 0: an exact line can round r^2 to just above 1. Two fish always
     # lie on their line, so their error is exactly 0 rather than rounding noise.
     unexplained = F.greatest(F.lit(1.0) - F.col("__r2"), F.lit(0.0))
-    se = F.when(n == 2, F.lit(0.0)).otherwise(
-        F.sqrt(F.col("__syy") * unexplained / (n * (n - 1))))
+    se = F.when((m == 2) | (F.col("__min_y") == F.col("__max_y")), F.lit(0.0)).otherwise(
+        F.sqrt(F.col("__syy") * unexplained / (m * (m - 1))))
     out = agg.withColumns({
         "slope": slope, "intercept": intercept, "pred_350": pred,
-        "p_value": F.when(p_ok, slope_p_value(F.col("__r2"), n)),
+        "p_value": F.when(p_ok, slope_p_value(F.col("__r2"), m)),
         "adj_mean": pred, "adj_se": F.when(fitted, se),
     })
-    return out.drop("__min_x", "__min_y", "__max_y", "__n_x", "__slope", "__intercept", "__r2",
-                    "__syy")
+    return out.drop("__min_x", "__min_y", "__max_y", "__m", "__n_y", "__slope", "__intercept",
+                    "__r2", "__syy")
 
 
 def choose_estimator(stats: DataFrame, species: list[str] | None = None,

@@ -51,7 +51,7 @@ def build_chemistry(graded: DataFrame, groups: DataFrame, catalog: DataFrame,
     })
     df = attach_analyte_groups(df, groups)
     df = df.withColumn("MatrixDisplay", normalize_matrix(F.col("MatrixName")))
-    df = attach_region(df, catalog, digits="0-9")
+    df = attach_region(df, catalog)
     df = flag_programs(df, flag_lists)
     return attach_site_category(df, sites)
 
@@ -296,7 +296,7 @@ c AS (
     WHEN NOT COALESCE(regexp_matches(MatrixName, '(?i)samplewater|sediment'), false)
       THEN 'matrix_not_water_or_sediment'
     WHEN COALESCE(contains(MatrixName, 'blank'), false) THEN 'blank_matrix'
-    WHEN no_result AND (MDL IS NULL OR COALESCE(MDL < 0, false)) THEN 'unusable_result'
+    WHEN no_result AND (MDL IS NULL OR isnan(MDL) OR COALESCE(MDL < 0, false)) THEN 'unusable_result'
     WHEN no_result AND COALESCE(ResultQualCode IN ('=', 'NR'), false) THEN 'empty_qualified'
     WHEN SampleDate IS NULL OR lat0 IS NULL OR isnan(lat0) OR lon0 IS NULL OR isnan(lon0)
       THEN 'missing_date'

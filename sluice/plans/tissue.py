@@ -63,7 +63,7 @@ def build_tissue_summary(screened: DataFrame, catalog: DataFrame, sites: DataFra
         "AnalyteDisplay": F.col("DWC_AnalyteWFraction"),
         "LastSampleDate": F.date_format("LatestDate", "yyyy-MM-dd'T'HH:mm:ss"),
     })
-    df = attach_region(df, catalog, digits="0-9")
+    df = attach_region(df, catalog)
     df = flag_programs(df, flag_lists, parent="ParentProjectName")
     return attach_site_category(df, sites)
 
@@ -124,7 +124,7 @@ def individual_fish_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def length_regression_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares line of result on length per individual-fish group, with its p-value."""
     return _individual_stats(spark, data_dir).select(
-        *INDIVIDUAL_KEYS, F.col("n_rows").alias("n"), "slope", "intercept", "pred_350",
+        *INDIVIDUAL_KEYS, "n", "slope", "intercept", "pred_350",
         "p_value", "adj_mean", "adj_se")
 
 
@@ -139,8 +139,9 @@ def length_adjusted_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def tissue_model_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """All three estimates per individual-fish group, unrounded, with the one published."""
     stats = choose_estimator(_individual_stats(spark, data_dir))
-    return stats.select(*INDIVIDUAL_KEYS, "n", "nd", "mean_y", "two_se", "n_305", "mean_305",
-                        "slope", "p_value", "adj_mean", "adj_se", "chosen")
+    return stats.select(*INDIVIDUAL_KEYS, "n", "nd", "mean_y", "two_se", "mean_length", "n_305",
+                        "mean_305", "two_se_305", "slope", "intercept", "p_value", "adj_mean",
+                        "adj_se", "chosen")
 
 
 def tissue_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,10 +84,12 @@ def test_p_value_helper_on_known_values():
 
 
 def _line(group: pd.DataFrame) -> dict:
+    counted = int(group["ResultDisplay"].notna().sum())
+    group = group[group["TLAvgLength_mm"].notna()]  # a fish without length takes no part in the line
     x = group["TLAvgLength_mm"].to_numpy(float)
     y = group["ResultDisplay"].to_numpy(float)
     n = len(group)
-    out = dict(n=n, slope=None, intercept=None, pred_350=None, p_value=None, adj_mean=None,
+    out = dict(n=counted, slope=None, intercept=None, pred_350=None, p_value=None, adj_mean=None,
                adj_se=None)
     if n < 2 or np.isnan(x).any() or np.isnan(y).any() or x.min() == x.max():
         return out
@@ -182,7 +184,7 @@ def test_attach_region_matches_catalog_lookup(spark, data_root, folder):
         if found is not None and not pd.isna(found):
             return str(found)
         first = code[:1] if isinstance(code, str) else ""
-        return first if first in "123456789" and first else None
+        return first if first in "0123456789" and first else None
 
     expected = wq.assign(Region=[region(c) for c in wq["StationCode"]])
     actual = chemistry.attach_region_query(spark, data_dir).toPandas()

@@ -14,6 +14,9 @@ from sluice.plans import chemistry, habitat, tissue
 
 from .frames import assert_same_rows, duckdb_frame
 
+# Text that means "no value"; it becomes NULL before any rule looks at it.
+MISSING = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+           "<NA>", "N/A", "NA", "NULL", "NaN", "nan", "null"]
 SCRUB = str.maketrans({c: " " for c in "\t\r\n\f\x0b|\""})
 
 
@@ -85,6 +88,7 @@ def test_grades_match_plain_python(spark, data_root, folder):
     for rec in raw.to_dict("records"):
         rec = {k: (None if (isinstance(v, float) and math.isnan(v) and k != "Result") else v)
                for k, v in rec.items()}
+        rec = {k: (None if isinstance(v, str) and v in MISSING else v) for k, v in rec.items()}
         rec = {k: (v.translate(SCRUB) if isinstance(v, str) else v) for k, v in rec.items()}
         rec["TargetLatitude"] = _number(rec["TargetLatitude"])
         rec["TargetLongitude"] = _number(rec["TargetLongitude"], negate_lost_sign=True)
@@ -113,6 +117,7 @@ def test_habitat_grades_match_plain_python(spark, data_root, folder):
     for rec in raw.to_dict("records"):
         rec = {k: (None if (isinstance(v, float) and math.isnan(v) and k != "Result") else v)
                for k, v in rec.items()}
+        rec = {k: (None if isinstance(v, str) and v in MISSING else v) for k, v in rec.items()}
         rec = {k: (v.translate(SCRUB) if isinstance(v, str) else v) for k, v in rec.items()}
         rec["TargetLatitude"] = _number(rec["TargetLatitude"])
         rec["TargetLongitude"] = _number(rec["TargetLongitude"], negate_lost_sign=True)
@@ -140,6 +145,7 @@ def test_tissue_grades_match_plain_python(spark, data_root, folder):
     for rec in raw.to_dict("records"):
         rec = {k: (None if (isinstance(v, float) and math.isnan(v) and k != "Result") else v)
                for k, v in rec.items()}
+        rec = {k: (None if isinstance(v, str) and v in MISSING else v) for k, v in rec.items()}
         rec = {k: (v.translate(SCRUB) if isinstance(v, str) else v) for k, v in rec.items()}
         rec["TargetLatitude"] = _number(rec["TargetLatitude"])
         rec["TargetLongitude"] = _number(rec["TargetLongitude"], negate_lost_sign=True)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .centroid_clusters import cluster_vectors
 from .decontamination import benchmark_passages
 from .exact_topk import nearest_vectors
 from .language_id import fit_language_model, identify_languages
@@ -15,6 +16,8 @@ from .similarity_join import link_documents
 from .staging import new_folder, stored
 from .token_files import read_token_files, write_token_files
 from .token_ids import tokenizer_file
+from .whitening import whiten
+from .window_packing import fill_windows
 
 
 PSEUDONYM_KEY = "spark.sluice.pseudonymKey"
@@ -75,3 +78,18 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors of each fiftieth vector."""
     return nearest_vectors(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector on the four leading principal components, at unit variance."""
+    return whiten(_table(spark, data_dir, "embeddings"))
+
+
+def filled_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in training windows of at most 2048 tokens."""
+    return fill_windows(_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def clustered_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's cluster among 16, after three rounds."""
+    return cluster_vectors(_table(spark, data_dir, "embeddings"))

@@ -77,8 +77,8 @@ CATALOG_GRADES = [
     "Passed", "Some review needed", "Spatial accuracy unknown",
     "Unknown data quality", "Extensive review needed", "Not assessed",
 ]
-# Grades that tissue averaging leaves out.
-TISSUE_DENIED_GRADES = ["MetaData", "Reject record"]
+# Grades that averages and other analyses leave out.
+DENIED_GRADES = ["MetaData", "Reject record"]
 
 # Program settings of the monitoring database these jobs serve.
 DEFAULT_PROGRAM = "Statewide Ambient Monitoring Program"

@@ -23,6 +23,12 @@ def slope_p_value(r2: Column, n: Column) -> Column:
     return F.when((n >= 3) & r2.isNotNull(), F.least(F.greatest(p, F.lit(0.0)), F.lit(1.0)))
 
 
+def normal_two_sided(z: Column) -> Column:
+    """Probability that a standard normal value is at least as far from 0 as ``z``."""
+    return F.reflect(F.lit("org.apache.commons.math3.special.Erf"), F.lit("erfc"),
+                     (F.abs(z) / math.sqrt(2.0)).cast("double")).cast("double")
+
+
 def normal_quantile(p: Column) -> Column:
     """Standard normal quantile, sqrt 2 * erfInv(2p - 1)."""
     inv = F.reflect(F.lit("org.apache.commons.math3.special.Erf"), F.lit("erfInv"),

@@ -29,6 +29,12 @@ def dedupe_ignoring(df: DataFrame, ignore: list[str], order_by: str) -> DataFram
                         for c in df.columns])
 
 
+def version_order(df: DataFrame, key: str, version: str, prefer: list[str] | None = None) -> Column:
+    """A row without its ``key`` as a struct that is greater the later its version is."""
+    order = [version] + [c for c in prefer or [] if c != version]
+    return F.struct(*[_q(c) for c in order + [c for c in df.columns if c not in order and c != key]])
+
+
 def latest_version(df: DataFrame, key: str, version: str, prefer: list[str] | None = None) -> DataFrame:
     """One row per ``key``: the greatest ``version`` (NULL loses), then the greatest ``prefer`` values.
 
@@ -36,10 +42,7 @@ def latest_version(df: DataFrame, key: str, version: str, prefer: list[str] | No
     independent of input order, batching and repetition (merging is
     associative, commutative and idempotent).
     """
-    prefer = prefer or []
-    order = [version] + [c for c in prefer if c != version]
-    others = [c for c in df.columns if c not in order and c != key]
-    best = F.max(F.struct(*[_q(c) for c in order + others])).alias("__best")
+    best = F.max(version_order(df, key, version, prefer)).alias("__best")
     out = df.groupBy(_q(key)).agg(best)
     return out.select(*[_q(c) if c == key else F.col(f"__best.`{c}`").alias(c) for c in df.columns])
 

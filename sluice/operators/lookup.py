@@ -55,3 +55,12 @@ def lookup_join(left: DataFrame, right: DataFrame, left_on: str | Column, right_
     lk = "__left_key"
     joined = left.withColumn(lk, lkey).join(r, F.col(lk) == F.col(key), how)
     return joined.drop(lk, key)
+
+
+def null_safe_join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+    """Left join on ``on`` with NULL keys matching NULL keys; right key columns dropped."""
+    r = right.select(*[F.col(c).alias(f"__r{i}") if c in on else F.col(c)
+                       for i, c in enumerate(right.columns)])
+    names = {c: f"__r{i}" for i, c in enumerate(right.columns) if c in on}
+    cond = [left[c].eqNullSafe(r[names[c]]) for c in on]
+    return left.join(r, cond, "left").drop(*names.values())

@@ -125,10 +125,11 @@ def toxicity_screens(drop_stations: list[str] | None = None) -> list[tuple[str,
     c = F.col
     return [
         ("qa_station", code_in(c("StationCode"), drop_stations)),
-        ("duplicate_sample", _true(c("SampleTypeCode") == config.DUPLICATE_SAMPLE_TYPE)),
-        ("sentinel_mean", is_sentinel(c("Mean"))),
+        ("field_duplicate", _true(c("SampleTypeCode") == config.DUPLICATE_SAMPLE_TYPE)),
+        ("sentinel_result", is_sentinel(c("Mean"))),
         ("blank_matrix", blank_matrix(c("MatrixName"))),
-        ("missing_date", any_null(c("SampleDate"), c("TargetLatitude"), c("TargetLongitude"))),
+        ("missing_date", c("SampleDate").isNull() | missing_number(c("TargetLatitude"))
+         | missing_number(c("TargetLongitude"))),
         ("not_first_replicate", not_first_replicate(c("CollectionReplicate"), c("LabReplicate"))),
     ]
 
@@ -136,11 +137,12 @@ def toxicity_screens(drop_stations: list[str] | None = None) -> list[tuple[str,
 def tissue_screens() -> list[tuple[str, Column]]:
     c = F.col
     return [
-        ("denied_grade", code_in(c("DataQuality"), config.TISSUE_DENIED_GRADES)),
+        ("grade", code_in(c("DataQuality"), config.DENIED_GRADES)),
         ("not_first_replicate", not_first_replicate(c("CollectionReplicate"), c("CompositeReplicate"),
                                                     c("ResultsReplicate"))),
         ("unusable_result", unusable_result(c("Result"), c("MDL"), negative_is_missing=True)),
         ("empty_qualified", empty_qualified(c("Result"), c("ResultQualCode"), ["=", "NR"])),
         ("missing_date", c("SampleDate").isNull()),
         ("dry_weight", code_in(c("Unit"), config.DRY_WEIGHT_UNITS)),
+        ("no_fish_kind", ~_true(c("NumberFishperComp") >= 1)),
     ]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from .. import config
 from ..functions.nondetect import substitute_nondetects
-from ..functions.text import format_timestamp, normalize_matrix, scrub_text
+from ..functions.text import format_timestamp, normalize_matrix, scrub_text, strip_apostrophes
 from ..operators.dedupe import latest_version
 from ..operators.enrich import (attach_analyte_groups, attach_region, attach_site_category,
                                 flag_programs)
@@ -29,27 +29,41 @@ EXPORT_COLUMNS = [
     "Bioassessment", "Bioaccumulation", "Fhab", "Spot", "StationCategory", "DataQuality",
 ]
 
+# What grading, screening and display read of a result. Analyses take only these along when they
+# look for the latest versions; free text and laboratory dates stay where they are.
+RESULT_COLUMNS = [
+    "ResultRowID", "LastUpdateDate", "Result", "StationCode", "TargetLatitude", "TargetLongitude",
+    "SampleDate", "SampleTypeCode", "CollectionReplicate", "ResultsReplicate", "MatrixName", "Analyte",
+    "Unit", "ResultQualCode", "MDL", "QACode", "BatchVerification",
+]
+
 SCREEN_RULES = ["qa_station", "brk_code", "sentinel_result", "matrix_not_water_or_sediment",
                 "blank_matrix", "unusable_result", "empty_qualified", "missing_date",
                 "not_first_replicate", "kept"]
 
 
-def build_chemistry(graded: DataFrame, groups: DataFrame, catalog: DataFrame,
-                    sites: DataFrame, flag_lists: dict[str, list[str]] | None = None) -> DataFrame:
-    """Screen graded chemistry and add display value, censoring, groups, region, flags, category.
+def shown_chemistry(graded: DataFrame) -> DataFrame:
+    """The graded rows that pass the export's screens, with date text, display value and censoring.
 
     Reject records are kept: the dashboard shows them with their grade.
     """
     df = apply_screens(graded, chemistry_screens())
     nd = substitute_nondetects(F.col("Result"), F.col("ResultQualCode"), F.col("MDL"))
-    df = df.withColumns({
+    analyte = strip_apostrophes(F.col("Analyte"))
+    return df.withColumns({
         "SampleDate": format_timestamp(F.col("SampleDate")),
         "ResultDisplay": nd["value"],
         "DisplayText": nd["note"],
         "Censored": nd["nd"] == 1,
-        "AnalyteDisplay": F.col("Analyte"),
+        "Analyte": analyte,
+        "AnalyteDisplay": analyte,
     })
-    df = attach_analyte_groups(df, groups)
+
+
+def build_chemistry(graded: DataFrame, groups: DataFrame, catalog: DataFrame,
+                    sites: DataFrame, flag_lists: dict[str, list[str]] | None = None) -> DataFrame:
+    """The published chemistry rows: those shown, with groups, region, flags and site category."""
+    df = attach_analyte_groups(shown_chemistry(graded), groups)
     df = df.withColumn("MatrixDisplay", normalize_matrix(F.col("MatrixName")))
     df = attach_region(df, catalog)
     df = flag_programs(df, flag_lists)
@@ -171,8 +185,13 @@ def attach_analyte_groups_query(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def latest_result_rows(rows: DataFrame) -> DataFrame:
-    """One row per ResultRowID: its latest version (see ``latest_version``)."""
-    return latest_version(rows, "ResultRowID", "LastUpdateDate", ["Result"])
+    """One row per ResultRowID: its latest version (see ``latest_version``).
+
+    Equally late versions are told apart by the columns that decide what is published,
+    so the same one is taken whichever other columns ``rows`` has.
+    """
+    return latest_version(rows, "ResultRowID", "LastUpdateDate",
+                          [c for c in RESULT_COLUMNS[2:] if c in rows.columns])
 
 
 def merge_revisions(spark: SparkSession, table_root: str, batch: DataFrame,
@@ -266,16 +285,16 @@ SELECT ResultRowID, LastUpdateDate, Result, QACode, StationCode, Analyte
 FROM (
   SELECT *, row_number() OVER (
     PARTITION BY ResultRowID
-    ORDER BY LastUpdateDate DESC NULLS LAST, Result DESC NULLS LAST, Program DESC NULLS LAST,
-             ParentProject DESC NULLS LAST, ProjectCode DESC NULLS LAST,
-             StationCode DESC NULLS LAST, StationName DESC NULLS LAST,
-             TargetLatitude DESC NULLS LAST, TargetLongitude DESC NULLS LAST,
-             SampleDate DESC NULLS LAST, CollectionDepth DESC NULLS LAST,
+    ORDER BY LastUpdateDate DESC NULLS LAST, Result DESC NULLS LAST,
+             StationCode DESC NULLS LAST, TargetLatitude DESC NULLS LAST,
+             TargetLongitude DESC NULLS LAST, SampleDate DESC NULLS LAST,
              SampleTypeCode DESC NULLS LAST, CollectionReplicate DESC NULLS LAST,
              ResultsReplicate DESC NULLS LAST, MatrixName DESC NULLS LAST,
              Analyte DESC NULLS LAST, Unit DESC NULLS LAST, ResultQualCode DESC NULLS LAST,
-             MDL DESC NULLS LAST, RL DESC NULLS LAST, QACode DESC NULLS LAST,
-             BatchVerification DESC NULLS LAST, SampleComments DESC NULLS LAST,
+             MDL DESC NULLS LAST, QACode DESC NULLS LAST, BatchVerification DESC NULLS LAST,
+             Program DESC NULLS LAST, ParentProject DESC NULLS LAST, ProjectCode DESC NULLS LAST,
+             StationName DESC NULLS LAST, CollectionDepth DESC NULLS LAST, RL DESC NULLS LAST,
+             SampleComments DESC NULLS LAST,
              CalibrationDate DESC NULLS LAST, PrepPreservationDate DESC NULLS LAST,
              DigestExtractDate DESC NULLS LAST, AnalysisDate DESC NULLS LAST) AS rn
   FROM wq_results)

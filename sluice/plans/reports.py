@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import config, schemas
-from ..operators.dedupe import duplicate_ids, latest_version
+from ..operators.dedupe import duplicate_ids
 from ..operators.quality import unknown_qa_codes as unknown_codes
 from ..sources.tables import stored_schema
-from .chemistry import chemistry_export_from, graded_chemistry
+from .chemistry import chemistry_export_from, graded_chemistry, latest_result_rows
 from .common import Tables
 from .habitat import graded_habitat
 from .tissue import graded_tissue
@@ -129,8 +129,7 @@ def result_percentiles_approx(spark: SparkSession, data_dir: str,
 def station_analyte_annual_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published chemistry (latest version of each result) per station, analyte, unit and year."""
     t = Tables(spark, data_dir)
-    current = chemistry_export_from(t, raw=latest_version(t.wq_results, "ResultRowID",
-                                                          "LastUpdateDate", ["Result"]))
+    current = chemistry_export_from(t, raw=latest_result_rows(t.wq_results))
     disp = F.col("ResultDisplay")
     year = F.year(F.to_timestamp("SampleDate", "yyyy-MM-dd'T'HH:mm:ss"))
     return (current.groupBy("StationCode", "Analyte", "Unit", year.alias("year"))

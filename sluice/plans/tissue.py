@@ -45,14 +45,13 @@ def composites_of(screened: DataFrame) -> DataFrame:
     return screened.filter(F.col("CompositeIndividual") == "Composite")
 
 
-def build_tissue_summary(screened: DataFrame, catalog: DataFrame, sites: DataFrame,
-                         flag_lists: dict[str, list[str]] | None = None) -> DataFrame:
-    """Individual-fish estimates and composite averages, rounded and enriched for publication."""
+def shown_tissue(screened: DataFrame) -> DataFrame:
+    """Individual-fish estimates and composite averages, rounded, with display columns."""
     individual = individual_averages(individual_group_stats(individuals_of(screened)))
     composite = average_composites_annual(average_composite_sets(composites_of(screened)))
     df = individual.unionByName(composite.select(*individual.columns))
     censored = F.col("ND_in_Avg") > 0
-    df = df.withColumns({
+    return df.withColumns({
         "Result": round_half_even(F.col("Result")),
         "TLAvgLength_mm": round_half_even(F.col("TLAvgLength_mm")),
         "Censored": censored,
@@ -63,7 +62,12 @@ def build_tissue_summary(screened: DataFrame, catalog: DataFrame, sites: DataFra
         "AnalyteDisplay": F.col("DWC_AnalyteWFraction"),
         "LastSampleDate": F.date_format("LatestDate", "yyyy-MM-dd'T'HH:mm:ss"),
     })
-    df = attach_region(df, catalog)
+
+
+def build_tissue_summary(screened: DataFrame, catalog: DataFrame, sites: DataFrame,
+                         flag_lists: dict[str, list[str]] | None = None) -> DataFrame:
+    """The published tissue averages: those shown, with region, flags and site category."""
+    df = attach_region(shown_tissue(screened), catalog)
     df = flag_programs(df, flag_lists, parent="ParentProjectName")
     return attach_site_category(df, sites)
 
@@ -157,20 +161,18 @@ FROM tissue_results WHERE ProgramName = 'Statewide Ambient Monitoring Program'
 """
 
 
-TISSUE_SCREEN_RULES = ["denied_grade", "not_first_replicate", "unusable_result",
-                       "empty_qualified", "missing_date", "dry_weight", "not_one_kind", "kept"]
+TISSUE_SCREEN_RULES = ["grade", "not_first_replicate", "unusable_result", "empty_qualified",
+                       "missing_date", "dry_weight", "no_fish_kind", "kept"]
 
 
 def tissue_screening_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many graded tissue results each screen removes before averaging, every rule listed.
 
-    Rows that pass every screen but are neither an individual fish nor a
-    composite (no or zero fish count) are charged to ``not_one_kind``.
+    Rows that are neither an individual fish nor a composite (no or zero fish
+    count) are charged to ``no_fish_kind``.
     """
     graded = graded_tissue(Tables(spark, data_dir))
-    fish = F.col("NumberFishperComp")
-    screens = tissue_screens() + [("not_one_kind", ~F.coalesce(fish >= 1, F.lit(False)))]
-    counts = (graded.withColumn("rule", first_screen(screens))
+    counts = (graded.withColumn("rule", first_screen(tissue_screens()))
               .groupBy("rule").agg(F.count(F.lit(1)).alias("n")))
     rules = spark.createDataFrame([(r,) for r in TISSUE_SCREEN_RULES], "rule string")
     return (rules.join(F.broadcast(counts), "rule", "left")

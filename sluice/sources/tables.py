@@ -73,29 +73,35 @@ def null_tokens_to_null(df: DataFrame, tokens: list[str] | None = None,
         else F.col(f"`{c}`") for c in df.columns])
 
 
+def read_value(text: Column, kind: T.DataType) -> Column:
+    """Text as a value of ``kind``; NULL where it is none. Whole numbers may be written like 3.0."""
+    if isinstance(kind, (T.IntegerType, T.LongType)):
+        decimal = text.try_cast("decimal(38,6)")
+        return F.coalesce(text.try_cast(kind), F.when(decimal == F.floor(decimal), decimal).try_cast(kind))
+    return text.try_cast(kind)
+
+
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
              tokens: list[str] | None = None) -> DataFrame:
-    """Read headed CSV files (quoted fields may span lines) with explicit null tokens.
-
-    Columns are read as text and cast by name with ``try_cast`` so a bad value
-    becomes NULL instead of failing the job. A multi-line CSV file cannot be
-    split, so large inputs should be staged to Parquet once.
+    """Read headed CSV files, with the columns that their header names.
+
+    Columns of ``schema`` come first and get its types: a value that can't be read
+    becomes NULL and its row stays, and a column that the files lack is NULL. All
+    other columns follow as text. A field equal to a null token is NULL; other text
+    is as delivered, with line breaks, quotes, backslashes and outer white space.
+    Files in one folder whose headers differ raise an error instead of shifting
+    columns. A field may span lines, so a file is read by one task: large deliveries
+    come as many files, or are staged to Parquet once.
     """
-    raw = (spark.read.option("header", True).option("multiLine", True)
-           .option("escape", '"').option("nullValue", None)
-           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .csv(path))
-    raw = null_tokens_to_null(raw, tokens)
+    raw = null_tokens_to_null(
+        spark.read.option("header", True).option("enforceSchema", False).option("multiLine", True)
+        .option("lineSep", "\n").option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path), tokens)
     if schema is None:
         return raw
-    cols: list[Column] = []
-    for f in schema.fields:
-        if f.name in raw.columns:
-            cols.append(F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name))
-        else:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    extra = [F.col(f"`{c}`") for c in raw.columns if c not in schema.fieldNames()]
-    return raw.select(*cols, *extra)
+    known = [(read_value(F.col(f"`{f.name}`"), f.dataType) if f.name in raw.columns
+              else F.lit(None).cast(f.dataType)).alias(f.name) for f in schema.fields]
+    return raw.select(*known, *[F.col(f"`{c}`") for c in raw.columns if c not in schema.fieldNames()])
 
 
 def scan_jdbc(spark: SparkSession, url: str, table: str, columns: list[str] | None = None,

@@ -9,9 +9,8 @@ import pandas as pd
 import pytest
 
 from sluice import config
-from sluice.operators.dedupe import latest_version
 from sluice.plans import reports
-from sluice.plans.chemistry import chemistry_export_from, graded_chemistry
+from sluice.plans.chemistry import chemistry_export_from, graded_chemistry, latest_result_rows
 from sluice.plans.common import Tables
 from sluice.plans.habitat import graded_habitat
 from sluice.plans.tissue import graded_tissue
@@ -108,8 +107,7 @@ def test_unknown_qa_codes(spark, data_root, folder):
 def test_station_analyte_annual_stats(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
     t = Tables(spark, data_dir)
-    current = chemistry_export_from(t, raw=latest_version(t.wq_results, "ResultRowID",
-                                                          "LastUpdateDate", ["Result"]))
+    current = chemistry_export_from(t, raw=latest_result_rows(t.wq_results))
     pub = current.select("StationCode", "Analyte", "Unit", "SampleDate", "Censored",
                          "ResultDisplay", "DataQuality").toPandas()
     pub["year"] = pd.to_datetime(pub["SampleDate"], format="%Y-%m-%dT%H:%M:%S").dt.year.astype("Int64")

@@ -12,7 +12,7 @@ from pyspark.sql.utils import AnalysisException
 
 from sluice import schemas
 from sluice.operators.dedupe import dedupe_ignoring, latest_version
-from sluice.plans import chemistry, reports
+from sluice.plans import chemistry, reports, stations, tissue, toxicity
 from sluice.sources.current_table import read_current
 from sluice.sources.snapshots import publish, read_snapshot, write_snapshot
 from sluice.streaming import chemistry as stream
@@ -113,19 +113,22 @@ def test_refresh_writes_every_step_and_resumes(spark, sf0001):
     from sluice.plans.refresh import STEPS, run_refresh
     out = tempfile.mkdtemp(prefix="refresh-")
     first = run_refresh(spark, sf0001, out, "2026-07-01").collect()
-    marker = os.path.join(out, "tables", "run_date=2026-07-01", "chemistry_graded", "_SUCCESS")
+    marker = os.path.join(out, "tables", "run_date=2026-07-01", "chemistry_quality_grade", "_SUCCESS")
     stamp = os.path.getmtime(marker)
     completed = os.path.join(out, "completed", "run_date=2026-07-01", "run=0")
     os.remove(os.path.join(completed, "finished"))  # as if the run had stopped at its end
     again = run_refresh(spark, sf0001, out, "2026-07-01").collect()
     assert [r.step for r in first] == [r.step for r in again] == STEPS
     assert not any(r.resumed for r in first) and all(r.rows >= 0 for r in first)
-    assert all(r.resumed and r.rows is None for r in again)
+    assert all(r.resumed for r in again)
+    assert [r.rows for r in again] == [r.rows for r in first]
     assert os.path.getmtime(marker) == stamp  # the completed step was not redone
     rows = {r.step: r.rows for r in first}
     graded = spark.read.parquet(os.path.join(out, "tables", "run_date=2026-07-01",
-                                             "chemistry_graded")).count()
-    assert rows["chemistry_graded"] == graded
+                                             "chemistry_quality_grade")).count()
+    assert rows["chemistry_quality_grade"] == graded
+    kept = spark.read.parquet(os.path.join(out, "log", "run_date=2026-07-01")).collect()
+    assert sorted(map(tuple, kept)) == sorted(map(tuple, again))
     # A run stopped before the chemistry export recorded its completion redoes only that step.
     os.remove(os.path.join(completed, "finished"))
     os.remove(os.path.join(completed, "chemistry_export"))
@@ -141,6 +144,10 @@ def test_refresh_writes_every_step_and_resumes(spark, sf0001):
     from sluice.plans.refresh import read_published
     back = read_published(spark, os.path.join(out, "published"), "chemistry_export", "2026-07-01", export.schema)
     assert_same_rows(back.toPandas(), export.toPandas())
+    for step, query in {"station_catalog": stations.station_catalog, "tissue_summary": tissue.tissue_summary,
+                        "toxicity_extract": toxicity.toxicity_extract, "chemistry_extract": chemistry.chemistry_extract,
+                        "tissue_model_diagnostics": tissue.tissue_model_diagnostics}.items():
+        assert rows[step] == query(spark, sf0001).count()
     # After a finished run the same date is done again.
     assert not any(r.resumed for r in run_refresh(spark, sf0001, out, "2026-07-01").collect())
 

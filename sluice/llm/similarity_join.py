@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .components import connected_components
+from .key_filter import may_hold
 from .staging import stored
 from .word_hashes import mix, shingle_set, text_words
 
@@ -41,7 +42,7 @@ REMEMBERED_SETS = 1 << 20
 
 _SUMMARY = "doc_id long, set_key long, n_shingles long, least_shared int"
 _SIGNATURES = "set_key long, signatures array<long>"
-_SEGMENTS = "set_key long, n_shingles long, depth int, part int, shingles array<long>"
+_SEGMENTS = "doc_id long, set_key long, n_shingles long, depth int, part int, shingles array<long>"
 
 
 def _size_classes() -> list[int]:
@@ -145,31 +146,33 @@ def set_signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.select("text").mapInArrow(sign, _SIGNATURES)
 
 
-def stored_segments(docs: DataFrame, words: int) -> DataFrame:
-    """The n-grams of each document (doc_id, text, set_key), cut into 2**depth fragments."""
+def set_segments(docs: DataFrame, words: int) -> DataFrame:
+    """The n-grams of each document (doc_id, text), cut into 2**depth fragments."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, sizes, depths, parts, rows = [], [], [], [], []
-            for key, (hashes, _) in zip(batch.column(1).to_pylist(), text_words(batch.column(0)), strict=True):
+            ids, keys, sizes, depths, parts, rows = [], [], [], [], [], []
+            for doc, (hashes, _) in zip(batch.column(0).to_pylist(), text_words(batch.column(1)), strict=True):
                 shingles = shingle_set(hashes, words)
-                if not len(shingles) or set_key(shingles) != key:
-                    continue  # another row with the id of the document asked for
+                if not len(shingles):
+                    continue
+                key = set_key(shingles)
                 depth = max(0, (len(shingles) - 1).bit_length() - STORED_FRAGMENT.bit_length() + 1)
                 edges = np.searchsorted(shingles >> np.uint64(1), np.arange(1, 1 << depth, dtype=np.uint64)
                                         << np.uint64(63 - depth))
                 for part, segment in enumerate(np.split(shingles, edges)):
+                    ids.append(doc)
                     keys.append(key)
                     sizes.append(len(shingles))
                     depths.append(depth)
                     parts.append(part)
                     rows.append(segment)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()), pa.array(depths, pa.int32()),
-                 pa.array(parts, pa.int32()), _long_lists(rows)],
-                ["set_key", "n_shingles", "depth", "part", "shingles"])
+                [pa.array(ids, pa.int64()), pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()),
+                 pa.array(depths, pa.int32()), pa.array(parts, pa.int32()), _long_lists(rows)],
+                ["doc_id", "set_key", "n_shingles", "depth", "part", "shingles"])
 
-    return docs.select("text", "set_key").mapInArrow(cut, _SEGMENTS)
+    return docs.select("doc_id", "text").mapInArrow(cut, _SEGMENTS)
 
 
 def _can_link(percent: int) -> Column:
@@ -237,7 +240,10 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     sizes = summary.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.min("least_shared").alias("least"))
     candidates = stored(sizes.join(counts, "set_key").where("shared >= least").select(
         "set_key", "doc_id", (F.col("shared") - F.col("least") + 1).alias("first_keys")), "candidates")
-    segments = stored(stored_segments(texts.join(candidates.drop("first_keys"), "doc_id"), words), "shingles")
+    # Few documents are candidates; the texts of others stay where they are.
+    chosen = candidates.select("doc_id", "set_key")
+    cut = set_segments(texts.where(may_hold(chosen.select("doc_id"))(F.col("doc_id"))), words)
+    segments = stored(cut.join(chosen, ["doc_id", "set_key"], "left_semi").drop("doc_id"), "shingles")
 
     # N-grams that no other candidate has lower the best similarity a set can reach.
     own = (segments.select("set_key", F.explode("shingles").alias("shingle"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.decontamination import without_benchmark
+from sluice.llm.key_filter import may_hold
 from sluice.llm.language_id import UNDETERMINED, fit_language_model, identify_languages
 from sluice.llm.packing import pack_documents
 from sluice.llm.pseudonyms import pseudonymise
@@ -35,15 +36,24 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     """Keep the document with the smallest id of each group of near copies.
 
     Near copies have sets of five-word shingles that are at least 80 % equal. Rows
-    are told apart by a key of their own, so different texts stay whether their ids
-    are equal or missing. Of near copies, one without an id stays only if none has one.
+    are told apart by id and text together, so different texts stay whether their ids
+    are equal or missing, and of equal rows one stays. Of near copies, one without an
+    id stays only if none has one. Texts without a word are no copies of each other.
     """
-    keyed = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "keyed")
+    keyed = docs.withColumn("__row", F.xxhash64("doc_id", "text"))
     groups = link_documents(keyed.select(F.col("__row").alias("doc_id"), "text"), words=5, percent=80)
-    first = (groups.select(F.col("doc_id").alias("__row"), "component_id").join(keyed.select("__row", "doc_id"), "__row")
-             .groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row")).alias("first"))
-             .select("first.__row"))
-    return keyed.join(first, "__row", "left_semi").select(docs.columns)
+    rows = (groups.where("n_shingles > 0").groupBy(F.col("doc_id").alias("__row"), "component_id")
+            .agg(F.count("*").alias("times")).join(keyed.select("__row", "doc_id").distinct(), "__row"))
+    first = rows.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row")).alias("first"))
+    # Rows that go, and those that stay once of several times. All others stay where they are.
+    judged = stored(rows.join(first, "component_id")
+                    .select("__row", (F.col("__row") == F.col("first.__row")).alias("stays"), "times")
+                    .where("not stays or times > 1"), "near-copies")
+    concerned = may_hold(judged.select("__row"))(F.col("__row"))
+    told = keyed.where(concerned).join(judged, "__row", "left")
+    return (keyed.where(~concerned).select(docs.columns)
+            .union(told.where("stays is null").select(docs.columns))
+            .union(told.where("stays").dropDuplicates(["__row"]).select(docs.columns)))
 
 
 def no_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html import unescape
 
 from pyspark.sql import DataFrame
@@ -15,17 +15,24 @@ _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
                     "s samp small span strike strong sub sup time tt u var wbr".split())
 
 #: Elements whose content is never part of an article.
-_NEVER = frozenset("head script style title nav footer aside form menu dialog template noscript iframe object svg "
-                   "math canvas audio video button select input textarea noembed noframes xmp".split())
-
-#: Words in a class, id or role that mark page furniture.
-_FURNITURE = frozenset(
-    "ad ads adv advert adverts advertisement advertising banner sponsor sponsored promo promotion "
-    "nav navbar navigation menu breadcrumb breadcrumbs toolbar pagination pager "
-    "header masthead footer sidebar aside widget related recommended "
-    "notice cookie cookies consent gdpr popup modal overlay alert disclaimer "
-    "comment comments disqus respond reply replies discussion "
-    "share sharing social newsletter subscribe subscription signup login search form".split())
+_NEVER = frozenset("head script style title nav footer aside menu dialog template noscript iframe object svg "
+                   "math canvas audio video button select input textarea label legend noembed noframes xmp".split())
+
+#: Words in a class, id or role that mark page furniture, whatever it holds.
+_CERTAIN = frozenset(
+    "ad ads adv advert adverts advertisement advertising sponsor sponsored "
+    "breadcrumb breadcrumbs pagination pager footer notice cookie cookies consent gdpr popup alert disclaimer "
+    "comment comments disqus respond reply replies subscribe subscription signup login".split())
+
+#: Words that mark page furniture, but are also given to wrappers of a whole page.
+_FURNITURE = _CERTAIN | frozenset(
+    "banner promo promotion nav navbar navigation menu toolbar header masthead sidebar aside widget related "
+    "recommended modal overlay discussion share sharing social newsletter search form".split())
+
+#: Words that an article's own headings and paragraphs may bear.
+_OF_TEXT = frozenset("header masthead notice alert disclaimer discussion search form menu navigation".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_TEXT = _HEADINGS | frozenset("p pre blockquote li dt dd td th figcaption caption".split()) | _INLINE
 
 #: A class such as "with-sidebar" or "has-comments" tells what an element has, not what it is.
 _HAS = frozenset("with without has have no not".split())
@@ -41,77 +48,98 @@ _SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr",
              "th": {"td", "th"}, "option": {"option"}}
 _SCOPES = frozenset("ul ol dl table article section main body div td th".split())
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>?", re.S)
-_MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+#: Comments, tags and declarations. Quotes count only after an equals sign, and what is never closed ends with
+#: the page. No part of a page is read twice.
+_TOKEN = re.compile(
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))"""
+    r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))?+)*+)(?:>|\Z)"""
+    r"""|<[!?][^>]*+>?""", re.S)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|([^\s>]++)))?""")
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+def _names(attributes: str) -> set[str]:
+    """The words in an element's class, id and role."""
+    words = [[name.lower() for name in _NAME.findall(mark)]
+             for name, *values in _ATTRIBUTE.findall(attributes) if name.lower() in ("class", "id", "role")
+             for mark in "".join(values).split()]
+    return {name for own in words if own and own[0] not in _HAS for name in own}
+
+
 class Node:
     """An element with its children (nodes and pieces of text) in page order."""
 
-    __slots__ = ("children", "furniture", "named", "parent", "tag")
-
-    def __init__(self, tag: str, parent: Node | None, marks: str = ""):
-        self.tag, self.parent, self.children = tag, parent, []
-        words = [[name.lower() for name in _NAME.findall(mark)]
-                 for found in _MARKS.findall(marks) for mark in " ".join(found).split()]
-        names = {name for own in words if own and own[0] not in _HAS for name in own}
-        self.named = named = tag not in ("html", "body") and not names.isdisjoint(_FURNITURE)
-        self.furniture = named or tag in _NEVER or tag == "header" and not _within(parent, "article")
-        if tag in ("article", "main") and not named:
+    __slots__ = ("certain", "children", "furniture", "in_article", "layers", "named", "parent", "spared", "tag")
+
+    def __init__(self, tag: str, parent: Node | None, attributes: str = ""):
+        self.tag, self.parent, self.children, self.spared = tag, parent, [], False
+        self.in_article = parent is not None and (parent.in_article or parent.tag == "article")
+        names = _names(attributes) if attributes and tag not in ("html", "body") else set()
+        if tag in _HEADINGS or self.in_article and tag in _TEXT:
+            names -= _OF_TEXT
+        elif self.in_article:
+            names.discard("header")
+        self.certain = not names.isdisjoint(_CERTAIN)
+        self.named = tag == "form" or not names.isdisjoint(_FURNITURE)
+        self.layers = self.named + (parent.layers if parent else 0)  # elements with furniture names, with this one
+        self.furniture = self.named or tag in _NEVER or tag == "header" and not self.in_article
+        if tag in ("article", "main") and not self.named:
             # A name such as "with-sidebar" on a wrapper of the article says nothing against it.
-            while parent is not None and parent.tag not in _NEVER:
-                parent.furniture, parent = False, parent.parent
+            while parent is not None and parent.tag not in _NEVER and not parent.spared:
+                parent.furniture, parent.spared, parent = False, True, parent.parent
 
 
-def _within(node: Node | None, tag: str) -> bool:
-    while node is not None:
-        if node.tag == tag:
-            return True
-        node = node.parent
-    return False
+class _Path:
+    """The open elements, with the places of each tag among them."""
 
+    def __init__(self, root: Node):
+        self.nodes, self.places = [root], {}
 
-def _close(node: Node, tags: set[str], scopes: frozenset[str] = frozenset()) -> Node:
-    """The parent of the innermost open element of ``tags``; the node itself if none is open."""
-    at = node
-    while at.parent is not None:
-        if at.tag in tags:
-            return at.parent
-        if at.tag in scopes:
-            break
-        at = at.parent
-    return node
+    def open(self, node: Node) -> None:
+        self.places.setdefault(node.tag, []).append(len(self.nodes))
+        self.nodes.append(node)
 
+    def _last(self, tags: Iterable[str]) -> int:
+        return max((self.places[tag][-1] for tag in tags if self.places.get(tag)), default=0)
 
-def parse(html: str) -> Node:
-    """The page's elements as a tree; missing and stray end tags are tolerated."""
-    root = node = Node("", None)
+    def close(self, tags: Iterable[str], scopes: frozenset[str] = frozenset()) -> None:
+        """Close the innermost open element of ``tags`` with all in it, unless one of ``scopes`` lies between."""
+        at = self._last(tags)
+        if at and at >= self._last(scopes):
+            for node in self.nodes[at:]:
+                self.places[node.tag].pop()
+            del self.nodes[at:]
+
+
+def parse(html: str) -> list[Node]:
+    """The page's elements in page order, the root first; missing and stray end tags are tolerated."""
+    root = Node("", None)
+    nodes, path = [root], _Path(root)
     at = 0
     while at < len(html):
         found = _TOKEN.search(html, at)
-        node.children.append(unescape(html[at:found.start() if found else len(html)]))
+        path.nodes[-1].children.append(unescape(html[at:found.start() if found else len(html)]))
         if not found:
             break
         at, tag = found.end(), (found[2] or "").lower()
         if not tag:
             continue
         if found[1]:
-            node = _close(node, {tag})
+            path.close((tag,))
             continue
         if tag in _SIBLINGS:
-            node = _close(node, _SIBLINGS[tag], _SCOPES)
+            path.close(_SIBLINGS[tag], _SCOPES)
         elif tag not in _INLINE and tag != "br":
-            node = _close(node, {"p"}, _SCOPES)
-        own = Node(tag, node, found[3])
-        node.children.append(own)
+            path.close(("p",), _SCOPES)
+        own = Node(tag, path.nodes[-1], found[3])
+        nodes.append(own)
+        own.parent.children.append(own)
         if tag in _RAW:
-            end = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
-            own.children.append(html[at:end.start() if end else len(html)])
+            end = re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?", re.I).search(html, at)
             at = end.end() if end else len(html)
         elif tag not in _VOID:
-            node = own
-    return root
+            path.open(own)
+    return nodes
 
 
 def _blocks(root: Node, named: bool = False) -> list[tuple[Node, str, int]]:
@@ -161,6 +189,15 @@ def _above(node: Node | None) -> Iterator[Node]:
         node = node.parent
 
 
+def _below(nodes: list[Node], tops: set[Node]) -> set[Node]:
+    """The elements of ``tops`` and all in them."""
+    found = set(tops)
+    for node in nodes if found else ():
+        if node.parent in found:
+            found.add(node)
+    return found
+
+
 def _best_container(blocks: list[tuple[Node, str, int]]) -> Node | None:
     """The element with the most points from paragraphs directly or one level below it."""
     scores: dict[Node, float] = {}
@@ -168,7 +205,7 @@ def _best_container(blocks: list[tuple[Node, str, int]]) -> Node | None:
     for node, text, linked in blocks:
         container = node.parent if node.tag in ("p", "pre", "blockquote", "li") and node.parent else node
         points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - linked / len(text))
-        points *= _NAMED_SHARE ** sum(around.named for around in _above(node))
+        points *= _NAMED_SHARE ** node.layers
         for share in (1, 0.5):
             if container is not None:
                 scores[container] = scores.get(container, 0.0) + points * share
@@ -178,16 +215,18 @@ def _best_container(blocks: list[tuple[Node, str, int]]) -> Node | None:
     return best
 
 
-def _spare_wrappers(root: Node) -> bool:
-    """Whether elements with furniture names hold most of the page's paragraphs; they then stay in the page."""
+def _spare_wrappers(nodes: list[Node], scope: Node) -> bool:
+    """Whether elements with furniture names hold most of the text in ``scope``; they then stay in the page."""
+    if not any(node.named and node.furniture and not node.certain for node in nodes):
+        return False
     sizes: dict[Node, int] = {}
-    counts: dict[Node, int] = {}
-    for node, text, linked in _blocks(root, named=True):
-        for around in _above(node):
-            sizes[around] = sizes.get(around, 0) + len(text) - linked
-            counts[around] = counts.get(around, 0) + 1
-    # One or two lines alone are a notice on a page without an article.
-    spared = [node for node, size in sizes.items() if node.named and 2 * size > sizes[root] and counts[node] > 2]
+    for node, text, linked in _blocks(scope, named=True):
+        sizes[node] = sizes.get(node, 0) + len(text) - linked
+    for node in reversed(nodes):
+        if node in sizes and node.parent:
+            sizes[node.parent] = sizes.get(node.parent, 0) + sizes[node]
+    spared = [node for node, size in sizes.items()
+              if node.named and node.furniture and not node.certain and 2 * size > sizes[scope]]
     for node in spared:
         node.furniture = False
     return bool(spared)
@@ -199,43 +238,42 @@ def main_text(html: str | None) -> str:
     Each paragraph gives its parent points for its length and commas, and its
     grandparent half of them, less the share of its text that is links. The article
     element around the best container is kept whole. On a page without one, the
-    best container is kept with its siblings that are not mostly links. There an
-    element with a furniture name only loses points if it holds most of the page's
-    paragraphs.
+    best container is kept with its siblings that are not mostly links. An element
+    whose name marks furniture is left out; if the name is one that wrappers of whole
+    pages have too and the element holds most of the text, it only loses points.
+    The time taken grows with the length of the page, however broken it is.
     """
     if not html:
         return ""
-    root = parse(html)
-    blocks = _blocks(root)
+    nodes = parse(html)
+    scope = nodes[0]
+    blocks = _blocks(scope)
     best = _best_container(blocks)
     article = next((node for node in _above(best) if node.tag in ("article", "main")), None)
     if article is not None:
-        return " ".join(text for node, text, _ in blocks if _is_below(node, {article}))
-    if _spare_wrappers(root):
-        blocks = _blocks(root)
+        scope = article
+        blocks = _blocks(scope)
+    if _spare_wrappers(nodes, scope):
+        blocks = _blocks(scope)
         best = _best_container(blocks)
     if best is None:
         return ""
     around = set(_above(best))
-    blocks = [block for block in blocks if all(node in around or not node.named for node in _above(block[0]))]
-    sizes: dict[Node, list[int]] = {}
+    left_out = _below(nodes, {node for node in nodes if node.named and node not in around})
+    blocks = [block for block in blocks if block[0] not in left_out]
+    if article is not None:
+        return " ".join(text for _, text, _ in blocks)
+    section: dict[Node, Node | None] = {}  # what holds each element beside the best container
+    for node in nodes:
+        section[node] = node if node.parent is best.parent else section.get(node.parent)
+    sizes: dict[Node | None, list[int]] = {}
     for node, text, linked in blocks:
-        for section in _above(node):
-            if section.parent is best.parent:
-                size = sizes.setdefault(section, [0, 0])
-                size[0] += len(text)
-                size[1] += linked
+        size = sizes.setdefault(section[node], [0, 0])
+        size[0] += len(text)
+        size[1] += linked
     kept = {best, *(node for node, (size, linked) in sizes.items()
-                    if linked < _LINKED_SHARE * size or node.tag in ("p", "h1", "h2", "h3"))}
-    return " ".join(text for node, text, _ in blocks if _is_below(node, kept))
-
-
-def _is_below(node: Node | None, kept: set[Node]) -> bool:
-    while node is not None:
-        if node in kept:
-            return True
-        node = node.parent
-    return False
+                    if node and (linked < _LINKED_SHARE * size or node.tag in ("p", "h1", "h2", "h3")))}
+    return " ".join(text for node, text, _ in blocks if section[node] in kept)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from time import process_time
 
 from pyspark.sql import functions as F
 
@@ -39,6 +40,42 @@ def test_pages_without_an_article_element_keep_their_whole_text():
     assert main_text('<body><div class="cookie-notice"><p>We use cookies, as all do.</p></div></body>') == ""
 
 
+def test_names_inside_an_article_leave_its_own_text_in():
+    page = """<body><article><h1 class="post-header">Title</h1><h2 class="section-header">Part</h2>
+      <p class="alert">Mind this.</p><p>And, of course, that.</p><div class="share-buttons"><p>Share it</p></div>
+      <div class="ad"><p>Buy, buy</p></div></article></body>"""
+    assert main_text(page) == "Title Part Mind this. And, of course, that."
+
+
+def test_a_form_around_the_page_leaves_the_article_in():
+    for article in ("article", "div"):
+        page = f"""<body><form action=/><input name=q><select><option>Red</select><{article}><h1>Title</h1>
+          <p>One, two and three.</p></{article}><label>Search</label><button>Go</button></form></body>"""
+        assert main_text(page) == "Title One, two and three."
+
+
+def test_quotes_count_only_around_attribute_values():
+    page = "<body><article><p title=it's>One</p><p title='a > b' data-x=\"c > d\">two</p><p data-id=ad>it's</p></article>"
+    assert main_text(page) == "One two it's"
+
+
+def test_broken_pages_take_time_in_proportion_to_their_length():
+    # Deliberately broken pages of about a million characters.
+    for page in ("<a " * 350_000, "<p>x" + "<a href='x " * 90_000, "<x>t" * 250_000, "<article>t" * 100_000,
+                 "<x>" * 150_000 + "<li></li>" * 60_000, "<!--" * 250_000, "<p " + "class=" * 160_000):
+        began = process_time()
+        main_text(page)
+        assert process_time() - began < 30, page[:20]
+
+
+def test_pages_come_back_one_by_one(spark):
+    # Made-up pages: repeated rows, a clashing column and an empty table.
+    rows = spark.createDataFrame([(1, "u", "<p>a, b</p>", "x"), (1, "u", "<p>a, b</p>", "x")],
+                                 "page_id int, url string, html string, text string")
+    assert [r.text for r in extract_main_text(rows).collect()] == ["a, b", "a, b"]
+    assert extract_main_text(rows.limit(0)).collect() == []
+
+
 def test_audit_finds_exactly_the_damaged_records(spark):
     rows = [(a, i * 100, f"record {a} {i}") for a in range(3) for i in range(200)]
     # Made-up damage: one record altered, one lost, one added.

@@ -21,6 +21,21 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 _FIRST_DAY, _DAYS = date(1900, 1, 1).toordinal(), 73049  # up to the end of 2099
 
+#: Letters and digits are permuted among those of their own kind.
+_ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+              "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ", "ÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞ")
+
+_MONTHS = {
+    "English": "january february march april may june july august september october november december".split(),
+    "French": "janvier février mars avril mai juin juillet août septembre octobre novembre décembre".split(),
+    "German": "januar februar märz april mai juni juli august september oktober november dezember".split(),
+    "Spanish": "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre".split(),
+}
+_ALL_MONTHS = frozenset(name for names in _MONTHS.values() for name in names)
+
+#: Telephone codes of countries: one digit, two digits, or else three.
+_COUNTRY = r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+
 
 def permute(value: int, size: int, key: bytes, kind: str) -> int:
     """A keyed permutation of the integers from 0 to ``size`` - 1.
@@ -42,7 +57,7 @@ def permute(value: int, size: int, key: bytes, kind: str) -> int:
 
 
 def _alphabet(char: str) -> str:
-    for letters in ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"):
+    for letters in _ALPHABETS:
         if char in letters:
             return letters
     return char
@@ -113,54 +128,106 @@ def _social(text: str, key: bytes) -> str | None:
 
 
 def _phone(text: str, key: bytes) -> str | None:
-    """Permute all digits after a country code, or after what marks a national number as one."""
-    code = re.match(r"(?:\+|00)\d{1,3}(?:[ .-]?\(0\)|(?=\D))|", text)[0]
-    if not 7 <= len(re.sub(r"\D", "", text[len(code):])) <= 14:
+    """Permute the national number after its first digit.
+
+    Country code, leading zero and separators stay, so that one number has one
+    pseudonym in all of its spellings.
+    """
+    country = re.match(rf"(?:\+|00){_COUNTRY}(?:\D?\(0\))?|1(?=(?:\D*\d){{10}}\Z)|", text)[0]
+    if not 7 <= len(re.sub(r"\D", "", text[len(country):])) <= 14:
         return None
-    code = code or re.match(r"0[1-9]|[6-9](?=(?:\D?\d){8}\Z)|", text)[0]
-    return code + _refill(text[len(code):], _characters(re.sub(r"\D", "", text[len(code):]), key, "phone"))
+    start = len(country) + re.match(r"\D*0?\D*", text[len(country):]).end()
+    digits = re.sub(r"\D", "", text[start:])
+    return text[:start] + _refill(text[start:], digits[0] + _characters(digits[1:], key, "phone"))
 
 
 def _address(text: str, key: bytes) -> str | None:
+    """Permute an IPv4 address, or an IPv6 address behind its first 16 bits."""
     try:
-        number = int(ipaddress.IPv4Address(text))
+        number, bits = int(ipaddress.ip_address(text)), 112 if ":" in text else 32
     except ValueError:
         return None
-    return str(ipaddress.IPv4Address(permute(number, 1 << 32, key, "address")))
+    if bits == 32:
+        return str(ipaddress.IPv4Address(permute(number, 1 << bits, key, "address")))
+    if not number >> bits or not re.search(r"\d", text):  # "::1" is no one's, "a::b" may be a name in a program
+        return None
+    network, rest = divmod(number, 1 << bits)
+    return str(ipaddress.IPv6Address((network << bits) + permute(rest, 1 << bits, key, "address")))
 
 
-def _date(text: str, key: bytes) -> str | None:
-    """Dates as year-month-day, day.month.year, month/day/year or else day/month/year, of 1900 to 2099."""
-    parts = [int(part) for part in re.split(r"\D", text)]
-    sign = re.search(r"\D", text)[0]
-    order = {"-": (0, 1, 2), ".": (2, 1, 0), "/": (2, 0, 1)}[sign]
-    day_first = sign == "/" and parts[0] > 12
-    if day_first:
-        order = (2, 1, 0)
+def _other_day(year: int, month: int, day: int, key: bytes) -> date | None:
+    """The pseudonym of a date from 1900 to 2099.
+
+    Days up to the 12th stay among themselves, so that day/month/year never turns
+    into what reads as month/day/year.
+    """
     try:
-        day = date(*(parts[i] for i in order)).toordinal() - _FIRST_DAY
+        number = date(year, month, day).toordinal() - _FIRST_DAY
     except ValueError:
         return None
-    if not 0 <= day < _DAYS:
+    if not 0 <= number < _DAYS:
         return None
     while True:
-        day = permute(day, _DAYS, key, "date")
-        new = date.fromordinal(_FIRST_DAY + day)
-        if not day_first or new.day > 12:  # else it would read as month/day/year
-            break
-    values = dict(zip(order, (f"{new.year:04d}", f"{new.month:02d}", f"{new.day:02d}"), strict=True))
+        number = permute(number, _DAYS, key, "date")
+        new = date.fromordinal(_FIRST_DAY + number)
+        if (new.day > 12) == (day > 12):
+            return new
+
+
+def _date(text: str, key: bytes) -> str | None:
+    """Dates as year-month-day, year/month/day, day.month.year, month/day/year or else day/month/year."""
+    parts = re.split(r"\D", text)
+    sign = re.search(r"\D", text)[0]
+    if len(parts[0]) == 4:
+        order = (0, 1, 2)
+    elif sign == "." or int(parts[0]) > 12:
+        order = (2, 1, 0)
+    else:
+        order = (2, 0, 1)
+    new = _other_day(*(int(parts[i]) for i in order), key)
+    if new is None:
+        return None
+    width = min(map(len, parts))  # 3/7/1999 or 03/07/1999
+    values = dict(zip(order, (f"{new.year:04d}", f"{new.month:0{width}d}", f"{new.day:0{width}d}"), strict=True))
     return sign.join(values[i] for i in range(3))
 
 
+def _written_date(text: str, key: bytes) -> str | None:
+    """Dates with the month's name, which stays in its language and case."""
+    day, year = re.findall(r"\d+", text)
+    name = max(re.findall(r"[^\W\d_]+", text), key=lambda word: (word.lower() in _ALL_MONTHS, len(word)))
+    spoken = [names for names in _MONTHS.values() if name.lower() in names]
+    if not spoken:
+        return None
+    # German and other languages share names; German has a point after the day.
+    names = _MONTHS["German"] if _MONTHS["German"] in spoken and f"{day}." in text else spoken[0]
+    new = _other_day(int(year), names.index(name.lower()) + 1, int(day), key)
+    if new is None:
+        return None
+    month = names[new.month - 1]
+    month = month.upper() if name.isupper() else month.capitalize() if name[0].isupper() else month
+    ending = {1: "st", 2: "nd", 3: "rd"}.get(new.day % 10 if new.day // 10 != 1 else 0, "th")
+    text = re.sub(r"(?<!\d)\d{1,2}(st|nd|rd|th|er)?(?!\d)",
+                  lambda found: f"{new.day}{ending if found[1] and found[1] != 'er' else ''}", text)
+    return re.sub(r"\d{4}", f"{new.year:04d}", text).replace(name, month)
+
+
 def _email(text: str, key: bytes) -> str:
     name, _, host = text.rpartition("@")
     return f"{_characters(name, key, 'email')}@{host}"
 
 
-def _secret(text: str, key: bytes) -> str:
-    """Permute the value after the name and sign that announce it."""
-    value = re.search(r"[^\s=:\"']+\Z", text)[0]
-    return text[:-len(value)] + _characters(value, key, "secret")
+#: How well-known kinds of keys and tokens begin.
+_STARTS = r"(?:AKIA|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|AIza|[Bb]earer +)"
+
+
+def _secret(text: str, key: bytes) -> str | None:
+    """Permute the value after the name, sign or beginning that announces it."""
+    value = re.search(r"[^\s=:\"']+=*\Z", text).start()
+    if re.search(r":\s+\Z", text[:value]) and re.fullmatch(r"[^\W\d_][^\W\d_A-Z]*[.,;!?)]*", text[value:]):
+        return None  # a plain word after a colon, as in a sentence
+    value += re.match(f"{_STARTS}?", text[value:]).end()
+    return text[:value] + _characters(text[value:], key, "secret")
 
 
 #: Telephone numbers, international and as written in English, French, German and Spanish.
@@ -168,7 +235,7 @@ def _secret(text: str, key: bytes) -> str:
 _PHONES = (
     r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(\d{2,5}\) ?\d{3,4}(?:[ .-]?\d{2,4}){1,2}(?!\d)",
     r"(?<![\w+])(?:\+\d{1,3}|00[1-9]\d{0,2}(?=[ .-]))(?:[ .-]?\(0\))?[ .-]?\d{1,4}(?:[ .-]?\d{2,4}){1,5}(?!\d)",
-    r"(?<![\w.-])\d{3}[ .-]\d{3}[ .-]\d{4}(?![\w-])",
+    r"(?<![\w.-])(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}(?![\w-])",
     # 01 23 45 67 89
     r"(?<![\w.,/+-])0[1-9](?:[ .-]\d{2}){4}(?![\w-])",
     # 0151 23456789, 030/123 45 67, 020 7946 0958
@@ -182,14 +249,18 @@ _PHONES = (
 #: How each kind is found, in order of precedence; a value is then validated by its function.
 #: Cards and account numbers are found with all groups that stand next to them.
 KINDS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
-    "secret": (r"\bAKIA[0-9A-Z]{16}\b"
+    "secret": (rf"\b{_STARTS}(?=[\w.~+/-]*\d)[\w.~+/-]{{16,}}=*"
                r"|(?i:\b(?:password|passwd|secret|token|api[_-]?key)\b)[\"']?\s*[=:]\s*[\"']?[^\s=:\"']{8,}", _secret),
-    "email": (r"[A-Za-z0-9][\w.+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", _email),
+    "email": (r"(?<![\w.+-])[\w.+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", _email),
     "iban": (r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]){11,}\b", _iban),
     "card": (r"(?<![\d.+-])\d(?:[ -]?\d){12,}(?![\d-])", _card),
     "social": (r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])", _social),
-    "address": (r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)", _address),
-    "date": (r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})(?![\d/-])", _date),
+    "address": (r"(?<![\w.])(?<!(?i:version) )(?<!(?i:release) )\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
+                r"|(?<![\w:.])[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){1,7}(?:::)?(?![\w:])", _address),
+    "written date": (r"(?<![\w.,/-])\d{1,2}(?:st|nd|rd|th|er|\.)?(?: of| de)? [^\W\d_]{3,10}(?: del?|,)? \d{4}(?!\w)"
+                     r"|\b[^\W\d_]{3,10} \d{1,2}(?:st|nd|rd|th)?,? \d{4}(?!\w)", _written_date),
+    "date": (r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{4}/\d{1,2}/\d{1,2}|\d{1,2}\.\d{1,2}\.\d{4}"
+             r"|\d{1,2}/\d{1,2}/\d{4})(?![\d/-])", _date),
     "phone": ("|".join(_PHONES), _phone),
 }
 
@@ -201,7 +272,7 @@ _AMONG_GROUPS = {"iban": re.compile(r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4,})+(?: ?[A-Z0
 _LONGEST = 48
 
 #: Every kind but the first two has a digit.
-_HINT = {"secret": re.compile(r"[=:]|AKIA"), "email": re.compile("@")}
+_HINT = {"secret": re.compile(rf"[=:]|{_STARTS}"), "email": re.compile("@"), "written date": re.compile(r" (?:19|20)\d\d")}
 _DIGIT = re.compile(r"\d")
 
 
@@ -269,9 +340,10 @@ def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
     """``docs`` with the personal values in ``text`` replaced, and their number as ``n_replaced``.
 
     Replaced are e-mail names, bank cards, account numbers, social security
-    numbers, telephone numbers, IPv4 addresses, dates and stated secrets that pass
-    their format's checks. Everything else stays as it is, and so do the lengths of
-    all values but addresses. Null and empty texts stay null and empty.
+    numbers, telephone numbers, network addresses, dates, and keys and passwords
+    that are stated or known by how they begin, if they pass their format's checks.
+    Telephone numbers and dates have one pseudonym in all of their spellings.
+    Everything else stays as it is. Null and empty texts stay null and empty.
     Pseudonyms depend on the value, its format and ``key`` alone. Other columns are
     kept; an ``n_replaced`` among them is replaced.
     """

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import cache
+from secrets import token_bytes
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,9 +29,16 @@ PSEUDONYM_KEY = "spark.sluice.pseudonymKey"
 def pseudonym_key(spark: SparkSession) -> bytes:
     """The secret that pseudonyms depend on, from the session's settings.
 
-    Without one, pseudonyms can be undone by anyone who has this code.
+    Without one it is drawn at random and kept nowhere, so that nobody can undo the
+    pseudonyms, and equal values are linked only within what this process writes.
     """
-    return spark.conf.get(PSEUDONYM_KEY, "unset").encode()
+    key = spark.conf.get(PSEUDONYM_KEY, None)
+    return key.encode() if key else _random_key()
+
+
+@cache
+def _random_key() -> bytes:
+    return token_bytes(32)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -10,17 +10,28 @@ from .lookup import null_safe_join
 from .prefix import prefix_aggregate
 
 
-def lower_medians(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """The median of ``value`` per group of ``keys``, the lower middle one for an even count.
+def _middles(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """The two middle values per group of ``keys`` as ``__low`` and ``__high``, equal for an odd count.
 
-    Rows are first counted per distinct value. The medians are read off running
+    Rows are first counted per distinct value. The middles are read off running
     counts, so no group has to fit into one task.
     """
     counts = rows.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__n"))
     upto = prefix_aggregate(counts, keys, value, {"__upto": ("sum", "__n", True)})
     totals = counts.groupBy(*keys).agg(F.sum("__n").alias("__total"))
-    reached = F.when(2 * F.col("__upto") >= F.col("__total"), F.col(value))
-    return null_safe_join(upto, totals, keys).groupBy(*keys).agg(F.min(reached).alias(value))
+    return null_safe_join(upto, totals, keys).groupBy(*keys).agg(
+        F.min(F.when(2 * F.col("__upto") >= F.col("__total"), F.col(value))).alias("__low"),
+        F.min(F.when(2 * F.col("__upto") > F.col("__total"), F.col(value))).alias("__high"))
+
+
+def lower_medians(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """The median of ``value`` per group of ``keys``, the lower middle one for an even count."""
+    return _middles(rows, keys, value).select(*keys, F.col("__low").alias(value))
+
+
+def medians(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """The median of ``value`` per group of ``keys``, the mean of the middle two for an even count."""
+    return _middles(rows, keys, value).select(*keys, ((F.col("__low") + F.col("__high")) / 2).alias(value))
 
 
 def _middle(ordered: Column) -> Column:

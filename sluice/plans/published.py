@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import config
+from ..functions.text import normalize_matrix
 from ..operators.extracts import extract_habitat, extract_tissue, extract_toxicity
 from ..operators.quality import assess_quality, harmonize_tissue_columns
 from ..operators.tissue import screen_tissue
@@ -32,10 +33,11 @@ def accepted(shown: DataFrame) -> DataFrame:
 
 
 def chemistry_records(t: Tables) -> DataFrame:
-    """The latest version of each published chemistry result: id, station, analyte, unit, date and value."""
+    """The latest version of each published chemistry result: id, station, analyte, matrix, unit, date and value."""
     latest = latest_result_rows(t.wq_results.select(*RESULT_COLUMNS))
     return accepted(shown_chemistry(assess_quality(latest, one_datum(t.station_datums)))).select(
-        "ResultRowID", "StationCode", "Analyte", "Unit", "SampleDate", "ResultDisplay")
+        "ResultRowID", "StationCode", "Analyte", normalize_matrix(F.col("MatrixName")).alias("MatrixDisplay"), "Unit",
+        "SampleDate", "ResultDisplay", "Censored")
 
 
 def chemistry_values(t: Tables) -> DataFrame:

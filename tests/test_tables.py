@@ -178,3 +178,15 @@ def test_stored_tables_may_be_folders_and_uris(spark, sf0001):
     assert reports.input_schema_check(spark, f"file://{root}").count() == 0
     parts, whole = (stream.chemistry_stream_station_counts(spark, d) for d in (f"file://{root}", sf0001))
     assert_same_rows(parts.toPandas(), whole.toPandas())
+
+
+def test_published_rows_of_one_task_can_be_read_by_many(spark, monkeypatch):
+    from sluice.sources import snapshots
+    monkeypatch.setattr(snapshots, "ROWS_PER_FILE", 10)
+    root = tempfile.mkdtemp(prefix="sluice-publish-")
+    rows = spark.range(95).coalesce(1).select("id", F.concat(F.lit("line\n"), "id").alias("text"))
+    current = publish(rows, root, "numbers", "2026-07-01")
+    dated = read_snapshot(spark, os.path.join(root, "dated"), "numbers", "2026-07-01", fmt="csv", schema=rows.schema)
+    assert sorted(dated.drop("run_date").collect()) == sorted(rows.collect())
+    assert len(dated.inputFiles()) == 10
+    assert len(spark.read.text(current).inputFiles()) >= 10

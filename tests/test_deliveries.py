@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import io
 import tempfile
 from collections import Counter
 from pathlib import Path
@@ -14,6 +15,7 @@ from sluice.plans import chemistry, habitat, quarantine, tissue, toxicity
 from sluice.plans.common import Tables
 from sluice.plans.deliveries import load_chemistry_files, publish_chemistry_files
 from sluice.schemas import WQ_RESULTS
+from sluice.sources.csv_records import csv_records
 from sluice.sources.tables import scan_csv
 
 # Made-up field contents that CSV readers easily damage.
@@ -33,6 +35,29 @@ def test_delivered_text_comes_back_unchanged(spark):
     assert [r["Field Note"] for r in got] == [r.StationName for r in got] == TEXTS
 
 
+@pytest.mark.parametrize("split_bytes", [7, 100, 1 << 20])
+def test_records_are_whole_wherever_a_file_is_split(spark, split_bytes):
+    folder = Path(tempfile.mkdtemp(prefix="csv-"))
+    rows = [[t[:40], str(i), t[:40]] for i, t in enumerate(TEXTS)]
+    for name in "ab":
+        _write(folder / f"{name}.csv", ["a", "line\nbreak", "c"], rows)
+    with (folder / "b.csv").open("a", encoding="utf-8") as out:
+        out.write('5" pipe,"x ""y""\n\n",z"\n')  # made up: quotes inside fields that are not quoted
+    found = csv_records(spark, str(folder), split_bytes)
+    records = [next(csv.reader(io.StringIO(r.record, newline=""))) for r in found.where("not is_header").collect()]
+    assert records == [*rows, *rows, ['5" pipe', 'x "y"\n\n', 'z"']]
+    assert [r.record for r in found.where("is_header").collect()] == ['a,"line\nbreak",c'] * 2
+
+
+def test_a_large_file_is_read_by_many_tasks(spark):
+    folder = Path(tempfile.mkdtemp(prefix="csv-"))
+    text = "two, or\nthree lines" + "x" * 18000
+    _write(folder / "a.csv", ["a", "b"], [[str(i), text] for i in range(4000)])  # 72 MB
+    frame = scan_csv(spark, str(folder))
+    assert frame.rdd.getNumPartitions() > 2
+    assert frame.where(F.col("b") == text).select("a").distinct().count() == frame.count() == 4000
+
+
 def test_declared_columns_get_their_types(spark):
     folder = Path(tempfile.mkdtemp(prefix="csv-"))
     _write(folder / "a.csv", ["Result", "ResultRowID", "SampleDate", "CollectionReplicate", "Extra"],

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_dir
+
 
 def latest_before(events: DataFrame, readings: DataFrame, place: str, series: list[str], time: str,
                   within: int) -> DataFrame:
@@ -17,8 +19,11 @@ def latest_before(events: DataFrame, readings: DataFrame, place: str, series: li
 
     Time is cut into buckets as long as the window. The reading looked for lies in
     the event's bucket or is the last one of the bucket before, so readings and events
-    of one bucket are put in order once and never paired with each other.
+    of one bucket are put in order once and never paired with each other. The readings
+    are used three times, so they are computed once and kept in the checkpoint folder.
     """
+    checkpoint_dir(readings.sparkSession)
+    readings = readings.checkpoint()
     bucket = F.floor(F.col(time) / F.lit(within)).cast("long")
     others = [c for c in readings.columns if c not in (place, *series)]
     found = F.struct(F.col(time), *[F.col(c) for c in others if c != time])

@@ -115,6 +115,21 @@ def test_window_edges_to_the_second(spark):
         ("e", "at its time", 1000, 500.0), ("e", "first second", 900, 450.0), ("e", None, 950, 475.0)}
 
 
+def test_readings_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def value(at):
+        computed.add(1)
+        return float(at)
+
+    times = spark.range(100).select(F.lit("a").alias("place"), F.col("id").alias("at"))
+    readings = times.select("place", F.lit("s").alias("series"), "at", value("at").alias("value"))
+    got = latest_before(times, readings, "place", ["series"], "at", 10).collect()
+    assert {(r["at"], r.reading.value) for r in got} == {(i, float(i)) for i in range(100)}
+    assert computed.value == 100
+
+
 def _state(spark, data_dir: str, day: str) -> dict:
     state = {}
     for r in _published(spark, data_dir, day):

@@ -35,7 +35,7 @@ WALKS, SAMPLES, PLACES = 12, 8, 3
 
 _PAIR_BITS = 22
 _WINDOWS_AT_ONCE = 2048
-_WORDS_AT_ONCE = 1 << 21
+_WORDS_AT_ONCE = 1 << 18
 _MATCH = "doc_id long, item_id long, edits int, n_words int, at_word int"
 
 

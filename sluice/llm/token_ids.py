@@ -14,6 +14,12 @@ _LOOSE_SPACE = re.compile(r"\s (?:\s|\Z)")
 #: Marks a piece that no space stands before.
 _NO_SPACE = "\0"
 
+#: Marks that a tokenizer splits from the letter before them.
+_END_MARKS = frozenset(".,;:!?")
+
+#: Texts taken apart at a time; their words are in memory together.
+_TEXTS_AT_ONCE = 300
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer file in ``folder``, by default the one TOKENIZER_DIR names."""
@@ -21,12 +27,13 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class WordTokenizer:
-    """Encodes texts with a tokenizer that never joins a space to the word before it.
+    """Encodes texts with a tokenizer that joins neither a space nor an end mark to the letter before it.
 
     Such a tokenizer gives a text the ids of its pieces, cut before each space
     that a word follows. Every distinct piece is encoded once by the
     ``tokenizers`` library and then remembered, up to ``max_words`` pieces, the
-    first to come; later ones are encoded as often as a batch has them.
+    first to come; later ones are encoded as often as a batch has them. A new piece
+    like ``word,`` gets the ids of ``word``, often known by then, and of the comma.
     Texts with other runs of white space are encoded whole. Special tokens'
     strings within a text are ordinary text.
     """
@@ -39,13 +46,28 @@ class WordTokenizer:
         self._tokenizer.encode_special_tokens = True
         self._known: dict[str, bytes] = {}
         self._max_words = max_words
+        self._marks = dict(zip(_END_MARKS, self._whole(list(_END_MARKS)), strict=True))
 
     def _whole(self, texts: Sequence[str]) -> list[bytes]:
         encoded = self._tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in encoded]
 
+    def _learn(self, new: set[str]) -> None:
+        """Remember the ids of pieces that are not known yet."""
+        known = self._known
+        ended = [w for w in new if w[-1:] in _END_MARKS and w[-2:-1].isalpha()]
+        new.difference_update(ended)
+        new.update([w[:-1] for w in ended if w[:-1] not in known])
+        encoded = self._whole([w[1:] if w[:1] == _NO_SPACE else " " + w for w in new])
+        known.update(zip(new, encoded, strict=True))
+        known.update([(w, known[w[:-1]] + self._marks[w[-1]]) for w in ended])
+
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """Each text's ids as 32-bit little-endian integers; a null text has none."""
+        return [ids for at in range(0, len(texts), _TEXTS_AT_ONCE)
+                for ids in self._encode(texts[at:at + _TEXTS_AT_ONCE])]
+
+    def _encode(self, texts: Sequence[str | None]) -> list[bytes]:
         pieces: list[list[str] | None] = []
         for text in texts:
             if not text or _NO_SPACE in text or _LOOSE_SPACE.search(text):
@@ -55,16 +77,14 @@ class WordTokenizer:
                 words[0] = _NO_SPACE + words[0]
                 pieces.append(words)
         known = self._known
-        full = len(known) >= self._max_words
-        new = list({w for words in pieces if words for w in words if w not in known})
-        known.update(zip(new, self._whole([w[1:] if w[:1] == _NO_SPACE else " " + w for w in new]),
-                         strict=True))
+        before = len(known)
+        self._learn({w for words in pieces if words for w in words if w not in known})
         get = known.__getitem__
         ids = [b"".join(map(get, words)) if words else self._whole([text])[0] if text else b""
                for text, words in zip(texts, pieces, strict=True)]
-        if full:
-            for word in new:
-                del known[word]
+        if before >= self._max_words:
+            while len(known) > before:
+                known.popitem()  # the last to come
         return ids
 
 

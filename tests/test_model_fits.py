@@ -15,8 +15,10 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from sluice.operators import censored as C
+from sluice.operators.enrich import attach_region
 from sluice.operators.tissue import BASE_KEYS, INDIVIDUAL_KEYS, average_composite_sets
 from sluice.plans import censored, chemistry, stations, tissue
 from sluice.plans.common import Tables
@@ -171,6 +173,17 @@ def test_censored_lognormal_fit_is_a_maximum(spark, data_root, folder):
     assert checked > 0
 
 
+def test_results_of_a_busy_station_are_not_brought_together(spark):
+    rows = spark.range(400, numPartitions=4).select("id", F.lit("512XYZ").alias("StationCode"))
+    catalog = spark.createDataFrame([("512XYZ", "7"), (None, "8")], "StationCode string, Region string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = attach_region(rows, catalog).groupBy("Region", F.spark_partition_id().alias("task")).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sorted((r.Region, r["count"]) for r in got) == [("7", 100)] * 4
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_attach_region_matches_catalog_lookup(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"

@@ -11,6 +11,7 @@ from ..operators.dedupe import version_order
 from ..operators.matching import latest_before
 from ..operators.quality import assess_quality
 from ..operators.trends import lower_medians, yearly_trend
+from ..session import checkpoint_dir
 from .chemistry import RESULT_COLUMNS, shown_chemistry
 from .common import Tables
 from .published import (chemistry_records, chemistry_values, habitat_records, habitat_values, seconds,
@@ -36,9 +37,10 @@ def habitat_stressor_match(spark: SparkSession, data_dir: str, days: int = 365)
     One row per score, analyte and unit; several results of that latest time are averaged.
     """
     t = Tables(spark, data_dir)
+    checkpoint_dir(spark)
     scores = habitat_values(t).select("PhabResultID", "StationCode", F.col("ResultDisplay").alias("score"),
-                                      seconds(F.col("SampleDate")).alias("at"))
-    readings = chemistry_values(t).groupBy(*SERIES, "SampleDate").agg(
+                                      seconds(F.col("SampleDate")).alias("at")).checkpoint()
+    readings = chemistry_values(t, scores, days * 86400).groupBy(*SERIES, "SampleDate").agg(
         F.avg("ResultDisplay").alias("value"), F.count(F.lit(1)).alias("n_results"))
     readings = readings.withColumn("at", seconds(F.col("SampleDate")))
     matched = latest_before(scores, readings, "StationCode", ["Analyte", "Unit"], "at", days * 86400)

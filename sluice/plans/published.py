@@ -11,10 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import config
-from ..functions.text import normalize_matrix
+from ..functions.text import format_timestamp, normalize_matrix, scrub_text_column
 from ..operators.extracts import extract_habitat, extract_tissue, extract_toxicity
+from ..operators.lookup import maybe_broadcast
 from ..operators.quality import assess_quality, harmonize_tissue_columns
 from ..operators.tissue import screen_tissue
+from ..session import checkpoint_dir
 from .chemistry import RESULT_COLUMNS, latest_result_rows, shown_chemistry
 from .common import Tables
 from .habitat import shown_habitat
@@ -32,16 +34,40 @@ def accepted(shown: DataFrame) -> DataFrame:
     return shown.where(~F.col("DataQuality").isin(config.DENIED_GRADES))
 
 
-def chemistry_records(t: Tables) -> DataFrame:
-    """The latest version of each published chemistry result: id, station, analyte, matrix, unit, date and value."""
+def _shortly_before(rows: DataFrame, events: DataFrame, within: int) -> DataFrame:
+    """Raw rows without most of those that are not up to ``within`` seconds before an event at their station.
+
+    ``events`` has a StationCode and a time ``at`` in seconds. Time is cut into buckets
+    of ``within``, so what precedes an event lies in its bucket or the one before.
+    """
+    def bucket(at: Column) -> Column:
+        return F.floor(at / F.lit(within)).cast("long")
+
+    own = bucket(F.col("at"))
+    wanted = events.select(F.col("StationCode").alias("__place"), F.explode(F.array(own, own - 1)).alias("__bucket")).distinct()
+    return rows.join(maybe_broadcast(wanted), (
+        (scrub_text_column(F.col("StationCode")) == F.col("__place"))
+        & (bucket(seconds(format_timestamp(F.col("SampleDate")))) == F.col("__bucket"))), "left_semi")
+
+
+def chemistry_records(t: Tables, before: DataFrame | None = None, within: int = 0) -> DataFrame:
+    """The latest version of each published chemistry result: id, station, analyte, matrix, unit, date and value.
+
+    A caller that needs only results up to ``within`` seconds before some events (StationCode,
+    at) names these as ``before``; most of the other results are then not graded.
+    """
     latest = latest_result_rows(t.wq_results.select(*RESULT_COLUMNS))
+    if before is not None:
+        # Kept, since Spark would otherwise look at the grades of all results first.
+        checkpoint_dir(t.spark)
+        latest = _shortly_before(latest, before, within).checkpoint()
     return accepted(shown_chemistry(assess_quality(latest, one_datum(t.station_datums)))).select(
         "ResultRowID", "StationCode", "Analyte", normalize_matrix(F.col("MatrixName")).alias("MatrixDisplay"), "Unit",
         "SampleDate", "ResultDisplay", "Censored")
 
 
-def chemistry_values(t: Tables) -> DataFrame:
-    return chemistry_records(t).where(F.col("ResultDisplay").isNotNull())
+def chemistry_values(t: Tables, before: DataFrame | None = None, within: int = 0) -> DataFrame:
+    return chemistry_records(t, before, within).where(F.col("ResultDisplay").isNotNull())
 
 
 def habitat_records(t: Tables) -> DataFrame:

@@ -17,6 +17,7 @@ from sluice.operators.trends import lower_medians, yearly_trend
 from sluice.plans import analysis, tissue, toxicity
 from sluice.plans.chemistry import chemistry_export_from, latest_result_rows
 from sluice.plans.common import Tables
+from sluice.plans.published import _shortly_before
 from sluice.plans.habitat import habitat_export_from
 
 DENIED = ("MetaData", "Reject record")
@@ -115,6 +116,16 @@ def test_window_edges_to_the_second(spark):
         ("e", "at its time", 1000, 500.0), ("e", "first second", 900, 450.0), ("e", None, 950, 475.0)}
 
 
+def test_results_far_from_every_score_are_not_graded(spark):
+    events = spark.createDataFrame([("p", 1000), ("p", 1050), ("a b", 2000), (None, 1000)], "StationCode string, at long")
+    rows = spark.createDataFrame(
+        [(station, at, dt.datetime(1970, 1, 1) + dt.timedelta(seconds=at)) for station in ["p", "a|b", "q", None]
+         for at in range(0, 3000, 50)] + [("p", -1, None)], "StationCode string, at long, SampleDate timestamp_ntz")
+    got = {(r.StationCode, r["at"]) for r in _shortly_before(rows, events, 100).collect()}
+    assert got >= {("p", at) for at in range(900, 1051, 50)} | {("a|b", at) for at in (1900, 1950, 2000)}
+    assert got <= {("p", at) for at in range(900, 1100, 50)} | {("a|b", at) for at in range(1900, 2100, 50)}
+
+
 def test_readings_are_computed_once(spark):
     computed = spark.sparkContext.accumulator(0)
 

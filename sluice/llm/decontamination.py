@@ -33,7 +33,7 @@ from .word_hashes import NOT_ALPHANUMERIC, mix, text_words
 PART_WORDS = 64
 WALKS, SAMPLES, PLACES = 12, 8, 3
 
-_PAIR_BITS = 22
+_MOST_PAIR_BITS = 22
 _WINDOWS_AT_ONCE = 2048
 _WORDS_AT_ONCE = 1 << 18
 _MATCH = "doc_id long, item_id long, edits int, n_words int, at_word int"
@@ -104,23 +104,29 @@ class PassageIndex:
         return max(map(self.edits, self.parts), default=0)
 
 
-def _pair_places(words: np.ndarray) -> np.ndarray:
-    return mix(words[:-1] * np.uint64(3) + words[1:]) >> np.uint64(64 - _PAIR_BITS)
+def _pair_places(words: np.ndarray, size: int) -> np.ndarray:
+    """Where each word pair is in a table of ``size`` places, a power of two."""
+    return mix(words[:-1] * np.uint64(3) + words[1:]) >> np.uint64(65 - size.bit_length())
 
 
 def build_index(items: list[tuple[int, str | None]], percent: int, least_words: int) -> PassageIndex:
-    """Index the parts of all items (item_id, text) that have at least ``least_words`` words."""
+    """Index the parts of all items (item_id, text) that have at least ``least_words`` words.
+
+    The table of word pairs has some sixteen places for each, since every Python worker holds it.
+    """
     by_length: dict[int, list[tuple[int, np.ndarray]]] = {}
-    pairs = np.zeros(1 << _PAIR_BITS, dtype=np.uint64)
     texts = pa.array([text for _, text in items], pa.string())
     for (item_id, _), (words, _) in zip(items, text_words(texts, NOT_ALPHANUMERIC), strict=True):
         if len(words) >= least_words:
             for part in np.array_split(words, -(-len(words) // PART_WORDS)):
-                pairs[_pair_places(part)] |= np.uint64(1 << (len(part) - 1))
                 by_length.setdefault(len(part), []).append((item_id, part))
+    n_pairs = sum(length * len(own) for length, own in by_length.items())
+    pairs = np.zeros(1 << min(_MOST_PAIR_BITS, (16 * n_pairs + 1).bit_length()), dtype=np.uint64)
     parts = {}
     for length, own in by_length.items():
         words = np.array([part for _, part in own])
+        for part in words:
+            pairs[_pair_places(part, len(pairs))] |= np.uint64(1 << (length - 1))
         keys = sample_keys(words)
         order = np.argsort(keys, axis=None, kind="stable")
         parts[length] = (np.array([item_id for item_id, _ in own]), words, keys.ravel()[order],
@@ -161,7 +167,7 @@ def find_passages(index: PassageIndex, words: np.ndarray, row: np.ndarray) -> It
     """
     if len(words) < 2:
         return
-    lengths = index.pairs[_pair_places(words)]
+    lengths = index.pairs[_pair_places(words, len(index.pairs))]
     known = np.flatnonzero(lengths)
     lengths = lengths[known]
     for length, (item_ids, parts, _, _) in index.parts.items():
@@ -243,10 +249,11 @@ def benchmark_passages(docs: DataFrame, items: DataFrame, percent: int = 80, lea
 
 
 def _is_clean(shared: Broadcast) -> Callable[..., Column]:
-    @F.pandas_udf("boolean")
-    def is_clean(texts):
-        found = {row for row, _ in _matches(shared.value, pa.array(texts, pa.string()))}
-        return texts.index.to_series().map(lambda row: row not in found)
+    @F.arrow_udf("boolean")
+    def is_clean(texts: pa.Array) -> pa.Array:
+        clean = np.ones(len(texts), dtype=bool)
+        clean[[row for row, _ in _matches(shared.value, texts)]] = False
+        return pa.array(clean)
 
     return is_clean
 

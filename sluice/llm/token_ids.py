@@ -8,6 +8,8 @@ from array import array
 from collections.abc import Sequence
 from functools import cache
 
+import numpy as np
+
 #: White space before and after a space, where a tokenizer may join characters across the cut.
 _LOOSE_SPACE = re.compile(r"\s (?:\s|\Z)")
 
@@ -17,6 +19,12 @@ _NO_SPACE = "\0"
 #: Marks that a tokenizer splits from the letter before them.
 _END_MARKS = frozenset(".,;:!?")
 
+#: Stands between new words that are encoded as one text. Words that hold its control character are encoded alone.
+_BETWEEN = " \x01"
+
+#: New words encoded as one text.
+_WORDS_AT_ONCE = 100
+
 #: Texts taken apart at a time; their words are in memory together.
 _TEXTS_AT_ONCE = 300
 
@@ -34,6 +42,8 @@ class WordTokenizer:
     ``tokenizers`` library and then remembered, up to ``max_words`` pieces, the
     first to come; later ones are encoded as often as a batch has them. A new piece
     like ``word,`` gets the ids of ``word``, often known by then, and of the comma.
+    The library takes about a third longer for words one by one than for a text of
+    them, so new words are joined to texts, with a mark at which their ids are parted.
     Texts with other runs of white space are encoded whole. Special tokens'
     strings within a text are ordinary text.
     """
@@ -47,17 +57,36 @@ class WordTokenizer:
         self._known: dict[str, bytes] = {}
         self._max_words = max_words
         self._marks = dict(zip(_END_MARKS, self._whole(list(_END_MARKS)), strict=True))
+        self._between = np.frombuffer(self._whole([_BETWEEN])[0], dtype="<u4")
 
     def _whole(self, texts: Sequence[str]) -> list[bytes]:
         encoded = self._tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in encoded]
 
+    def _after_space(self, words: list[str]) -> list[bytes]:
+        """The ids of each word with a space before it; words neither begin nor end with white space."""
+        found = []
+        for at in range(0, len(words), _WORDS_AT_ONCE):
+            some = words[at:at + _WORDS_AT_ONCE]
+            ids = self._whole([f" {f'{_BETWEEN} '.join(some)}{_BETWEEN}"])[0]
+            ends = np.flatnonzero(np.frombuffer(ids, dtype="<u4") == self._between[-1:]) + 1
+            if len(ends) == len(some):
+                stops = 4 * ends
+                starts = [0, *stops[:-1].tolist()]
+                found += [ids[a:b] for a, b in zip(starts, (stops - self._between.nbytes).tolist(), strict=True)]
+            else:  # this tokenizer has no ids of its own for the mark
+                found += self._whole([" " + w for w in some])
+        return found
+
     def _learn(self, new: set[str]) -> None:
         """Remember the ids of pieces that are not known yet."""
         known = self._known
         ended = [w for w in new if w[-1:] in _END_MARKS and w[-2:-1].isalpha()]
         new.difference_update(ended)
         new.update([w[:-1] for w in ended if w[:-1] not in known])
+        plain = [w for w in new if w and w[0] != _NO_SPACE and w.strip() == w and _BETWEEN[-1] not in w]
+        new.difference_update(plain)
+        known.update(zip(plain, self._after_space(plain), strict=True))
         encoded = self._whole([w[1:] if w[:1] == _NO_SPACE else " " + w for w in new])
         known.update(zip(new, encoded, strict=True))
         known.update([(w, known[w[:-1]] + self._marks[w[-1]]) for w in ended])
@@ -78,7 +107,7 @@ class WordTokenizer:
                 pieces.append(words)
         known = self._known
         before = len(known)
-        self._learn({w for words in pieces if words for w in words if w not in known})
+        self._learn(set().union(*filter(None, pieces)).difference(known))
         get = known.__getitem__
         ids = [b"".join(map(get, words)) if words else self._whole([text])[0] if text else b""
                for text, words in zip(texts, pieces, strict=True)]

@@ -42,7 +42,8 @@ class WordTokenizer:
     ``tokenizers`` library and then remembered, up to ``max_words`` pieces, the
     first to come; later ones are encoded as often as a batch has them. A new piece
     like ``word,`` gets the ids of ``word``, often known by then, and of the comma.
-    The library takes longer for words one by one than for a text of them, so new words are joined to texts, with a mark at which their ids are parted.
+    The library takes longer for words one by one than for a text of them, so new
+    words are joined to texts, with a mark at which their ids are parted.
     Texts with other runs of white space are encoded whole. Special tokens'
     strings within a text are ordinary text.
     """

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .key_filter import may_hold
+from .key_filter import map_held_rows
 from .staging import stored
 from .word_hashes import mix, shingle_set, text_words
 
@@ -40,6 +40,9 @@ FIRST_KEYS = 32
 #: Sets that a task remembers, to give the keys of equal ones once.
 REMEMBERED_SETS = 1 << 20
 
+#: Texts of which a task has the n-grams in memory together.
+TEXTS_AT_ONCE = 500
+
 _SUMMARY = "doc_id long, set_key long, n_shingles long, least_shared int"
 _SIGNATURES = "set_key long, signatures array<long>"
 _SEGMENTS = "doc_id long, set_key long, n_shingles long, depth int, part int, shingles array<long>"
@@ -96,6 +99,13 @@ def set_key(shingles: np.ndarray) -> int:
     return int(mix(total).view(np.int64)[0])
 
 
+def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose n-grams take little memory."""
+    for batch in batches:
+        for at in range(0, len(batch), TEXTS_AT_ONCE):
+            yield batch.slice(at, TEXTS_AT_ONCE)
+
+
 def _long_lists(arrays: list[np.ndarray]) -> pa.Array:
     offsets = np.cumsum([0, *map(len, arrays)], dtype=np.int32)
     flat = np.concatenate(arrays) if arrays else np.empty(0, dtype=np.uint64)
@@ -106,7 +116,7 @@ def summarise_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Per document its set's key and size, and how many segment keys any linked set has too."""
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _small(batches):
             keys, sizes, least = [], [], []
             for hashes, _ in text_words(batch.column(1)):
                 shingles = shingle_set(hashes, words)
@@ -128,7 +138,7 @@ def set_signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met: set[int] = set()
-        for batch in batches:
+        for batch in _small(batches):
             keys, signatures = [], []
             for hashes, _ in text_words(batch.column(0)):
                 shingles = shingle_set(hashes, words)
@@ -146,11 +156,14 @@ def set_signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.select("text").mapInArrow(sign, _SIGNATURES)
 
 
-def set_segments(docs: DataFrame, words: int) -> DataFrame:
-    """The n-grams of each document (doc_id, text), cut into 2**depth fragments."""
+def set_segments(docs: DataFrame, chosen: DataFrame, words: int) -> DataFrame:
+    """The n-grams of each document (doc_id, text), cut into 2**depth fragments.
+
+    Most documents whose doc_id is not in ``chosen`` are left out.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _small(batches):
             ids, keys, sizes, depths, parts, rows = [], [], [], [], [], []
             for doc, (hashes, _) in zip(batch.column(0).to_pylist(), text_words(batch.column(1)), strict=True):
                 shingles = shingle_set(hashes, words)
@@ -172,7 +185,7 @@ def set_segments(docs: DataFrame, words: int) -> DataFrame:
                  pa.array(depths, pa.int32()), pa.array(parts, pa.int32()), _long_lists(rows)],
                 ["doc_id", "set_key", "n_shingles", "depth", "part", "shingles"])
 
-    return docs.select("doc_id", "text").mapInArrow(cut, _SEGMENTS)
+    return map_held_rows(docs.select("doc_id", "text"), chosen.select("doc_id"), cut, _SEGMENTS)
 
 
 def _can_link(percent: int) -> Column:
@@ -242,8 +255,8 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
         "set_key", "doc_id", (F.col("shared") - F.col("least") + 1).alias("first_keys")), "candidates")
     # Few documents are candidates; the texts of others stay where they are.
     chosen = candidates.select("doc_id", "set_key")
-    cut = set_segments(texts.where(may_hold(chosen.select("doc_id"))(F.col("doc_id"))), words)
-    segments = stored(cut.join(chosen, ["doc_id", "set_key"], "left_semi").drop("doc_id"), "shingles")
+    segments = stored(set_segments(texts, chosen, words).join(chosen, ["doc_id", "set_key"], "left_semi")
+                      .drop("doc_id"), "shingles")
 
     # N-grams that no other candidate has lower the best similarity a set can reach.
     own = (segments.select("set_key", F.explode("shingles").alias("shingle"))
